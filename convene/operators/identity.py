@@ -42,8 +42,8 @@ def address_candidates(master: DataFrame) -> DataFrame:
     sec = master.select(F.col("k_email2").alias("k"), "member_id", F.lit(False).alias("_p"))
     both = prim.unionByName(sec).where(F.col("k").isNotNull())
     return both.groupBy("k").agg(
-        F.min(F.when("_p", F.col("member_id"))).alias("id_email"),
-        F.count(F.when("_p", F.lit(1))).alias("n_email"),
+        F.min(F.when(F.col("_p"), F.col("member_id"))).alias("id_email"),
+        F.count(F.when(F.col("_p"), F.lit(1))).alias("n_email"),
         F.min(F.when(~F.col("_p"), F.col("member_id"))).alias("id_email2"),
         F.count(F.when(~F.col("_p"), F.lit(1))).alias("n_email2"),
     )
