@@ -46,6 +46,6 @@ def parse_sheet_time(c: Column | str) -> Column:
     c = _col(c)
     part = lambda i: F.regexp_extract(c, SHEET_TIME_PATTERN, i).cast("int")
     return F.when(
-        c.rlike(SHEET_TIME_PATTERN),
+        c.rlike(SHEET_TIME_PATTERN) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)),
     )
