@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from convene.operators.common import materialize
 from convene.session import checkpoint_root
 
 MAX_ROUNDS = 500
@@ -52,8 +53,8 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
     length). Initial centres are k distinct vectors of each event picked in a
     seeded hash order. Rounds repeat until no assignment changes, so the result
     is a fixed point: every point is at least as near its own group's mean as
-    any other's. Each round's assignments are checkpointed to the shared
-    checkpoint folder. Groups are numbered by their smallest attendee id.
+    any other's. Each round is checkpointed to the shared checkpoint
+    folder. Groups are numbered by their smallest attendee id.
     """
     checkpoint_root(points.sparkSession)
     dim = len(points.select("features").first()[0]) if points.limit(1).count() else 0
@@ -63,13 +64,17 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
     init = distinct.withColumn("cid", F.row_number().over(w) - 1).where(F.col("cid") < k)
     centres = init.groupBy("event_id").agg(F.collect_list(F.struct("cid", F.col("features").alias("centre"))).alias("centres"))
     state = base.withColumn("cid", F.lit(None).cast("int"))
-    for _ in range(MAX_ROUNDS):
-        assigned = _assign(state, centres).checkpoint()
+    previous = []
+    for round_no in range(MAX_ROUNDS):
+        assigned = materialize(_assign(state, centres))
         changed = assigned.where(~F.col("_old").eqNullSafe(F.col("cid"))).limit(1).count()
+        for df in previous:
+            df.unpersist()
         state = assigned.drop("_old")
         if changed == 0:
             break
         centres = _means(state, dim)
+        previous = [assigned]
     else:
         raise RuntimeError("k-means did not converge")
     first = state.groupBy("event_id", "cid").agg(F.min("attendee_id").alias("_first"))

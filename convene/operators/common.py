@@ -85,3 +85,15 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_keys: list[str], ri
     cond = cond & (salted["_salt"] == r["_salt"])
     extra = [r[c] for c in right.columns if c not in right_keys]
     return salted.join(r, cond, "left").select(*[salted[c] for c in left.columns], *extra)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Persist and checkpoint one round of an iterative job.
+
+    The round is computed once (persisted), written to the shared checkpoint
+    folder and read back, so the next round plans against the written copy:
+    the plan does not grow with the number of rounds and a lost executor
+    recomputes from the last written round only. The caller unpersists the
+    previous round once the new one exists.
+    """
+    return df.persist().checkpoint()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convene.functions import match_key
+from convene.operators.common import materialize
 from convene.session import checkpoint_root
 
 MAX_ROUNDS = 200
@@ -27,8 +28,8 @@ def address_clusters(current: DataFrame) -> DataFrame:
     Label propagation on the record-address graph: every record starts with its
     own id, each address takes the smallest label among its records and each
     record the smallest label among its addresses; then each record jumps to its
-    label's label. Rounds repeat until no label changes; each round's labels are
-    checkpointed to the shared checkpoint folder so lineage stays short. The
+    label's label. Rounds repeat until no label changes; each round is checkpointed to
+    the shared checkpoint folder so lineage stays short. The
     graph is never expanded into record pairs, so an address shared by very many
     records costs one aggregate, not a quadratic number of edges.
     Returns ``list_id, member_id, cluster_id, cluster_size``; ``cluster_id`` is
@@ -37,17 +38,18 @@ def address_clusters(current: DataFrame) -> DataFrame:
     spark = current.sparkSession
     checkpoint_root(spark)
     key = ["list_id", "member_id"]
-    edges = _addresses(current).checkpoint()
-    labels = current.select(*key, F.col("member_id").alias("label")).distinct().checkpoint()
+    edges = _addresses(current).persist().checkpoint()
+    labels = current.select(*key, F.col("member_id").alias("label")).distinct().persist().checkpoint()
     for _ in range(MAX_ROUNDS):
         addr_label = edges.join(labels, key).groupBy("list_id", "addr").agg(F.min("label").alias("alabel"))
         via_addr = edges.join(addr_label, ["list_id", "addr"]).groupBy(*key).agg(F.min("alabel").alias("nl"))
         step = labels.join(via_addr, key, "left").select(*key, F.least("label", "nl").alias("label"))
         parent = step.select("list_id", F.col("member_id").alias("label"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, ["list_id", "label"], "left").select(
+        jumped = materialize(step.join(parent, ["list_id", "label"], "left").select(
             *key, F.least("label", F.coalesce("plabel", "label")).alias("label")
-        ).checkpoint()
+        ))
         changed = jumped.alias("n").join(labels.alias("o"), key).where(F.col("n.label") != F.col("o.label")).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break

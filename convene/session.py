@@ -18,12 +18,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "convene") -> SparkSession:
-    """A session with the recommended settings; the web UI stays off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "convene", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the recommended settings; the web UI stays off.
+
+    ``driver_memory`` matters in local mode, where the driver runs every task.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RECOMMENDED_CONF.items():

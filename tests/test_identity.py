@@ -1,5 +1,7 @@
 """Identity resolution on a hand-worked master list and guest list."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from convene.operators import identity as I
@@ -24,7 +26,7 @@ GUESTS = [
 
 
 def _master(spark):
-    rows = [(m, l, e, s, f, __import__("datetime").datetime(2018, 1, 1)) for m, l, e, s, f in MEMBERS]
+    rows = [(m, l, e, s, f, datetime.datetime(2018, 1, 1)) for m, l, e, s, f in MEMBERS]
     members = spark.createDataFrame(
         rows, "member_id string, list_id string, email_address string, status string, "
         "merge_fields map<string,string>, last_changed timestamp",
