@@ -189,3 +189,32 @@ def attendee_label(first: str = "first_name", last: str = "last_name") -> Column
     """'First Last', null when either part is null."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
+
+
+def company_distance_summary(attendees: DataFrame) -> DataFrame:
+    """Per event: attendee pairs at company distance 0 (colleagues, nulls together) and 1.
+
+    Counted from company sizes (m colleagues make m(m-1)/2 pairs), so the pairs
+    themselves are never formed.
+    """
+    per_company = attendees.groupBy("event_id", "company").agg(F.count(F.lit(1)).alias("_m"))
+    per_event = per_company.groupBy("event_id").agg(
+        F.sum("_m").cast("long").alias("n_attendees"),
+        F.sum(F.col("_m") * (F.col("_m") - 1) / 2).cast("long").alias("n_same"),
+    )
+    n = F.col("n_attendees")
+    return per_event.select(
+        "event_id", "n_attendees", (n * (n - 1) / 2).cast("long").alias("n_pairs"), F.col("n_same").alias("n_distance_0"),
+        (n * (n - 1) / 2 - F.col("n_same")).cast("long").alias("n_distance_1"),
+    )
+
+
+def colleague_counts(grouped: DataFrame) -> DataFrame:
+    """Per (event, group, non-null company) with two or more attendees: colleagues and their pair count."""
+    per = grouped.where(F.col("company").isNotNull()).groupBy("event_id", "group_no", "company").agg(
+        F.count(F.lit(1)).alias("n_colleagues"), F.min("attendee_id").alias("first_attendee")
+    )
+    return per.where(F.col("n_colleagues") >= 2).select(
+        "event_id", "group_no", "company", "n_colleagues",
+        (F.col("n_colleagues") * (F.col("n_colleagues") - 1) / 2).cast("long").alias("n_pairs"), "first_attendee",
+    )

@@ -115,3 +115,13 @@ def group_map_2d(spark: SparkSession, root: str) -> DataFrame:
 def group_company_mixing(spark: SparkSession, root: str) -> DataFrame:
     """How well each group mixes employers."""
     return G.company_mixing(G.stand_in_groups(_attendees(spark, root)))
+
+
+def company_distance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per event, how many attendee pairs are colleagues (distance 0) and how many are not (distance 1)."""
+    return G.company_distance_summary(_attendees(spark, root))
+
+
+def group_colleague_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with two or more attendees in one group, with the number of colleague pairs to separate."""
+    return G.colleague_counts(G.stand_in_groups(_attendees(spark, root)))
