@@ -28,44 +28,86 @@ def _dot(a, b):
 
 
 def _means(assigned: DataFrame, dim: int) -> DataFrame:
-    """Mean vector per (event, cluster) as one array per event: ``centres`` of (cid, centre) structs."""
+    """Weighted mean vector per (event, cluster), gathered per event as ``centres`` of (cid, centre) structs."""
+    w = F.col("w")
     per = assigned.groupBy("event_id", "cid").agg(
-        F.array(*[F.avg(F.col("features")[i]) for i in range(dim)]).alias("centre")
+        F.array(*[F.sum(F.col("features")[i] * w) / F.sum(w) for i in range(dim)]).alias("centre")
     )
     return per.groupBy("event_id").agg(F.collect_list(F.struct("cid", "centre")).alias("centres"))
 
 
+def _distances(centres_col: str = "centres"):
+    return F.transform(
+        centres_col, lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cid"].alias("cid"))
+    )
+
+
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each point's nearest centre; a point keeps its current centre unless another is strictly nearer."""
+    """Each vector's nearest centre; a vector keeps its current centre unless another is strictly nearer."""
     joined = points.join(centres, "event_id")
-    dists = F.transform("centres", lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cid"].alias("cid")))
+    dists = _distances()
     best = F.array_min(dists)
-    own = F.filter(dists, lambda s: s["cid"] == F.col("cid"))
-    own_d = F.element_at(own, 1)["d"]
+    own_d = F.element_at(F.filter(dists, lambda s: s["cid"] == F.col("cid")), 1)["d"]
     new_cid = F.when(F.col("cid").isNotNull() & (own_d <= best["d"]), F.col("cid")).otherwise(best["cid"])
-    return joined.select("attendee_id", "event_id", "features", F.col("cid").alias("_old"), new_cid.alias("cid"))
+    return joined.select("event_id", "features", "w", F.col("cid").alias("_old"), new_cid.alias("cid"))
+
+
+def _race_key(seed: int, step: int, weight):
+    """Key of a weighted draw without replacement: the largest weight / -ln(u) wins, u seeded per vector."""
+    h = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), F.col("features")), F.lit(1 << 52))
+    u = (h.cast("double") + 1.0) / float((1 << 52) + 1)
+    return weight / (-F.log(u))
+
+
+def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
+    """k-means++ seeding per event, made repeatable by seeded hashing instead of random draws.
+
+    The first centre is drawn with probability proportional to the number of
+    attendees sharing a vector, each next one proportional to that number times
+    the squared distance to the nearest centre so far. Events with fewer than k
+    distinct vectors get one centre per vector.
+    """
+    first = vecs.withColumn("_key", _race_key(seed, 0, F.col("w").cast("double")))
+    pick = first.groupBy("event_id").agg(F.max_by("features", "_key").alias("centre"))
+    centres = materialize(pick.select("event_id", F.array(F.struct(F.lit(0).alias("cid"), "centre")).alias("centres")))
+    for step in range(1, k):
+        d2 = F.array_min(_distances())["d"]
+        scored = vecs.join(centres, "event_id").withColumn("_key", _race_key(seed, step, F.col("w") * d2))
+        pick = scored.where(d2 > 0).groupBy("event_id").agg(F.max_by("features", "_key").alias("centre"))
+        grown = centres.join(pick, "event_id", "left").select(
+            "event_id",
+            F.when(F.col("centre").isNull(), F.col("centres")).otherwise(
+                F.concat("centres", F.array(F.struct(F.lit(step).alias("cid"), F.col("centre"))))
+            ).alias("centres"),
+        )
+        previous, centres = centres, materialize(grown)
+        previous.unpersist()
+    return centres
 
 
 def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFrame:
     """Lloyd's k-means run separately for each event; adds ``group_no`` in 1..g (g <= k).
 
     ``points`` holds ``attendee_id, event_id, features`` (array<double>, one
-    length). Initial centres are k distinct vectors of each event picked in a
-    seeded hash order. Rounds repeat until no assignment changes, so the result
-    is a fixed point: every point is at least as near its own group's mean as
-    any other's. Each round is checkpointed to the shared checkpoint
-    folder. Groups are numbered by their smallest attendee id.
+    length). Attendees with the same vector always share a group, so the rounds
+    run on each event's distinct vectors weighted by how many attendees share
+    them; their number is bounded by the feature values, not by attendance.
+    Seeding is k-means++ with seeded hashing. Rounds repeat until no assignment
+    changes, so the result is a fixed point: every attendee is at least as near
+    its own group's mean as any other's. Each round is checkpointed to the
+    shared checkpoint folder. Groups are numbered by their smallest attendee id.
     """
     checkpoint_root(points.sparkSession)
-    dim = len(points.select("features").first()[0]) if points.limit(1).count() else 0
+    first = points.select("features").limit(1).collect()
+    if not first:
+        return points.select("attendee_id", "event_id", F.lit(None).cast("int").alias("group_no"))
+    dim = len(first[0][0])
     base = points.select("attendee_id", "event_id", "features")
-    distinct = base.select("event_id", "features").distinct()
-    w = Window.partitionBy("event_id").orderBy(F.xxhash64(F.lit(seed), F.col("features")), "features")
-    init = distinct.withColumn("cid", F.row_number().over(w) - 1).where(F.col("cid") < k)
-    centres = init.groupBy("event_id").agg(F.collect_list(F.struct("cid", F.col("features").alias("centre"))).alias("centres"))
-    state = base.withColumn("cid", F.lit(None).cast("int"))
-    previous = []
-    for round_no in range(MAX_ROUNDS):
+    vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
+    centres = _seed_centres(vecs, k, seed)
+    state = vecs.withColumn("cid", F.lit(None).cast("int"))
+    previous = [centres]
+    for _ in range(MAX_ROUNDS):
         assigned = materialize(_assign(state, centres))
         changed = assigned.where(~F.col("_old").eqNullSafe(F.col("cid"))).limit(1).count()
         for df in previous:
@@ -77,11 +119,12 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
         previous = [assigned]
     else:
         raise RuntimeError("k-means did not converge")
-    first = state.groupBy("event_id", "cid").agg(F.min("attendee_id").alias("_first"))
-    numbered = first.withColumn(
+    labelled = base.join(state.select("event_id", "features", "cid"), ["event_id", "features"])
+    first_ids = labelled.groupBy("event_id", "cid").agg(F.min("attendee_id").alias("_first"))
+    numbered = first_ids.withColumn(
         "group_no", F.row_number().over(Window.partitionBy("event_id").orderBy("_first")).cast("int")
     )
-    return state.join(numbered, ["event_id", "cid"]).select("attendee_id", "event_id", "group_no")
+    return labelled.join(numbered, ["event_id", "cid"]).select("attendee_id", "event_id", "group_no")
 
 
 def pca_2d(points: DataFrame) -> DataFrame:
