@@ -188,3 +188,36 @@ def test_group_top_topics_flags_ties(spark):
     assert top[(1, "topic_payments")] == (50.0, False, True)
     assert top[(2, "topic_fraud")] == (50.0, True, False)
     assert top[(2, "topic_payments")] == (50.0, True, True)
+
+
+def test_split_laws_on_tables(spark, sf001):
+    before = {r.attendee_id: (r.event_id, r.group_no) for r in G.stand_in_groups(
+        spark.read.parquet(f"{sf001}/attendees.parquet")).select("attendee_id", "event_id", "group_no").collect()}
+    after = {r.attendee_id: r.group_no for r in PG.split_discussion_groups(spark, sf001).collect()}
+    assert after.keys() == before.keys()
+    split = {1, 3}
+    moved = {}
+    for aid, (event, old) in before.items():
+        shift = sum(1 for s in split if s < old)
+        new = after[aid]
+        assert new - old - shift in ((0, 1) if old in split else (0,))
+        moved.setdefault((event, old), [0, 0])
+        moved[(event, old)][0] += 1
+        moved[(event, old)][1] += new - old - shift
+    for (event, old), (m, k) in moved.items():
+        assert k == (int(np.round(m / 2.0)) if old in split else 0)
+    again = {r.attendee_id: r.group_no for r in PG.split_discussion_groups(spark, sf001).collect()}
+    assert again == after
+
+
+def test_feature_vectors_on_tables(spark, sf001):
+    att = {r.attendee_id: r for r in spark.read.parquet(f"{sf001}/attendees.parquet").collect()}
+    spread = {r.attendee_id: r.company_dissimilarity for r in PG.company_spread_labels(spark, sf001).collect()}
+    cols = ["topic_fraud", "topic_payments", "topic_identity", "topic_policy", "topic_machine_learning",
+            "topic_chargebacks", "topic_compliance"]
+    rows = PG.attendee_feature_vectors(spark, sf001).collect()
+    assert len(rows) == len(att)
+    for r in rows:
+        a = att[r.attendee_id]
+        assert r.features[:7] == [float(getattr(a, c)) for c in cols]
+        assert r.features[7] == spread[r.attendee_id]
