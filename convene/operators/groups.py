@@ -218,3 +218,19 @@ def colleague_counts(grouped: DataFrame) -> DataFrame:
         "event_id", "group_no", "company", "n_colleagues",
         (F.col("n_colleagues") * (F.col("n_colleagues") - 1) / 2).cast("long").alias("n_pairs"), "first_attendee",
     )
+
+
+def encode_company_wide(indicators: DataFrame, max_companies: int) -> DataFrame:
+    """Wide one-hot company columns ``company_0 .. company_{n-1}`` from ``company_indicators`` output.
+
+    ``max_companies`` sets the number of columns; an event with more distinct
+    companies is an error rather than a silent truncation.
+    """
+    too_many = indicators.where(F.col("n_companies") > max_companies).limit(1).count()
+    if too_many:
+        raise ValueError(f"an event has more than {max_companies} companies; use company_index instead")
+    cols = [
+        F.coalesce((F.col("company_index") == i).cast("int"), F.lit(0)).alias(f"company_{i}")
+        for i in range(max_companies)
+    ]
+    return indicators.select("attendee_id", "event_id", *cols)

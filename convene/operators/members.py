@@ -190,3 +190,29 @@ def apply_field_updates(current: DataFrame, winners: DataFrame, tag: str = SURVE
     return joined.select(
         "list_id", "member_id", "email_address", "status", merged.alias("merge_fields"), "last_changed"
     )
+
+
+def conform_names(df: DataFrame) -> DataFrame:
+    """Rename the raw id and address columns to the display names used by sheets: Member ID, Email Address."""
+    renames = {c: n for c, n in (("member_id", "Member ID"), ("email_address", "Email Address")) if c in df.columns}
+    return df.withColumnsRenamed(renames)
+
+
+def flatten_by_display_name(members: DataFrame, catalog: DataFrame, list_id: str) -> DataFrame:
+    """One column per catalogued field of ``list_id``, named by its display name (the later definition wins).
+
+    Display names come from the list's field catalog, a small dimension that is
+    read to build the column list. Two tags sharing a display name (compared
+    case-insensitively, as Spark resolves columns) are rejected rather than
+    letting one overwrite the other. Absent fields are null.
+    """
+    lookup = field_lookup(catalog.where(F.col("list_id") == list_id)).collect()
+    names = sorted(((r.tag, r.name) for r in lookup), key=lambda x: x[0])
+    seen: dict[str, str] = {}
+    for tag, name in names:
+        key = name.lower()
+        if key in seen:
+            raise ValueError(f"fields {seen[key]!r} and {tag!r} share the display name {name!r}")
+        seen[key] = tag
+    cols = [F.col("merge_fields")[tag].alias(name) for tag, name in names]
+    return members.select(*[c for c in members.columns if c != "merge_fields"], *cols)

@@ -121,3 +121,23 @@ def interest_by_company(profiles: DataFrame, roster: DataFrame) -> DataFrame:
     prof = profiles.select(F.col("email_address").alias("_key"), F.explode("topics").alias("topic"))
     joined = members.join(prof, "_key", "inner")
     return joined.groupBy("company", "topic").agg(F.count_distinct("member_id").alias("n_members"))
+
+
+def topic_vocabulary(typed: DataFrame) -> list[str]:
+    """Distinct topics over all responses, sorted; the wide encoding's column list."""
+    return [r.topic for r in typed.select(F.explode("topics").alias("topic")).distinct().orderBy("topic").collect()]
+
+
+def encode_topics_wide(typed: DataFrame, prefix: str = "Topic: ", vocabulary: list[str] | None = None) -> DataFrame:
+    """Append one 0/1 column per topic of the vocabulary (by default every topic named by any response).
+
+    The vocabulary is the one piece of data brought to the driver, one string
+    per distinct topic; a response's row is then encoded in place. Topic names
+    that differ only in case would clash as column names and are rejected.
+    """
+    vocab = vocabulary if vocabulary is not None else topic_vocabulary(typed)
+    lowered = [v.lower() for v in vocab]
+    if len(set(lowered)) != len(lowered):
+        raise ValueError("topics differing only in case cannot all become columns; use the long form")
+    flags = [F.array_contains("topics", v).cast("int").alias(f"{prefix}{v}") for v in vocab]
+    return typed.select("*", *flags)

@@ -59,16 +59,17 @@ def _label_of(spark: SparkSession, event_date: str) -> str:
 
 def ticket_holders_without_survey(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST,
-    event_date: str = DEFAULT_EVENT_DATE, event_name: str = DEFAULT_EVENT_NAME,
+    event_date: str = DEFAULT_EVENT_DATE, event_name: str = DEFAULT_EVENT_NAME, fold_case: bool = True,
 ) -> DataFrame:
     """Subscribed members holding a ticket for an event who have not completed the interest survey.
 
     The event's orders are matched to members on the lowercased address; buyers
     who are not such members drop out. One row per matching (order, member).
+    With ``fold_case=False`` the buyer's address is compared as typed, so a
+    buyer who typed capitals misses the (lowercased) member address.
     """
-    orders = event_orders(spark, root, list_id, event_date, event_name).withColumn(
-        "_key", F.lower("email_address")
-    )
+    key = F.lower("email_address") if fold_case else F.col("email_address")
+    orders = event_orders(spark, root, list_id, event_date, event_name).withColumn("_key", key)
     roster = M.active_roster(table(spark, root, "list_members"), table(spark, root, "field_catalog"), list_id)
     owing = M.without_survey(roster).withColumnRenamed("email_address", "_key")
     joined = orders.join(owing, "_key", "inner")
