@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Number of hash buckets a group is cut into before it is ranked, so that a
 # group holding a large share of all rows is sorted by many tasks, not one.
@@ -72,14 +73,16 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_keys: list[str], ri
     """Left join to a ``right`` holding at most one row per key; a null key never matches.
 
     Left rows with a null key are spread over many partitions by a salt, so a
-    large share of null keys does not land in one task. The right side gets salt
-    0, which every non-null left key also carries. The output keeps every left
-    row exactly once plus the right side's non-key columns.
+    large share of null keys does not land in one task. The salt hashes the
+    row's content together with the id of the task that holds it, so exact
+    copies spread too, and a retried task computes the same salts. The right
+    side gets salt 0, which every non-null left key also carries. The output
+    keeps every left row exactly once plus the right side's non-key columns.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
-    salted = left.withColumn(
-        "_salt", F.when(any_null, F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
-    )
+    hashable = [F.col(f.name) for f in left.schema.fields if not isinstance(f.dataType, MapType)]
+    spread = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(NULL_KEY_SPREAD))
+    salted = left.withColumn("_salt", F.when(any_null, spread).otherwise(F.lit(0).cast("long")))
     r = right.withColumn("_salt", F.lit(0).cast("long"))
     cond = reduce(lambda a, b: a & b, [salted[lk] == r[rk] for lk, rk in zip(left_keys, right_keys)])
     cond = cond & (salted["_salt"] == r["_salt"])

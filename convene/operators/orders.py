@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convene.functions import title_parts
@@ -63,11 +63,16 @@ def order_titles(current: DataFrame) -> DataFrame:
     )
 
 
-def orders_for_event(current: DataFrame, date_label: str, event_name: str) -> DataFrame:
-    """Orders with at least one line whose parsed label and name equal the event's, case-sensitively."""
+def orders_for_event(current: DataFrame, date_label, event_name: str) -> DataFrame:
+    """Orders with at least one line whose parsed label and name equal the event's, case-sensitively.
+
+    ``date_label`` is a label string or a constant column expression.
+    """
+    label = date_label if isinstance(date_label, Column) else F.lit(date_label)
+
     def matches(line):
         p = title_parts(line["product_title"])
-        return (p["date_label"] == F.lit(date_label)) & (p["event_name"] == F.lit(event_name))
+        return (p["date_label"] == label) & (p["event_name"] == F.lit(event_name))
 
     return current.where(F.coalesce(F.exists("lines", matches), F.lit(False)))
 

@@ -47,16 +47,11 @@ def event_orders(
 ) -> DataFrame:
     """Current orders of a list's store with a ticket for the event on ``event_date`` named ``event_name``."""
     check_event_date(event_date)
-    label = _label_of(spark, event_date)
+    label = date_label(F.to_date(F.lit(event_date), "yyyy-M-d"))
     matched = O.orders_for_event(_store_orders(spark, root, list_id), label, event_name)
     return O.order_titles(matched)
 
 
-def _label_of(spark: SparkSession, event_date: str) -> str:
-    """The date label of a validated date parameter, computed with the same expression as the tables'."""
-    return spark.range(1).select(date_label(F.to_date(F.lit(event_date), "yyyy-M-d"))).first()[0]
-
-
 def ticket_holders_without_survey(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST,
     event_date: str = DEFAULT_EVENT_DATE, event_name: str = DEFAULT_EVENT_NAME, fold_case: bool = True,
