@@ -3,7 +3,8 @@
 Both run every event at once as ordinary Spark jobs: the per-event state
 (k centres, or a mean and two axes) is a small table keyed by event and joined
 to the attendee rows, and every pass over the rows is a map plus a grouped
-aggregate with map-side combining.
+aggregate with map-side combining. Only that per-event state, never rows, is
+brought to the driver.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _means(assigned: DataFrame, dim: int) -> DataFrame:
-    """Weighted mean vector per (event, cluster), gathered per event as ``centres`` of (cid, centre) structs."""
-    w = F.col("w")
-    per = assigned.groupBy("event_id", "cid").agg(
-        F.array(*[F.sum(F.col("features")[i] * w) / F.sum(w) for i in range(dim)]).alias("centre")
-    )
-    return per.groupBy("event_id").agg(F.collect_list(F.struct("cid", "centre")).alias("centres"))
+CENTRES_SCHEMA = "event_id long, centres array<struct<cid:int, centre:array<double>>>"
+
+# Rounds between checkpoints of the per-vector assignments; between them each
+# round is only persisted, and the plan grows by one step per round.
+CHECKPOINT_ROUNDS = 8
+
+
+def _centres_frame(spark, centres: dict) -> DataFrame:
+    """The per-event centres as a small table: one row per event with its (cid, centre) list."""
+    rows = [(event, [(cid, list(c)) for cid, c in sorted(cs.items())]) for event, cs in sorted(centres.items())]
+    return spark.createDataFrame(rows, CENTRES_SCHEMA)
 
 
 def _distances(centres_col: str = "centres"):
@@ -59,32 +64,42 @@ def _race_key(seed: int, step: int, weight):
     return weight / (-F.log(u))
 
 
-def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
+def _seed_centres(vecs: DataFrame, k: int, seed: int) -> dict:
     """k-means++ seeding per event, made repeatable by seeded hashing instead of random draws.
 
     The first centre is drawn with probability proportional to the number of
     attendees sharing a vector, each next one proportional to that number times
     the squared distance to the nearest centre so far. Events with fewer than k
-    distinct vectors get one centre per vector.
+    distinct vectors get one centre per vector. Returns {event: {cid: centre}}.
     """
+    spark = vecs.sparkSession
     first = vecs.withColumn("_key", _race_key(seed, 0, F.col("w").cast("double")))
-    pick = first.groupBy("event_id").agg(F.max_by("features", "_key").alias("centre"))
-    centres = materialize(pick.select("event_id", F.array(F.struct(F.lit(0).alias("cid"), "centre")).alias("centres")))
+    centres = {
+        r.event_id: {0: r.centre}
+        for r in first.groupBy("event_id").agg(F.max_by("features", "_key").alias("centre")).collect()
+    }
     for step in range(1, k):
         d2 = F.array_min(_distances())["d"]
-        scored = vecs.join(centres, "event_id").withColumn("_key", _race_key(seed, step, F.col("w") * d2))
-        pick = scored.where(d2 > 0).groupBy("event_id").agg(F.max_by("features", "_key").alias("centre"))
-        grown = centres.join(pick, "event_id", "left").select(
-            "event_id",
-            F.when(F.col("centre").isNull(), F.col("centres")).otherwise(
-                F.concat("centres", F.array(F.struct(F.lit(step).alias("cid"), F.col("centre"))))
-            ).alias("centres"),
+        scored = vecs.join(_centres_frame(spark, centres), "event_id").withColumn(
+            "_key", _race_key(seed, step, F.col("w") * d2)
         )
-        previous, centres = centres, materialize(grown)
-        previous.unpersist()
+        picks = scored.where(d2 > 0).groupBy("event_id").agg(F.max_by("features", "_key").alias("centre")).collect()
+        for r in picks:
+            centres[r.event_id][step] = r.centre
     return centres
 
 
+def _round_stats(assigned: DataFrame, dim: int):
+    """One aggregate per round: weighted sums per (event, cluster) and how many vectors changed cluster."""
+    w = F.col("w").cast("double")
+    moved = (~F.col("_old").eqNullSafe(F.col("cid"))).cast("long")
+    return assigned.groupBy("event_id", "cid").agg(
+        F.sum(w).alias("_w"),
+        F.array(*[F.sum(F.col("features")[i] * w) for i in range(dim)]).alias("_s"),
+        F.sum(moved).alias("_moved"),
+    ).collect()
+
+
 def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFrame:
     """Lloyd's k-means run separately for each event; adds ``group_no`` in 1..g (g <= k).
 
@@ -92,12 +107,17 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
     length). Attendees with the same vector always share a group, so the rounds
     run on each event's distinct vectors weighted by how many attendees share
     them; their number is bounded by the feature values, not by attendance.
-    Seeding is k-means++ with seeded hashing. Rounds repeat until no assignment
-    changes, so the result is a fixed point: every attendee is at least as near
-    its own group's mean as any other's. Each round is checkpointed to the
-    shared checkpoint folder. Groups are numbered by their smallest attendee id.
+    Seeding is k-means++ with seeded hashing. Each round assigns vectors to the
+    nearest centre and, in the same job, aggregates the new centres and the
+    number of vectors that moved; only the centres (k per event) reach the
+    driver. Rounds repeat until no vector moves, so the result is a fixed
+    point: every attendee is at least as near its own group's mean as any
+    other's. Assignments are persisted each round and checkpointed to the
+    shared checkpoint folder every few rounds. Groups are numbered by their
+    smallest attendee id.
     """
-    checkpoint_root(points.sparkSession)
+    spark = points.sparkSession
+    checkpoint_root(spark)
     first = points.select("features").limit(1).collect()
     if not first:
         return points.select("attendee_id", "event_id", F.lit(None).cast("int").alias("group_no"))
@@ -106,17 +126,21 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
     vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
     centres = _seed_centres(vecs, k, seed)
     state = vecs.withColumn("cid", F.lit(None).cast("int"))
-    previous = [centres]
-    for _ in range(MAX_ROUNDS):
-        assigned = materialize(_assign(state, centres))
-        changed = assigned.where(~F.col("_old").eqNullSafe(F.col("cid"))).limit(1).count()
-        for df in previous:
-            df.unpersist()
+    previous = None
+    for round_no in range(MAX_ROUNDS):
+        assigned = _assign(state, _centres_frame(spark, centres)).persist()
+        if round_no % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
+            assigned = assigned.checkpoint()
+        stats = _round_stats(assigned, dim)
+        if previous is not None:
+            previous.unpersist()
+        previous = assigned
         state = assigned.drop("_old")
-        if changed == 0:
+        if sum(r._moved for r in stats) == 0:
             break
-        centres = _means(state, dim)
-        previous = [assigned]
+        centres = {}
+        for r in stats:
+            centres.setdefault(r.event_id, {})[r.cid] = [x / r._w for x in r._s]
     else:
         raise RuntimeError("k-means did not converge")
     labelled = base.join(state.select("event_id", "features", "cid"), ["event_id", "features"])
