@@ -125,3 +125,14 @@ def company_distance_summary(spark: SparkSession, root: str) -> DataFrame:
 def group_colleague_counts(spark: SparkSession, root: str) -> DataFrame:
     """Companies with two or more attendees in one group, with the number of colleague pairs to separate."""
     return G.colleague_counts(G.stand_in_groups(_attendees(spark, root)))
+
+
+def discussion_group_mixing(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """How well the learned discussion groups mix employers: size, distinct companies, largest company share.
+
+    Runs the grouping job and reports on its groups, so organisers can see
+    whether colleagues still cluster together before splitting groups by hand.
+    """
+    att = _attendees(spark, root)
+    groups = discussion_groups(spark, root, k=k).select("attendee_id", "event_id", "group_no")
+    return G.company_mixing(groups.join(att.select("attendee_id", "event_id", "company"), ["attendee_id", "event_id"]))

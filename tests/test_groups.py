@@ -221,3 +221,20 @@ def test_feature_vectors_on_tables(spark, sf001):
         a = att[r.attendee_id]
         assert r.features[:7] == [float(getattr(a, c)) for c in cols]
         assert r.features[7] == spread[r.attendee_id]
+
+
+def test_discussion_group_mixing_counts(spark, sf001):
+    out = {(r.event_id, r.group_no): (r.n, r.n_companies, r.max_same_company)
+           for r in PG.discussion_group_mixing(spark, sf001).collect()}
+    groups = {r.attendee_id: (r.event_id, r.group_no) for r in PG.discussion_groups(spark, sf001).collect()}
+    members = {}
+    for r in spark.read.parquet(f"{sf001}/attendees.parquet").collect():
+        members.setdefault(groups[r.attendee_id], []).append(r.company)
+    want = {}
+    for key, companies in members.items():
+        counts = {}
+        for c in companies:
+            counts[c] = counts.get(c, 0) + 1
+        non_null = [n for c, n in counts.items() if c is not None]
+        want[key] = (len(companies), len(counts), max(non_null) if non_null else 0)
+    assert out == want
