@@ -7,7 +7,6 @@ plus the sum of five topic flags.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from convene.operators import clustering as C
 from convene.operators import groups as G

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convene.operators import identity as I
-from convene.operators import members as M
 from convene.operators import survey as S
 from convene.plans._shared import DEFAULT_LIST, table, written
-from convene.session import work_path
 from convene.sources.tables import write_table
 
 GUEST_COLUMNS = ["guest_row_id", "guest_list", "email_address", "first_name", "last_name", "company", "checked_in"]
