@@ -147,6 +147,10 @@ def split_group(grouped: DataFrame, g: int, seed: int = SPLIT_SEED) -> DataFrame
     return split_groups(grouped, [g], seed)
 
 
+# Path steps that, with the original label, form the buckets in which final groups are numbered.
+PREFIX_STEPS = 6
+
+
 def balanced_sizes(sizes: DataFrame, max_size: int) -> DataFrame:
     """Final group sizes after repeatedly splitting each event's largest group until none exceeds ``max_size``.
 
@@ -169,8 +173,20 @@ def balanced_sizes(sizes: DataFrame, max_size: int) -> DataFrame:
             )).alias("c"),
         ).select("event_id", "_g", F.col("c.p").alias("_path"), F.col("c.m").alias("n"))
         nodes = nodes.where(F.col("n") <= max_size).unionByName(children).checkpoint()
-    w = Window.partitionBy("event_id").orderBy("_g", "_path")
-    return nodes.select("event_id", F.row_number().over(w).cast("int").alias("group_no"), "n")
+    # Number the leaves in (original group, path) order without sorting a whole event in
+    # one task: a bucket is the original group plus the first path steps, which keeps
+    # the order; leaves are numbered inside buckets and buckets offset by running sums.
+    bucket = F.struct(F.col("_g"), F.slice(F.concat("_path", F.array_repeat(F.lit(0), PREFIX_STEPS)), 1, PREFIX_STEPS))
+    nodes = nodes.withColumn("_b", bucket)
+    inner = nodes.withColumn("_r", F.row_number().over(Window.partitionBy("event_id", "_b").orderBy("_path")))
+    sizes_b = nodes.groupBy("event_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = sizes_b.withColumn(
+        "_off",
+        F.coalesce(F.sum("_c").over(Window.partitionBy("event_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("event_id", "_b", "_off")
+    return inner.join(offsets, ["event_id", "_b"]).select(
+        "event_id", (F.col("_off") + F.col("_r")).cast("int").alias("group_no"), "n"
+    )
 
 
 def company_mixing(grouped: DataFrame) -> DataFrame:
