@@ -137,15 +137,13 @@ def buyer_shares(current: DataFrame, min_share: float) -> DataFrame:
 
     Order counts per buyer are combined in each map task before the shuffle,
     so a buyer on a large share of orders (a box office) costs one row per task.
-    The total is one number computed first.
+    The total is a scalar subquery over the same counts (the null buyer
+    included), evaluated once while the query runs; nothing is collected first.
     """
-    total = current.count()
-    if total == 0:
-        return current.sparkSession.createDataFrame([], "email_address string, est_share double")
-    buyers = buyer_key(current).where(F.col("buyer").isNotNull())
-    counts = buyers.groupBy("buyer").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= F.lit(min_share * total)).select(
-        F.col("buyer").alias("email_address"), (F.col("_n") / F.lit(float(total))).alias("est_share")
+    counts = buyer_key(current).groupBy("buyer").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("buyer").isNotNull() & (F.col("_n") >= total * F.lit(min_share))).select(
+        F.col("buyer").alias("email_address"), (F.col("_n") / total).cast("double").alias("est_share")
     )
 
 
