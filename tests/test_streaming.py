@@ -78,3 +78,25 @@ def test_field_updates_stream_equals_bulk(spark, sf001, scratch):
     rejects = spark.read.parquet(f"{scratch}/bulk/rejects")
     streamed = jobs.snapshots.read_current(spark, f"{scratch}/w/rejects", rejects.schema)
     assert_same_rows(spark_rows(streamed), spark_rows(rejects))
+
+
+def test_replayed_batch_gives_the_same_table(spark, sf001, scratch):
+    from convene.operators.members import MEMBER_KEY
+    from convene.sources.schemas import SCHEMAS
+    from convene.streaming import snapshots
+
+    schema = SCHEMAS["list_members"]
+    raw = spark.read.schema(schema).parquet(f"{sf001}/list_members.parquet")
+    first, second = raw.where(F.col("last_changed") >= "2018-01-01"), raw.where(F.col("last_changed") < "2018-01-01")
+    handle = jobs._upsert(MEMBER_KEY, [F.col("last_changed").desc()], schema, f"{scratch}/t")
+    handle(first, 0)
+    handle(first, 0)
+    handle(second, 1)
+    handle(second, 1)
+    versions = snapshots.versions(spark, f"{scratch}/t")
+    assert [v for v, _ in versions] == [0, 0, 1, 1]
+    a, b = (spark.read.schema(schema).parquet(p) for _, p in versions[2:])
+    assert_same_rows(spark_rows(a), spark_rows(b))
+    from convene.operators.members import current_members
+
+    assert_same_rows(spark_rows(snapshots.read_current(spark, f"{scratch}/t", schema)), spark_rows(current_members(raw).select(*schema.names)))
