@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from convene.operators import identity as I
 
+# Made-up members and guests for the test.
 MEMBERS = [
     ("m1", "L", "ann@x.test", "subscribed", {"EMAIL2": "", "FNAME": "Ann", "LNAME": "Lee"}),
     ("m2", "L", "bob@x.test", "subscribed", {"EMAIL2": "b@y.test", "FNAME": "Bob", "LNAME": "Ray"}),

@@ -48,6 +48,7 @@ def _union_find(rows):
 
 
 def test_clusters_follow_chains(spark):
+    # made-up member records for the test
     rows = [
         ("a", "L", "x@t", "subscribed", {"EMAIL2": "y@t"}, 0),
         ("b", "L", "Y@t", "cleaned", {"EMAIL2": ""}, 0),
