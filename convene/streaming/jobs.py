@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from convene.functions import parse_sheet_time, split_topics
 from convene.operators import members as M
 from convene.operators import orders as O
 from convene.operators import survey as S
@@ -82,18 +83,41 @@ def survey_stream_latest(
 ) -> DataFrame:
     """Keep each person's latest survey profile as responses arrive, late imported rows included.
 
-    The state table holds one typed response per address; a response replaces
-    it only if its readable time is later (or equal with a higher row id).
+    The latest response per address is kept in Structured Streaming's state
+    store: a streaming aggregation takes, per address, the response with the
+    greatest (readable time, row id), where an unreadable time ranks lowest.
+    In update mode each micro-batch hands over only the addresses it changed,
+    which replace their rows in the versioned profile table. An older
+    response arriving later never wins, and a replayed batch recomputes the
+    same state from the checkpoint.
     """
     state_schema = spark.createDataFrame([], PROFILE_STATE).schema
+    stream = read_stream(spark, snapshots.stream_path(spark, source), "survey_responses", max_files_per_trigger)
+    typed = stream.where(F.col("email_address").isNotNull()).select(
+        S.person_key(F.col("email_address")).alias("_key"),
+        "row_id",
+        "submitted_at",
+        parse_sheet_time("submitted_at").alias("submitted_ts"),
+        "first_name",
+        "last_name",
+        split_topics("topics_answer").alias("topics"),
+    )
+    value = F.struct(*[F.col(c) for c in state_schema.names[1:]])
+    latest = typed.groupBy("_key").agg(F.max_by(value, F.struct("submitted_ts", "row_id")).alias("v"))
     order = [F.col("submitted_ts").desc_nulls_last(), F.col("row_id").desc()]
+    upsert = _upsert(["_key"], order, state_schema, table_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = S.typed_responses(batch).where(F.col("email_address").isNotNull())
-        rows = typed.select(S.person_key(F.col("email_address")).alias("_key"), *state_schema.names[1:])
-        _upsert(["_key"], order, state_schema, table_root)(rows, batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        upsert(changed.select("_key", "v.*"), batch_id)
 
-    _run(spark, source, "survey_responses", checkpoint, handle, max_files_per_trigger)
+    query = (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     state = snapshots.read_current(spark, table_root, state_schema)
     return state.select(
         F.col("_key").alias("email_address"), "first_name", "last_name",

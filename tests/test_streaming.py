@@ -59,6 +59,8 @@ def test_hourly_counts_revise_on_redelivery(spark, sf001, scratch):
 def test_survey_latest_with_late_imports(spark, sf001, scratch):
     paths = _split(spark, f"{sf001}/survey_responses.parquet", f"{scratch}/parts", 3, "row_id")
     inbox = f"{scratch}/inbox"
+    _stage(paths, inbox, 2)
+    jobs.survey_stream_latest(spark, inbox, f"{scratch}/table", f"{scratch}/ck", max_files_per_trigger=1)
     _stage(paths, inbox, 3)
     out = jobs.survey_stream_latest(spark, inbox, f"{scratch}/table", f"{scratch}/ck", max_files_per_trigger=1)
     assert_same_rows(spark_rows(out), spark_rows(PS.latest_survey_profiles(spark, sf001)))
