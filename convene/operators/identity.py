@@ -57,17 +57,24 @@ def name_candidates(master: DataFrame) -> DataFrame:
     )
 
 
-def tier_candidates(guests: DataFrame, master: DataFrame, match_on_name: bool | None = None) -> DataFrame:
+def tier_candidates(
+    guests: DataFrame, master: DataFrame, match_on_name: bool | None = None, match_on_address: bool = True
+) -> DataFrame:
     """Guest rows with every tier's smallest candidate id and candidate count.
 
     Adds ``id_email, n_email, id_email2, n_email2`` and, when the guest table has
     both name columns (or ``match_on_name`` says so), ``id_name, n_name``.
-    Both address tiers share one join, as they use the same guest key.
+    Both address tiers share one join, as they use the same guest key. A tier
+    that is switched off gets null ids and zero counts and costs no join.
     """
     if match_on_name is None:
         match_on_name = {"first_name", "last_name"} <= set(guests.columns)
     g = guests.withColumn("_k", match_key("email_address"))
-    out = left_join_unique(g, address_candidates(master), ["_k"], ["k"])
+    if match_on_address:
+        out = left_join_unique(g, address_candidates(master), ["_k"], ["k"])
+    else:
+        none_s, none_n = F.lit(None).cast("string"), F.lit(None).cast("long")
+        out = g.select("*", none_s.alias("id_email"), none_n.alias("n_email"), none_s.alias("id_email2"), none_n.alias("n_email2"))
     if match_on_name:
         out = out.withColumn("_kf", match_key("first_name")).withColumn("_kl", match_key("last_name"))
         out = left_join_unique(out, name_candidates(master), ["_kf", "_kl"], ["k_first", "k_last"])

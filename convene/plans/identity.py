@@ -40,26 +40,27 @@ def load_guest_list(spark: SparkSession, root: str, out: str | None = None) -> D
     return written(spark, out_df, "guests", out)
 
 
-def _candidates(spark: SparkSession, root: str, list_id: str) -> DataFrame:
+def _candidates(spark: SparkSession, root: str, list_id: str, names: bool = True, addresses: bool = True) -> DataFrame:
     master = I.master_keys(table(spark, root, "list_members"), list_id)
-    return I.tier_candidates(table(spark, root, "guest_rows").select(*GUEST_COLUMNS), master)
+    guests = table(spark, root, "guest_rows").select(*GUEST_COLUMNS)
+    return I.tier_candidates(guests, master, match_on_name=names, match_on_address=addresses)
 
 
 def guest_match_primary_email(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Each guest row's smallest subscribed member with the same primary address, and the candidate count."""
-    c = _candidates(spark, root, list_id)
+    c = _candidates(spark, root, list_id, names=False)
     return c.select("guest_row_id", F.col("id_email").alias("member_id"), F.col("n_email").alias("n_candidates"))
 
 
 def guest_match_secondary_email(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Each guest row's smallest subscribed member whose secondary address is the guest's address."""
-    c = _candidates(spark, root, list_id)
+    c = _candidates(spark, root, list_id, names=False)
     return c.select("guest_row_id", F.col("id_email2").alias("member_id"), F.col("n_email2").alias("n_candidates"))
 
 
 def guest_match_name(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Each guest row's smallest subscribed member with the same first and last name, ignoring case."""
-    c = _candidates(spark, root, list_id)
+    c = _candidates(spark, root, list_id, addresses=False)
     return c.select("guest_row_id", F.col("id_name").alias("member_id"), F.col("n_name").alias("n_candidates"))
 
 
