@@ -55,24 +55,63 @@ def _upsert(keys: list[str], order: list[Column], schema: StructType, table_root
     return handle
 
 
+def _changelog_upsert(
+    spark: SparkSession, source: str, name: str, keys: list[str], version_col: str, table_root: str,
+    checkpoint: str, max_files_per_trigger: int | None,
+) -> DataFrame:
+    """Stream ``name`` into a merge-on-read table: newest ``version_col`` wins per key.
+
+    The streaming state store keeps each key's newest row (a ``max_by``
+    aggregation in update mode); each micro-batch appends only the keys it
+    changed to ``<table_root>/changes`` as a folder named by its batch id. A
+    late older row never beats the state, and a replayed batch appends the
+    same rows again, which the read below collapses.
+    """
+    schema = SCHEMAS[name]
+    stream = read_stream(spark, snapshots.stream_path(spark, source), name, max_files_per_trigger)
+    value = F.struct(*[F.col(c) for c in schema.names])
+    latest = stream.groupBy(*keys).agg(F.max_by(value, F.col(version_col)).alias("v"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        snapshots.commit(changed.select("v.*"), f"{table_root}/changes", batch_id)
+
+    query = (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_changelog(spark, table_root, name, keys, version_col)
+
+
+def read_changelog(spark: SparkSession, table_root: str, name: str, keys: list[str], version_col: str) -> DataFrame:
+    """The current table of a merge-on-read changelog: the newest row per key over all committed batches."""
+    schema = SCHEMAS[name]
+    paths = [path for _, path in snapshots.versions(spark, f"{table_root}/changes")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(schema).parquet(*paths)
+    return latest_per_key(changes, keys, [F.col(version_col).desc()])
+
+
 def order_ingest_upsert(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert order deliveries into the current order table; the latest ``updated_at`` wins per order."""
-    schema = SCHEMAS["ticket_orders"]
-    handler = _upsert(["order_id"], [F.col("updated_at").desc()], schema, table_root)
-    _run(spark, source, "ticket_orders", checkpoint, handler, max_files_per_trigger)
-    return snapshots.read_current(spark, table_root, schema)
+    return _changelog_upsert(
+        spark, source, "ticket_orders", ["order_id"], "updated_at", table_root, checkpoint, max_files_per_trigger
+    ).select(*O.ORDER_COLUMNS)
 
 
 def member_snapshot_merge(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert member records into the current member table; the latest ``last_changed`` wins per member."""
-    schema = SCHEMAS["list_members"]
-    handler = _upsert(M.MEMBER_KEY, [F.col("last_changed").desc()], schema, table_root)
-    _run(spark, source, "list_members", checkpoint, handler, max_files_per_trigger)
-    return snapshots.read_current(spark, table_root, schema).select(*M.MEMBER_COLUMNS)
+    return _changelog_upsert(
+        spark, source, "list_members", M.MEMBER_KEY, "last_changed", table_root, checkpoint, max_files_per_trigger
+    ).select(*M.MEMBER_COLUMNS)
 
 
 PROFILE_STATE = "_key string, row_id bigint, submitted_at string, submitted_ts timestamp_ntz, first_name string, last_name string, topics array<string>"
