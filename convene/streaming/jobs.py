@@ -87,13 +87,32 @@ def _changelog_upsert(
 
 
 def read_changelog(spark: SparkSession, table_root: str, name: str, keys: list[str], version_col: str) -> DataFrame:
-    """The current table of a merge-on-read changelog: the newest row per key over all committed batches."""
+    """The current table of a merge-on-read changelog: the newest row per key.
+
+    Reads the latest compacted base (if any) and the change batches after it.
+    """
     schema = SCHEMAS[name]
-    paths = [path for _, path in snapshots.versions(spark, f"{table_root}/changes")]
+    bases = snapshots.versions(spark, f"{table_root}/base")
+    after = bases[-1][0] if bases else -1
+    paths = [path for bid, path in snapshots.versions(spark, f"{table_root}/changes") if bid > after]
+    if bases:
+        paths.append(bases[-1][1])
     if not paths:
         return spark.createDataFrame([], schema)
-    changes = spark.read.schema(schema).parquet(*paths)
-    return latest_per_key(changes, keys, [F.col(version_col).desc()])
+    rows = spark.read.schema(schema).parquet(*paths)
+    return latest_per_key(rows, keys, [F.col(version_col).desc()])
+
+
+def compact_changelog(spark: SparkSession, table_root: str, name: str, keys: list[str], version_col: str) -> str | None:
+    """Write the current table as a new base covering every committed change batch; returns its folder.
+
+    Later reads start from this base. Earlier folders are left in place.
+    """
+    changes = snapshots.versions(spark, f"{table_root}/changes")
+    if not changes:
+        return None
+    current = read_changelog(spark, table_root, name, keys, version_col)
+    return snapshots.commit(current, f"{table_root}/base", changes[-1][0])
 
 
 def order_ingest_upsert(

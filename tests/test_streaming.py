@@ -102,3 +102,17 @@ def test_replayed_batch_gives_the_same_table(spark, sf001, scratch):
     from convene.operators.members import current_members
 
     assert_same_rows(spark_rows(snapshots.read_current(spark, f"{scratch}/t", schema)), spark_rows(current_members(raw).select(*schema.names)))
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
+    paths = _split(spark, f"{sf001}/list_members.parquet", f"{scratch}/parts", 4, "last_changed")
+    inbox = f"{scratch}/inbox"
+    _stage(paths, inbox, 2)
+    jobs.member_snapshot_merge(spark, inbox, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=1)
+    base = jobs.compact_changelog(spark, f"{scratch}/t", "list_members", ["list_id", "member_id"], "last_changed")
+    assert base is not None
+    _stage(paths, inbox, 4)
+    out = jobs.member_snapshot_merge(spark, inbox, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=1)
+    from convene.operators.members import current_members
+
+    assert_same_rows(spark_rows(out), spark_rows(current_members(spark.read.parquet(f"{sf001}/list_members.parquet"))))
