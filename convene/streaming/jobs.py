@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from convene.functions import parse_sheet_time, split_topics, title_parts
+from convene.functions import parse_sheet_time, split_topics
 from convene.operators import members as M
 from convene.operators import orders as O
 from convene.operators import survey as S
@@ -245,99 +245,53 @@ def hourly_contributions(orders: DataFrame) -> DataFrame:
     )
 
 
-DELTA_SCHEMA = "date_label string, event_name string, window_us long, d_orders long, d_tickets long"
-ORDER_STATE_SCHEMA = "updated_us long, contributions string"
-
-
 def order_stream_hourly_counts(
     spark: SparkSession, source: str, work_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Tickets sold per event per hour of order time, revised as orders are re-delivered or arrive late.
 
-    A stateful operator keyed by order (``applyInPandasWithState``) keeps each
-    order's counted version in the streaming state store. A newer version
-    retracts the old version's contributions and adds its own; an older or
-    repeated one changes nothing. Each micro-batch folds its deltas into the
-    versioned counts table under ``<work_root>/counts``; groups whose order
-    count falls to zero drop out. Work per batch grows with the batch and the
-    counts table, not with the number of orders seen.
+    Per batch only the changed orders are counted: each order's newest version
+    in the batch is compared with its counted version, looked up for the
+    batch's orders only in the order changelog under ``<work_root>/orders``. A
+    newer version adds its contributions and subtracts those of the version it
+    replaces; an older or repeated one changes nothing. Winning versions are
+    appended to the changelog and the deltas folded into the versioned counts
+    table under ``<work_root>/counts``; groups whose order count falls to zero
+    drop out. Everything runs as Spark joins and aggregates.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that it ships to the Python workers by value.
-    def version_deltas(key, batches, state):
-        """Per order: retract the counted version and count a newer one.
-
-        Rows are the lines of the versions of one order received in this batch
-        (times as epoch microseconds). The state holds the counted version's
-        time and its (label, name, hour, tickets) contributions.
-        """
-        import json
-
-        import pandas as pd
-
-        cols = ["date_label", "event_name", "window_us", "d_orders", "d_tickets"]
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = int(rows["updated_us"].max())
-        old = []
-        if state.exists:
-            old_us, blob = state.get
-            if newest <= old_us:
-                yield pd.DataFrame(columns=cols)
-                return
-            old = json.loads(blob)
-        version = rows[rows["updated_us"] == newest].drop_duplicates(subset=["pos"])
-        fit = version[version["date_label"].notna() & version["pos"].notna()]
-        new = []
-        if len(fit):
-            q = fit["quantity"].fillna(0).astype("int64")
-            sums = fit.assign(q=q).groupby(["date_label", "event_name", "window_us"], sort=True)["q"].sum()
-            new = [[label, name, int(ws), int(t)] for (label, name, ws), t in sums.items()]
-        out = [(lb, nm, ws, -1, -t) for lb, nm, ws, t in old] + [(lb, nm, ws, 1, t) for lb, nm, ws, t in new]
-        state.update((newest, json.dumps(new)))
-        yield pd.DataFrame(out, columns=cols)
-
+    oschema = SCHEMAS["ticket_orders"]
     cschema = spark.createDataFrame([], COUNT_STATE).schema
-    counts_root = f"{work_root}/counts"
+    orders_root, counts_root = f"{work_root}/orders", f"{work_root}/counts"
     keys = ["date_label", "event_name", "window_start"]
-    stream = read_stream(spark, snapshots.stream_path(spark, source), "ticket_orders", max_files_per_trigger)
-    hour_us = F.lit(3_600_000_000)
-    exploded = stream.select(
-        "order_id",
-        F.unix_micros("updated_at").alias("updated_us"),
-        (F.floor(F.unix_micros("processed_at") / hour_us) * hour_us).cast("long").alias("window_us"),
-        F.posexplode_outer("lines").alias("pos", "line"),
-    )
-    parts = title_parts(F.col("line.product_title"))
-    lines = exploded.select(
-        "order_id", "updated_us", "window_us", "pos",
-        parts["date_label"].alias("date_label"), parts["event_name"].alias("event_name"),
-        F.col("line.quantity").cast("long").alias("quantity"),
-    )
-    deltas = lines.groupBy("order_id").applyInPandasWithState(
-        version_deltas, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+    def counted_before(batch_id: int, touched: DataFrame) -> DataFrame:
+        paths = [p for bid, p in snapshots.versions(spark, f"{orders_root}/changes") if bid < batch_id]
+        if not paths:
+            return spark.createDataFrame([], oschema)
+        rows = spark.read.schema(oschema).parquet(*paths).join(touched, "order_id", "left_semi")
+        return latest_per_key(rows, ["order_id"], [F.col("updated_at").desc()])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = snapshots.read_version(spark, snapshots.latest_before(spark, counts_root, batch_id), cschema)
-        d = batch.select(
-            "date_label", "event_name", F.timestamp_micros("window_us").alias("window_start"),
-            F.col("d_orders").alias("n_orders"), F.col("d_tickets").alias("tickets"),
+        prev_counts = snapshots.read_version(spark, snapshots.latest_before(spark, counts_root, batch_id), cschema)
+        fresh = O.current_orders(batch.select(*oschema.names))
+        prev = counted_before(batch_id, fresh.select("order_id"))
+        known = prev.select("order_id", F.col("updated_at").alias("_old"))
+        winners = fresh.join(known, "order_id", "left").where(
+            F.col("_old").isNull() | (F.col("updated_at") > F.col("_old"))
+        ).drop("_old")
+        replaced = prev.join(winners.select("order_id"), "order_id", "left_semi")
+        plus = hourly_contributions(winners)
+        minus = hourly_contributions(replaced).select(
+            *keys, (-F.col("n_orders")).alias("n_orders"), (-F.col("tickets")).alias("tickets")
         )
         counts = (
-            prev.unionByName(d)
+            prev_counts.unionByName(plus).unionByName(minus)
             .groupBy(*keys)
             .agg(F.sum("n_orders").cast("long").alias("n_orders"), F.sum("tickets").cast("long").alias("tickets"))
             .where(F.col("n_orders") > 0)
         )
         snapshots.commit(counts, counts_root, batch_id)
+        snapshots.commit(winners, f"{orders_root}/changes", batch_id)
 
-    query = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(spark, source, "ticket_orders", checkpoint, handle, max_files_per_trigger)
     return snapshots.read_current(spark, counts_root, cschema)
