@@ -187,42 +187,70 @@ WINNER_STATE = "list_id string, member_id string, value string, requested_at tim
 REJECT_STATE = "update_id bigint, list_id string, member_id string, reason string"
 
 
+def _classified_stream(spark: SparkSession, source: str, current: DataFrame, max_files_per_trigger: int | None):
+    requests = read_stream(spark, snapshots.stream_path(spark, source), "field_updates", max_files_per_trigger)
+    return M.classify_updates(requests.where(F.upper("tag") == M.SURVEY_TAG), current)
+
+
 def field_update_stream_apply(
     spark: SparkSession, source: str, members: DataFrame, work_root: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply survey-flag requests to the member table as they arrive.
 
-    ``members`` is the member export; its current records are the base table.
-    Per batch, requests are checked against it; invalid ones join the versioned
-    quarantine table under ``<work_root>/rejects`` (one row per update id), valid
-    ones are merged into the per-member winner table (latest ``requested_at``,
-    ties to the highest update id, so a late older request never wins) and a
-    new member table version under ``<work_root>/members`` applies the winners.
+    ``members`` is the member export; its current records are the base table
+    and the check for unknown members (a stream-static join). Two streaming
+    queries read the requests: one appends each batch's invalid requests to the
+    quarantine under ``<work_root>/rejects``; the other keeps, per member, the
+    winning valid request in the streaming state store (latest
+    ``requested_at``, ties to the highest update id, so a late older request
+    never wins) and appends the members it changed to ``<work_root>/winners``.
+    The member table is the current records with the latest winners applied.
     """
     current = M.current_members(members)
-    winners_root, rejects_root, members_root = (f"{work_root}/{n}" for n in ("winners", "rejects", "members"))
     wschema = spark.createDataFrame([], WINNER_STATE).schema
     rschema = spark.createDataFrame([], REJECT_STATE).schema
-    order = [F.col("requested_at").desc(), F.col("update_id").desc()]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = M.classify_updates(M.survey_update_requests(batch), current)
-        bad = classified.where(F.col("reason").isNotNull()).select(*rschema.names)
-        prev_bad = snapshots.read_version(spark, snapshots.latest_before(spark, rejects_root, batch_id), rschema)
-        snapshots.commit(prev_bad.unionByName(bad).dropDuplicates(["update_id"]), rejects_root, batch_id)
-        good = classified.where(F.col("reason").isNull()).select(*wschema.names)
-        prev = snapshots.read_version(spark, snapshots.latest_before(spark, winners_root, batch_id), wschema)
-        winners = latest_per_key(prev.unionByName(good), M.MEMBER_KEY, order)
-        path = snapshots.commit(winners, winners_root, batch_id)
-        applied = M.apply_field_updates(current, spark.read.schema(wschema).parquet(path))
-        snapshots.commit(applied, members_root, batch_id)
-
-    _run(spark, source, "field_updates", checkpoint, handle, max_files_per_trigger)
-    found = snapshots.versions(spark, members_root)
-    if not found:
-        return current
-    return spark.read.schema(SCHEMAS["list_members"]).parquet(found[-1][1]).select(*M.MEMBER_COLUMNS)
+    bad = _classified_stream(spark, source, current, max_files_per_trigger).where(F.col("reason").isNotNull())
+    (
+        bad.select(*rschema.names).writeStream.outputMode("append")
+        .foreachBatch(lambda df, bid: snapshots.commit(df, f"{work_root}/rejects", bid))
+        .option("checkpointLocation", f"{checkpoint}/rejects")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    good = _classified_stream(spark, source, current, max_files_per_trigger).where(F.col("reason").isNull())
+    value = F.struct(*[F.col(c) for c in wschema.names])
+    winners = good.groupBy(*M.MEMBER_KEY).agg(F.max_by(value, F.struct("requested_at", "update_id")).alias("v"))
+    (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: snapshots.commit(df.select("v.*"), f"{work_root}/winners", bid))
+        .option("checkpointLocation", f"{checkpoint}/winners")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return M.apply_field_updates(current, read_field_update_winners(spark, work_root))
+
+
+def read_field_update_winners(spark: SparkSession, work_root: str) -> DataFrame:
+    """Per member, the winning valid survey-flag request over every batch appended so far."""
+    schema = spark.createDataFrame([], WINNER_STATE).schema
+    paths = [p for _, p in snapshots.versions(spark, f"{work_root}/winners")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    return latest_per_key(rows, M.MEMBER_KEY, [F.col("requested_at").desc(), F.col("update_id").desc()])
+
+
+def read_field_update_rejects(spark: SparkSession, work_root: str) -> DataFrame:
+    """The quarantined requests, one row per update id, over every batch appended so far."""
+    schema = spark.createDataFrame([], REJECT_STATE).schema
+    paths = [p for _, p in snapshots.versions(spark, f"{work_root}/rejects")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).dropDuplicates(["update_id"])
 
 
 COUNT_STATE = "date_label string, event_name string, window_start timestamp, n_orders bigint, tickets bigint"

@@ -78,7 +78,7 @@ def test_field_updates_stream_equals_bulk(spark, sf001, scratch):
     out = jobs.field_update_stream_apply(spark, inbox, members, f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
     assert_same_rows(spark_rows(out), spark_rows(PM.member_field_update(spark, sf001, out=f"{scratch}/bulk")))
     rejects = spark.read.parquet(f"{scratch}/bulk/rejects")
-    streamed = jobs.snapshots.read_current(spark, f"{scratch}/w/rejects", rejects.schema)
+    streamed = jobs.read_field_update_rejects(spark, f"{scratch}/w")
     assert_same_rows(spark_rows(streamed), spark_rows(rejects))
 
 
