@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from convene.session import work_path
+from convene.sources.tables import write_and_read
+
 # Number of hash buckets a group is cut into before it is ranked, so that a
 # group holding a large share of all rows is sorted by many tasks, not one.
 RANK_BUCKETS = 64
@@ -91,12 +94,10 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_keys: list[str], ri
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Persist and checkpoint one round of an iterative job.
+    """Write ``df`` to a new folder under the shared checkpoint folder and return the written table.
 
-    The round is computed once (persisted), written to the shared checkpoint
-    folder and read back, so the next round plans against the written copy:
-    the plan does not grow with the number of rounds and a lost executor
-    recomputes from the last written round only. The caller unpersists the
-    previous round once the new one exists.
+    It is computed once. Later steps plan against the written copy: the plan does not
+    grow with the number of rounds, a lost executor recomputes from the last written
+    round only, Spark knows the copy's size, and no cached data is left behind.
     """
-    return df.persist().checkpoint()
+    return write_and_read(df.sparkSession, df, work_path(df.sparkSession, "step"))

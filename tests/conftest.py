@@ -9,10 +9,6 @@ from convene.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app="convene-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="convene-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
 
