@@ -173,7 +173,7 @@ def passage_matches(
 
 
 def _one_pass(docs: DataFrame, name: str, passages, before: str, column: str, keep: list[str]) -> DataFrame:
-    return with_results(docs, name, _KIND, lambda block: _search(passages.value, block, before), column, keep)
+    return with_results(docs, name, _KIND, lambda block: _search(passages.value, block, before), column, keep, (before,) if before else ())
 
 
 def is_contaminated(result: str = "found", share: int = SHARE):

@@ -100,7 +100,7 @@ class ByteNetwork:
                     v += 0.01 * (g * g - v)
                     part -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
-    def predict(self, data: np.ndarray, bounds: np.ndarray, lot: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, data: np.ndarray, bounds: np.ndarray, lot: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Each whole text's language, as a number, and the mean probability of its windows for it."""
         rows, first = windows(data, bounds)
         each = np.concatenate([self.probabilities(rows[i : i + lot]) for i in range(0, len(rows), lot)])
@@ -125,7 +125,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
 
     Leaves out held-out documents and rows with a null id, language or text. None if nothing is left.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     sizes = known.groupBy("lang").count().withColumn("share", sample / F.col("count"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = known.join(F.broadcast(sizes), "lang").where(chance < F.col("share"))

@@ -117,9 +117,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span."""
+    return span_hashes(_BYTE_KEYS[data], starts, ends)
+
+
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of every word."""
-    return span_hashes(_BYTE_KEYS[data], words.starts, words.ends)
+    return byte_hashes(data, words.starts, words.ends)
 
 
 def with_results(
@@ -129,10 +134,11 @@ def with_results(
     compute: Callable[[Block], dict[str, pa.Array]],
     column: str = "text",
     keep: list[str] | None = None,
+    needs: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the struct column ``result`` of type ``kind``, which ``compute`` works out for each block of texts.
 
-    Returns the columns ``keep`` (default: all) and the new one. Choose a name for it with
+    Returns the columns ``keep`` (default: all) and the new one; ``needs`` names others that ``compute`` reads. Choose a name for it with
     ``unused_name``, so that no column of ``docs`` is in the way.
     """
     kept = docs.columns if keep is None else keep
@@ -146,7 +152,7 @@ def with_results(
             rows = block.rows.select([f.name for f in fields])
             yield pa.RecordBatch.from_arrays([*rows.columns, values], names=[*rows.schema.names, result])
 
-    needed = docs.select(*{f"`{c}`": None for c in [*kept, column]})
+    needed = docs.select(*{f"`{c}`": None for c in [*kept, column, *needs]})
     return needed.mapInArrow(run, schema)
 
 
