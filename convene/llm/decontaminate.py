@@ -65,6 +65,8 @@ class Passages:
 
     def find(self, data: np.ndarray, words, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
         """(place, row) for all places among the shard's words at which the passage ``row`` begins."""
+        if not len(self.rows):
+            return
         hashes = word_hashes(data, words)
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         numbers = np.r_[np.where(self.vocabulary[at] == hashes, at + 1, 0), np.zeros(self.window, np.int64)]
@@ -108,7 +110,7 @@ def _search(passages: Passages, block: Block, before: str) -> dict[str, pa.Array
             for item, j in passages.places[row]:
                 items.add(item)
                 begun, last = running.get((item, at - j), (at, at - 1))
-                begun = begun if last == at - 1 else at
+                begun = begun if last >= at - 1 else at
                 running[item, at - j] = begun, at
                 if at - begun + size > longest[0]:
                     longest = (at - begun + size, begun, item)
@@ -173,7 +175,8 @@ def passage_matches(
 
 
 def _one_pass(docs: DataFrame, name: str, passages, before: str, column: str, keep: list[str]) -> DataFrame:
-    return with_results(docs, name, _KIND, lambda block: _search(passages.value, block, before), column, keep, (before,) if before else ())
+    needs = (before,) if before else ()
+    return with_results(docs, name, _KIND, lambda b: _search(passages.value, b, before), column, keep, needs)
 
 
 def is_contaminated(result: str = "found", share: int = SHARE):
