@@ -2,8 +2,8 @@
 
     python -m convene JOB DATA_FOLDER --out OUTPUT_FOLDER [name=value ...]
 
-Parameters are passed to the job by name; integers and floats are converted,
-lists are written with commas (labels=1,3). ``--list`` prints the jobs.
+Parameters are passed to the job by name and read in the type of their default
+value; lists are written with commas (labels=1,3). ``--list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -34,15 +34,15 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    if "," in text:
-        return [_value(t) for t in text.split(",") if t]
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return {"true": True, "false": False}.get(text.lower(), text)
+def _value(text: str, default):
+    """``text`` in the type of the parameter's default value; text stays as it is."""
+    if isinstance(default, bool):
+        return text.lower() == "true"
+    if isinstance(default, (int, float)):
+        return type(default)(text)
+    if isinstance(default, (tuple, list)):
+        return [_value(t, default[0]) for t in text.split(",") if t]
+    return text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -64,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see --list")
     kwargs = dict(p.split("=", 1) for p in args.params)
-    kwargs = {k: _value(v) for k, v in kwargs.items()}
+    declared = inspect.signature(table[args.job]).parameters
+    if unknown := kwargs.keys() - declared.keys():
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    kwargs = {k: _value(v, declared[k].default) for k, v in kwargs.items()}
     started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     df = table[args.job](spark, args.data, **kwargs)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # An event date as typed in the planning sheet: four-digit year, one- or
 # two-digit month and day, separated by '-'.
-EVENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+EVENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # A survey sheet time: month/day/year hour:minute:second, with one- or
 # two-digit month, day and hour and two-digit minutes and seconds.
-SHEET_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+SHEET_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -3,22 +3,17 @@
 Both run every event at once as ordinary Spark jobs: the per-event state
 (k centres, or a mean and two axes) is a small table keyed by event and joined
 to the attendee rows, and every pass over the rows is a map plus a grouped
-aggregate with map-side combining. Only that per-event state, never rows, is
-brought to the driver.
+aggregate with map-side combining. Neither rows nor that state go to the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from convene.operators.common import materialize
-from convene.session import checkpoint_root
-
-MAX_ROUNDS = 500
-
 
 def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
@@ -28,19 +23,6 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-CENTRES_SCHEMA = "event_id long, centres array<struct<cid:int, centre:array<double>>>"
-
-# Rounds between checkpoints of the per-vector assignments; between them each
-# round is only persisted, and the plan grows by one step per round.
-CHECKPOINT_ROUNDS = 8
-
-
-def _centres_frame(spark, centres: dict) -> DataFrame:
-    """The per-event centres as a small table: one row per event with its (cid, centre) list."""
-    rows = [(event, [(cid, list(c)) for cid, c in sorted(cs.items())]) for event, cs in sorted(centres.items())]
-    return spark.createDataFrame(rows, CENTRES_SCHEMA)
-
-
 def _distances(centres_col: str = "centres"):
     return F.transform(
         centres_col, lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cid"].alias("cid"))
@@ -64,85 +46,63 @@ def _race_key(seed: int, step: int, weight):
     return weight / (-F.log(u))
 
 
-def _seed_centres(vecs: DataFrame, k: int, seed: int) -> dict:
+def _listed(centres: DataFrame) -> DataFrame:
+    """``centres(event_id, cid, centre)`` as one row per event with the list of its centres, k at most."""
+    return centres.groupBy("event_id").agg(F.collect_list(F.struct("cid", "centre")).alias("centres"))
+
+
+def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
     """k-means++ seeding per event, made repeatable by seeded hashing instead of random draws.
 
     The first centre is drawn with probability proportional to the number of
     attendees sharing a vector, each next one proportional to that number times
     the squared distance to the nearest centre so far. Events with fewer than k
-    distinct vectors get one centre per vector. Returns {event: {cid: centre}}.
+    distinct vectors get one centre per vector. Returns ``event_id, centres``.
     """
-    spark = vecs.sparkSession
-    first = vecs.withColumn("_key", _race_key(seed, 0, F.col("w").cast("double")))
-    centres = {
-        r.event_id: {0: r.centre}
-        for r in first.groupBy("event_id").agg(F.max_by("features", "_key").alias("centre")).collect()
-    }
-    for step in range(1, k):
-        d2 = F.array_min(_distances())["d"]
-        scored = vecs.join(_centres_frame(spark, centres), "event_id").withColumn(
-            "_key", _race_key(seed, step, F.col("w") * d2)
+    weight = F.col("w").cast("double")
+    chosen = None
+    for step in range(k):
+        scored = vecs if chosen is None else vecs.join(_listed(chosen), "event_id")
+        distance = F.lit(1.0) if chosen is None else F.array_min(_distances())["d"]
+        pick = scored.where(distance > 0).groupBy("event_id").agg(
+            F.max_by("features", _race_key(seed, step, weight * distance)).alias("centre")
         )
-        picks = scored.where(d2 > 0).groupBy("event_id").agg(F.max_by("features", "_key").alias("centre")).collect()
-        for r in picks:
-            centres[r.event_id][step] = r.centre
-    return centres
+        pick = materialize(pick.select("event_id", F.lit(step).alias("cid"), "centre"))
+        chosen = pick if chosen is None else chosen.union(pick)
+    return _listed(chosen)
 
 
-def _round_stats(assigned: DataFrame, dim: int):
-    """One aggregate per round: weighted sums per (event, cluster) and how many vectors changed cluster."""
+def _means(assigned: DataFrame, dim: int) -> DataFrame:
+    """Each event's centres: the weighted mean vector of each of its clusters."""
     w = F.col("w").cast("double")
-    moved = (~F.col("_old").eqNullSafe(F.col("cid"))).cast("long")
-    return assigned.groupBy("event_id", "cid").agg(
-        F.sum(w).alias("_w"),
-        F.array(*[F.sum(F.col("features")[i] * w) for i in range(dim)]).alias("_s"),
-        F.sum(moved).alias("_moved"),
-    ).collect()
+    mean = F.array(*[F.sum(F.col("features")[i] * w) / F.sum(w) for i in range(dim)])
+    return _listed(assigned.groupBy("event_id", "cid").agg(mean.alias("centre")))
 
 
-def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFrame:
+def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -> DataFrame:
     """Lloyd's k-means run separately for each event; adds ``group_no`` in 1..g (g <= k).
 
-    ``points`` holds ``attendee_id, event_id, features`` (array<double>, one
-    length). Attendees with the same vector always share a group, so the rounds
+    ``points`` holds ``attendee_id, event_id, features`` (array<double> of ``dim``
+    values). Attendees with the same vector always share a group, so the rounds
     run on each event's distinct vectors weighted by how many attendees share
     them; their number is bounded by the feature values, not by attendance.
-    Seeding is k-means++ with seeded hashing. Each round assigns vectors to the
-    nearest centre and, in the same job, aggregates the new centres and the
-    number of vectors that moved; only the centres (k per event) reach the
-    driver. Rounds repeat until no vector moves, so the result is a fixed
+    Seeding is k-means++ with seeded hashing. Each round is one job: it joins the
+    means of the round before, assigns vectors to the nearest, counts those that
+    moved and writes the result. Centres stay in Spark, which broadcasts them only while they are
+    small. Rounds repeat until no vector moves, so the result is a fixed
     point: every attendee is at least as near its own group's mean as any
-    other's. Assignments are persisted each round and checkpointed to the
-    shared checkpoint folder every few rounds. Groups are numbered by their
-    smallest attendee id.
+    other's. Groups are numbered by their smallest attendee id.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    first = points.select("features").limit(1).collect()
-    if not first:
-        return points.select("attendee_id", "event_id", F.lit(None).cast("int").alias("group_no"))
-    dim = len(first[0][0])
     base = points.select("attendee_id", "event_id", "features")
     vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
-    centres = _seed_centres(vecs, k, seed)
-    state = vecs.withColumn("cid", F.lit(None).cast("int"))
-    previous = None
-    for round_no in range(MAX_ROUNDS):
-        assigned = _assign(state, _centres_frame(spark, centres)).persist()
-        if round_no % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
-            assigned = assigned.checkpoint()
-        stats = _round_stats(assigned, dim)
-        if previous is not None:
-            previous.unpersist()
-        previous = assigned
-        state = assigned.drop("_old")
-        if sum(r._moved for r in stats) == 0:
+    state, centres = vecs.withColumn("cid", F.lit(None).cast("int")), _seed_centres(vecs, k, seed)
+    moved = F.count(F.when(~F.col("_old").eqNullSafe(F.col("cid")), 1)).alias("moved")
+    while True:
+        counted = Observation()
+        state = materialize(_assign(state, centres).observe(counted, moved)).drop("_old")
+        if not counted.get["moved"]:
             break
-        centres = {}
-        for r in stats:
-            centres.setdefault(r.event_id, {})[r.cid] = [x / r._w for x in r._s]
-    else:
-        raise RuntimeError("k-means did not converge")
+        centres = _means(state, dim)
     labelled = base.join(state.select("event_id", "features", "cid"), ["event_id", "features"])
     first_ids = labelled.groupBy("event_id", "cid").agg(F.min("attendee_id").alias("_first"))
     numbered = first_ids.withColumn(
@@ -151,7 +111,7 @@ def kmeans_per_event(points: DataFrame, k: int = 5, seed: int = 888) -> DataFram
     return labelled.join(numbered, ["event_id", "cid"]).select("attendee_id", "event_id", "group_no")
 
 
-def pca_2d(points: DataFrame) -> DataFrame:
+def pca_2d(points: DataFrame, dim: int) -> DataFrame:
     """Each point's projections ``x``, ``y`` on its event's first two principal axes, centred on the mean.
 
     Sums and cross-product sums per event are aggregated in Spark; only the
@@ -182,7 +142,6 @@ def pca_2d(points: DataFrame) -> DataFrame:
                 rows.append((r.event_id, mean.tolist(), axes[0], axes[1]))
             yield pd.DataFrame(rows, columns=["event_id", "mean", "v1", "v2"])
 
-    dim = len(points.select("features").first()[0])
     f = F.col("features")
     sums = points.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("n"),

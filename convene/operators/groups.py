@@ -160,6 +160,8 @@ def balanced_sizes(sizes: DataFrame, max_size: int) -> DataFrame:
     groups are split does not matter. The trees are grown level by level on
     the (small) table of group sizes, never on attendee rows.
     """
+    if max_size < 1:
+        raise ValueError(f"a group must be allowed to hold someone: max_size={max_size}")
     checkpoint_root(sizes.sparkSession)
     nodes = sizes.select("event_id", F.col("group_no").alias("_g"), F.array().cast("array<int>").alias("_path"), F.col("n").cast("long"))
     while nodes.where(F.col("n") > max_size).limit(1).count() > 0:
@@ -216,12 +218,12 @@ def company_distance_summary(attendees: DataFrame) -> DataFrame:
     per_company = attendees.groupBy("event_id", "company").agg(F.count(F.lit(1)).alias("_m"))
     per_event = per_company.groupBy("event_id").agg(
         F.sum("_m").cast("long").alias("n_attendees"),
-        F.sum(F.col("_m") * (F.col("_m") - 1) / 2).cast("long").alias("n_same"),
+        F.sum(F.expr("_m * (_m - 1) div 2")).alias("n_same"),
     )
-    n = F.col("n_attendees")
+    pairs = F.expr("n_attendees * (n_attendees - 1) div 2")
     return per_event.select(
-        "event_id", "n_attendees", (n * (n - 1) / 2).cast("long").alias("n_pairs"), F.col("n_same").alias("n_distance_0"),
-        (n * (n - 1) / 2 - F.col("n_same")).cast("long").alias("n_distance_1"),
+        "event_id", "n_attendees", pairs.alias("n_pairs"), F.col("n_same").alias("n_distance_0"),
+        (pairs - F.col("n_same")).alias("n_distance_1"),
     )
 
 
@@ -232,7 +234,7 @@ def colleague_counts(grouped: DataFrame) -> DataFrame:
     )
     return per.where(F.col("n_colleagues") >= 2).select(
         "event_id", "group_no", "company", "n_colleagues",
-        (F.col("n_colleagues") * (F.col("n_colleagues") - 1) / 2).cast("long").alias("n_pairs"), "first_attendee",
+        F.expr("n_colleagues * (n_colleagues - 1) div 2").alias("n_pairs"), "first_attendee",
     )
 
 

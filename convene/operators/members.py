@@ -64,10 +64,10 @@ def catalog_tags(catalog: DataFrame) -> DataFrame:
 def flatten_fields(members: DataFrame, catalog: DataFrame, fields: dict[str, str] = ROSTER_FIELDS) -> DataFrame:
     """Add one column per field tag, taken from ``merge_fields``; null when absent or not catalogued.
 
-    The catalog is reduced to one short tag set per list and broadcast; the
+    The catalog is reduced to one short tag set per list, which Spark broadcasts; the
     field catalog is a small dimension that does not grow with the members.
     """
-    tagged = members.join(F.broadcast(catalog_tags(catalog)), "list_id", "left")
+    tagged = members.join(catalog_tags(catalog), "list_id", "left")
     cols = [
         F.when(F.coalesce(F.array_contains("_tags", tag), F.lit(False)), F.col("merge_fields")[tag]).alias(name)
         for tag, name in fields.items()
@@ -94,7 +94,7 @@ def field_values(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalogued custom field of every current member as (tag, display name, value)."""
     lookup = field_lookup(catalog).select("list_id", "tag", F.col("name").alias("field_name"))
     entries = current.select("list_id", "member_id", F.explode("merge_fields").alias("tag", "value"))
-    return entries.join(F.broadcast(lookup), ["list_id", "tag"], "inner").select(
+    return entries.join(lookup, ["list_id", "tag"], "inner").select(
         "list_id", "member_id", "tag", "field_name", "value"
     )
 
@@ -117,7 +117,7 @@ def fill_rates(current: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = current.select("list_id", F.explode("merge_fields").alias("tag", "value"))
     filled = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
     per_tag = (
-        entries.join(F.broadcast(tags), ["list_id", "tag"], "left_semi")
+        entries.join(tags, ["list_id", "tag"], "left_semi")
         .groupBy("list_id", "tag")
         .agg(
             F.count(F.lit(1)).alias("n_present"),

@@ -128,7 +128,10 @@ def approx_event_buyers(current: DataFrame, lg_k: int = 14) -> DataFrame:
     events = _event_orders(current)
     return events.groupBy("date_label", "event_name").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("buyer", lg_k)).cast("double").alias("est_buyers"),
+        # The sketch leaves out empty strings, which are one more buyer.
+        (F.hll_sketch_estimate(F.hll_sketch_agg("buyer", lg_k)) + F.max(F.when(F.col("buyer") == "", 1).otherwise(0)))
+        .cast("double")
+        .alias("est_buyers"),
     )
 
 

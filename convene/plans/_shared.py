@@ -17,7 +17,7 @@ DEFAULT_EVENT_NAME = "Payments Risk Night"
 DEFAULT_SURVEY_FILE = "doc-7Qm2vXa91LkPz0RtYw3s"
 DEFAULT_ROLE = "commenter"
 
-_DATE_PARAM = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+_DATE_PARAM = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\Z")
 
 
 def check_event_date(event_date: str) -> str:

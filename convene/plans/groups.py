@@ -7,9 +7,11 @@ plus the sum of five topic flags.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from convene.operators import clustering as C
 from convene.operators import groups as G
+from convene.operators.common import materialize
 from convene.plans._shared import table, written
 
 DEFAULT_SPLIT = (1, 3)
@@ -53,14 +55,27 @@ def attendee_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _with_features(_attendees(spark, root)).select("attendee_id", "event_id", "features")
 
 
+def _learned_groups(spark: SparkSession, root: str, k: int, out: str | None = None) -> DataFrame:
+    """Cluster each event's attendees and write the attendee table with each one's group."""
+    att = _attendees(spark, root)
+    feats = materialize(_with_features(att))
+    groups = C.kmeans_per_event(feats, dim=len(G.topic_columns(att)) + 1, k=k)
+    result = feats.drop("features").join(groups, ["attendee_id", "event_id"])
+    return written(spark, result, "discussion_groups", out)
+
+
 def discussion_groups(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
     """Cluster each event's attendees into discussion groups; writes the attendee table with its group."""
-    feats = _with_features(_attendees(spark, root))
-    groups = C.kmeans_per_event(feats.select("attendee_id", "event_id", "features"), k=k)
-    result = feats.select("attendee_id", "event_id", "company_dissimilarity").join(
-        groups, ["attendee_id", "event_id"]
-    )
-    return written(spark, result, "discussion_groups", out)
+    learned = _learned_groups(spark, root, k, out)
+    return learned.select("attendee_id", "event_id", "company_dissimilarity", "group_no")
+
+
+def discussion_group_topics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Topic popularity and top topics of the learned discussion groups, to name each group and brief its host."""
+    learned = _learned_groups(spark, root, k)
+    popularity = G.topic_popularity(learned, G.topic_columns(_attendees(spark, root)))
+    counts = popularity.select("event_id", "group_no", "topic", F.col("_n").alias("n"), F.col("_s").alias("n_interested"))
+    return counts.join(G.top_topics(popularity), ["event_id", "group_no", "topic"])
 
 
 def group_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +123,7 @@ def group_map_2d(spark: SparkSession, root: str) -> DataFrame:
     feats = _with_features(att).select(
         "attendee_id", "event_id", G.attendee_label().alias("label"), "group_no", "company_dissimilarity", "features"
     )
-    return C.pca_2d(feats).select("attendee_id", "event_id", "label", "group_no", "company_dissimilarity", "x", "y")
+    return C.pca_2d(feats, dim=len(G.topic_columns(att)) + 1).select("attendee_id", "event_id", "label", "group_no", "company_dissimilarity", "x", "y")
 
 
 def group_company_mixing(spark: SparkSession, root: str) -> DataFrame:
@@ -132,6 +147,4 @@ def discussion_group_mixing(spark: SparkSession, root: str, k: int = 5) -> DataF
     Runs the grouping job and reports on its groups, so organisers can see
     whether colleagues still cluster together before splitting groups by hand.
     """
-    att = _attendees(spark, root)
-    groups = discussion_groups(spark, root, k=k).select("attendee_id", "event_id", "group_no")
-    return G.company_mixing(groups.join(att.select("attendee_id", "event_id", "company"), ["attendee_id", "event_id"]))
+    return G.company_mixing(_learned_groups(spark, root, k))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from convene.operators import identity as I
 from convene.operators import survey as S
 from convene.plans._shared import DEFAULT_LIST, table, written
+from convene.session import work_path
 from convene.sources.tables import write_table
 
 GUEST_COLUMNS = ["guest_row_id", "guest_list", "email_address", "first_name", "last_name", "company", "checked_in"]
@@ -31,8 +32,8 @@ def load_guest_list(spark: SparkSession, root: str, out: str | None = None) -> D
     ``event_id`` is the number in a list named exactly 'guests-<digits>', else null.
     """
     guests = table(spark, root, "guest_rows").dropDuplicates(["guest_row_id"])
-    digits = F.regexp_extract("guest_list", r"^guests-([0-9]+)$", 1)
-    event_id = F.when(F.col("guest_list").rlike(r"^guests-[0-9]+$"), digits.try_cast("bigint"))
+    digits = F.regexp_extract("guest_list", r"^guests-([0-9]+)\z", 1)
+    event_id = F.when(F.col("guest_list").rlike(r"^guests-[0-9]+\z"), digits.try_cast("bigint"))
     out_df = guests.select(
         "guest_row_id", "guest_list", event_id.alias("event_id"),
         "email_address", "first_name", "last_name", "company", "checked_in",
@@ -75,14 +76,19 @@ def guest_list_member_ids(
     """Resolve every guest row to a member id by primary address, secondary address, then name.
 
     Also writes the audits of the run: duplicate master keys to ``<out>/duplicate_keys``
-    and per-tier join fan-out to ``<out>/fanout``. Returns the resolved rows.
+    and per-tier join fan-out to ``<out>/fanout``. Without ``out``, they go to a new folder
+    ``guest_list_member_ids-...`` in the shared checkpoint folder. Returns the resolved rows.
     """
+    out = out or work_path(spark, "guest_list_member_ids")
+    write_table(I.duplicate_key_values(table(spark, root, "list_members"), list_id), f"{out}/duplicate_keys")
+    write_table(I.fanout_audit(_candidates(spark, root, list_id)), f"{out}/fanout")
+    return _resolved(spark, root, list_id)
+
+
+def _resolved(spark: SparkSession, root: str, list_id: str) -> DataFrame:
     members = table(spark, root, "list_members")
     master = I.master_keys(members, list_id)
     candidates = I.tier_candidates(table(spark, root, "guest_rows").select(*GUEST_COLUMNS), master)
-    if out is not None:
-        write_table(I.duplicate_key_values(members, list_id), f"{out}/duplicate_keys")
-        write_table(I.fanout_audit(candidates), f"{out}/fanout")
     return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")
 
 
@@ -98,7 +104,7 @@ def guest_join_fanout_audit(spark: SparkSession, root: str, list_id: str = DEFAU
 
 def unmatched_guests(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Guest rows no tier resolves, one per guest row id, for manual follow-up."""
-    resolved = guest_list_member_ids(spark, root, list_id)
+    resolved = _resolved(spark, root, list_id)
     return (
         resolved.where(F.col("member_id").isNull())
         .dropDuplicates(["guest_row_id"])
@@ -108,7 +114,7 @@ def unmatched_guests(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST
 
 def guest_list_match_rates(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Per guest list, rows resolved by each tier, unmatched rows and ambiguous matches."""
-    return I.match_rates(guest_list_member_ids(spark, root, list_id))
+    return I.match_rates(_resolved(spark, root, list_id))
 
 
 def event_attendee_profiles(

@@ -9,7 +9,9 @@ def test_every_job_is_listed():
 
 
 def test_parameter_values():
-    assert _value("3") == 3 and _value("0.5") == 0.5 and _value("1,3") == [1, 3] and _value("abc") == "abc"
+    assert _value("3", 5) == 3 and _value("0.5", 0.1) == 0.5 and _value("1,3", (1, 3)) == [1, 3] and _value("abc", None) == "abc"
+    assert _value("415e092127", "c41f0a9e27") == "415e092127"
+    assert _value("Trust, Safety Night", "x") == "Trust, Safety Night"
 
 
 def test_run_writes_parquet(spark, sf0001, scratch):

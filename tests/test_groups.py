@@ -123,7 +123,7 @@ def test_kmeans_finds_planted_groups(spark):
                 i += 1
                 rows.append((i, e, [float(x) for x in c + rng.normal(0, 0.3, 2)]))
     pts = spark.createDataFrame(rows, "attendee_id long, event_id long, features array<double>")
-    out = C.kmeans_per_event(pts, k=3).collect()
+    out = C.kmeans_per_event(pts, dim=2, k=3).collect()
     for e in (1, 2):
         labels = {}
         for r in out:
