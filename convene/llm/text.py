@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 # Texts are handled in blocks of about this many bytes, so the arrays over a block stay
 # small whatever Arrow's batch size is. A longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
