@@ -30,6 +30,7 @@ _LEVELS = 32
 _FEW = 64
 #: Share of the largest possible score that allows for rounding.
 _ROUNDING = 1e-4
+_NARROWER = 0.7
 
 
 class ImpactIndex:
@@ -64,12 +65,15 @@ class ImpactIndex:
         active = np.arange(len(queries))
         found: list[np.ndarray] = [np.flatnonzero(~own[:, q]) for q in range(len(queries))]
         count = min(count, len(self.vectors))
+        checked = longest
         for done, (postings, unread) in enumerate(self.segments, 1):
             for dimension, level, vectors in postings:
                 scores[vectors] += weights[active, dimension] * np.float32(level * self.step)
-            if done % 4 and done < len(self.segments):
+            # Ranges are worth comparing again once they have narrowed by a good part.
+            if unread.max() > _NARROWER * checked and done < len(self.segments):
                 continue
-            slack = (unread[:, None] + _ROUNDING * longest) * lengths[active]
+            checked = unread.max()
+            slack = ((unread[:, None] + _ROUNDING * longest) * lengths[active]).astype(np.float32)
             sure = np.partition(scores - slack, len(scores) - count, axis=0)[len(scores) - count]
             possible = scores + slack >= sure
             possible &= ~own[:, active]
@@ -78,7 +82,9 @@ class ImpactIndex:
                 found[active[q]] = np.flatnonzero(possible[:, q])
             if over.all():
                 break
-            scores, active = scores[:, ~over], active[~over]
+            if over.any():
+                # Rows must stay whole in memory, as postings add to rows.
+                scores, active = np.ascontiguousarray(scores[:, ~over]), active[~over]
         return found
 
 
