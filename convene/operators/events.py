@@ -53,3 +53,31 @@ def capacity_use(labelled: DataFrame, lines: DataFrame) -> DataFrame:
         "event_id", "date_label", "event_name", "capacity", tickets.alias("tickets"), use.alias("capacity_use"),
         "ambiguous",
     )
+
+
+def turnout(labelled: DataFrame, tickets: DataFrame, present: DataFrame) -> DataFrame:
+    """Per valid event: members who held tickets, came, did both, stayed away, or came without a ticket.
+
+    ``tickets`` has ``store_id, date_label, event_name, member_id``; ``present`` has
+    ``event_id, member_id``. Events sharing store, label and name each count the same tickets.
+    """
+    keys = ["store_id", "date_label", "event_name"]
+    valid = labelled.where("valid")
+    held = valid.select("event_id", *keys).join(tickets.select(*keys, "member_id").distinct(), keys)
+    people = (
+        held.select("event_id", "member_id", F.lit(1).alias("held"), F.lit(0).alias("came"))
+        .union(present.select("event_id", "member_id", F.lit(0), F.lit(1)))
+        .groupBy("event_id", "member_id")
+        .agg(F.max("held").alias("held"), F.max("came").alias("came"))
+    )
+    counts = people.groupBy("event_id").agg(
+        F.sum("held").alias("n_holders"), F.sum("came").alias("n_present"),
+        F.sum(F.col("held") * F.col("came")).alias("n_both"),
+    )
+    joined = valid.select("event_id", "event_name").join(counts, "event_id", "left").na.fill(
+        0, ["n_holders", "n_present", "n_both"]
+    )
+    return joined.select(
+        "*", (F.col("n_holders") - F.col("n_both")).alias("n_no_show"),
+        (F.col("n_present") - F.col("n_both")).alias("n_walk_in"),
+    )

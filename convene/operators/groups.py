@@ -152,7 +152,41 @@ PREFIX_STEPS = 6
 
 
 def balanced_sizes(sizes: DataFrame, max_size: int) -> DataFrame:
-    """Final group sizes after repeatedly splitting each event's largest group until none exceeds ``max_size``.
+    """Final group sizes after repeatedly splitting each event's largest group until none exceeds ``max_size``."""
+    return _split_leaves(sizes, max_size).select("event_id", "group_no", "n")
+
+
+def split_to_size(grouped: DataFrame, max_size: int, seed: int = SPLIT_SEED) -> DataFrame:
+    """Split every group until none exceeds ``max_size``; the groups before it stay as ``learned_group``.
+
+    Members are numbered once within their group, in a seeded order. The number and the
+    group's size tell which way a member goes at every split, so all splits happen in one pass.
+    """
+    leaves = _split_leaves(group_sizes(grouped), max_size)
+    ranked = spread_rank(grouped, ["event_id", "group_no"], "attendee_id", seed, rank_col="_r", size_col="_m")
+
+    def step(at: Column, _) -> Column:
+        half = F.bround(at["m"] / F.lit(2.0), 0).cast("long")
+        moves, path = at["r"] <= half, at["path"]
+        deeper = F.struct(
+            F.concat(path, F.array(moves.cast("int"))).alias("path"),
+            F.when(moves, at["r"]).otherwise(at["r"] - half).alias("r"),
+            F.when(moves, half).otherwise(at["m"] - half).alias("m"),
+        )
+        return F.when(at["m"] > max_size, deeper).otherwise(at)
+
+    start = F.struct(
+        F.array().cast("array<int>").alias("path"), F.col("_r").alias("r"), F.col("_m").cast("long").alias("m")
+    )
+    # A size halves at every split, so a path has at most one step per bit of the size.
+    steps = F.sequence(F.lit(1), F.length(F.bin("_m")))
+    placed = ranked.withColumn("_path", F.aggregate(steps, start, step)["path"]).withColumnRenamed("group_no", "_g")
+    kept = [F.col("_g").alias("learned_group") if c == "group_no" else F.col(c) for c in grouped.columns]
+    return placed.join(leaves.drop("n"), ["event_id", "_g", "_path"]).select(*kept, "group_no")
+
+
+def _split_leaves(sizes: DataFrame, max_size: int) -> DataFrame:
+    """Final groups (``event_id, _g, _path, group_no, n``) with the group and the splits each one comes from.
 
     A split of a group of m gives m - h and h (h = m/2 rounded half to even)
     in its place and never touches other groups, so the final state is each
@@ -187,7 +221,7 @@ def balanced_sizes(sizes: DataFrame, max_size: int) -> DataFrame:
         F.coalesce(F.sum("_c").over(Window.partitionBy("event_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("event_id", "_b", "_off")
     return inner.join(offsets, ["event_id", "_b"]).select(
-        "event_id", (F.col("_off") + F.col("_r")).cast("int").alias("group_no"), "n"
+        "event_id", "_g", "_path", (F.col("_off") + F.col("_r")).cast("int").alias("group_no"), "n"
     )
 
 
@@ -252,3 +286,27 @@ def encode_company_wide(indicators: DataFrame, max_companies: int) -> DataFrame:
         for i in range(max_companies)
     ]
     return indicators.select("attendee_id", "event_id", *cols)
+
+
+def grouping_quality(grouped: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """How well a grouping serves each event: group sizes, shared interests and colleagues kept apart.
+
+    One row per ``by`` (the event and what else tells groupings apart). ``shared_interest`` is the
+    chance that two people drawn from one group (with replacement) agree on a topic, averaged over
+    topics and people. ``colleagues_together`` is the share of pairs of colleagues that sit in one
+    group, null where nobody has a colleague. A missing company makes no colleagues.
+    """
+    n = F.col("n")
+    agree = reduce(lambda a, b: a + b, [F.pow(F.col(c) / n, 2) + F.pow(1 - F.col(c) / n, 2) for c in cols])
+    groups = grouped.groupBy(*by, "group_no").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols])
+    sizes = groups.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_groups"), F.min("n").alias("smallest_group"), F.max("n").alias("largest_group"),
+        (F.sum(n * agree) / F.sum(n) / len(cols)).alias("shared_interest"),
+    )
+    tables = grouped.where(F.col("company").isNotNull()).groupBy(*by, "company", "group_no").agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    pairs = F.expr("m * (m - 1) div 2")
+    firms = tables.groupBy(*by, "company").agg(F.sum(pairs).alias("together"), F.sum("m").alias("m"))
+    mixing = firms.groupBy(*by).agg((F.sum("together") / F.nullif(F.sum(pairs), F.lit(0))).alias("colleagues_together"))
+    return sizes.join(mixing, by, "left")

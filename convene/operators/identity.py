@@ -8,7 +8,7 @@ duplicate master keys and every guest row comes out exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convene.functions import match_key
@@ -18,12 +18,18 @@ from convene.operators.members import current_members
 TIERS = ("email", "email2", "name")
 
 
-def master_keys(members: DataFrame, list_id: str) -> DataFrame:
-    """Subscribed current members of a list with their match keys."""
-    current = current_members(members.where(F.col("list_id") == list_id))
-    sub = current.where(F.col("status") == "subscribed")
+def subscribed_members(members: DataFrame, list_id: str | None = None) -> DataFrame:
+    """Current records of subscribed members of a list, or of every list without ``list_id``."""
+    if list_id is not None:
+        members = members.where(F.col("list_id") == list_id)
+    return current_members(members).where(F.col("status") == "subscribed")
+
+
+def master_keys(members: DataFrame, list_id: str | None = None) -> DataFrame:
+    """Subscribed current members of a list (of every list without ``list_id``) with their match keys."""
     mf = F.col("merge_fields")
-    return sub.select(
+    return subscribed_members(members, list_id).select(
+        "list_id",
         "member_id",
         F.lower("email_address").alias("email_address"),
         mf["FNAME"].alias("first_name"),
@@ -36,12 +42,15 @@ def master_keys(members: DataFrame, list_id: str) -> DataFrame:
     )
 
 
-def address_candidates(master: DataFrame) -> DataFrame:
-    """Per address: smallest id and count of members holding it as primary, and as secondary."""
-    prim = master.select(F.col("k_email").alias("k"), "member_id", F.lit(True).alias("_p"))
-    sec = master.select(F.col("k_email2").alias("k"), "member_id", F.lit(False).alias("_p"))
+def address_candidates(master: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per address: smallest id and count of members holding it as primary, and as secondary.
+
+    ``within`` names columns, such as the list, that separate members from each other.
+    """
+    prim = master.select(*within, F.col("k_email").alias("k"), "member_id", F.lit(True).alias("_p"))
+    sec = master.select(*within, F.col("k_email2").alias("k"), "member_id", F.lit(False).alias("_p"))
     both = prim.unionByName(sec).where(F.col("k").isNotNull())
-    return both.groupBy("k").agg(
+    return both.groupBy(*within, "k").agg(
         F.min(F.when(F.col("_p"), F.col("member_id"))).alias("id_email"),
         F.count(F.when(F.col("_p"), F.lit(1))).alias("n_email"),
         F.min(F.when(~F.col("_p"), F.col("member_id"))).alias("id_email2"),
@@ -49,35 +58,39 @@ def address_candidates(master: DataFrame) -> DataFrame:
     )
 
 
-def name_candidates(master: DataFrame) -> DataFrame:
+def name_candidates(master: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per (first, last) name key: smallest id and number of members."""
     named = master.where(F.col("k_first").isNotNull() & F.col("k_last").isNotNull())
-    return named.groupBy("k_first", "k_last").agg(
+    return named.groupBy(*within, "k_first", "k_last").agg(
         F.min("member_id").alias("id_name"), F.count(F.lit(1)).alias("n_name")
     )
 
 
 def tier_candidates(
-    guests: DataFrame, master: DataFrame, match_on_name: bool | None = None, match_on_address: bool = True
+    guests: DataFrame, master: DataFrame, match_on_name: bool | None = None, match_on_address: bool = True,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Guest rows with every tier's smallest candidate id and candidate count.
 
     Adds ``id_email, n_email, id_email2, n_email2`` and, when the guest table has
     both name columns (or ``match_on_name`` says so), ``id_name, n_name``.
     Both address tiers share one join, as they use the same guest key. A tier
-    that is switched off gets null ids and zero counts and costs no join.
+    that is switched off gets null ids and zero counts and costs no join. With
+    ``within``, only members that agree with the guest row on those columns are candidates.
     """
     if match_on_name is None:
         match_on_name = {"first_name", "last_name"} <= set(guests.columns)
     g = guests.withColumn("_k", match_key("email_address"))
     if match_on_address:
-        out = left_join_unique(g, address_candidates(master), ["_k"], ["k"])
+        out = left_join_unique(g, address_candidates(master, within), [*within, "_k"], [*within, "k"])
     else:
         none_s, none_n = F.lit(None).cast("string"), F.lit(None).cast("long")
         out = g.select("*", none_s.alias("id_email"), none_n.alias("n_email"), none_s.alias("id_email2"), none_n.alias("n_email2"))
     if match_on_name:
         out = out.withColumn("_kf", match_key("first_name")).withColumn("_kl", match_key("last_name"))
-        out = left_join_unique(out, name_candidates(master), ["_kf", "_kl"], ["k_first", "k_last"])
+        out = left_join_unique(
+            out, name_candidates(master, within), [*within, "_kf", "_kl"], [*within, "k_first", "k_last"]
+        )
         out = out.drop("_kf", "_kl")
     else:
         out = out.withColumn("id_name", F.lit(None).cast("string")).withColumn("n_name", F.lit(None).cast("long"))
@@ -115,10 +128,13 @@ def resolve_guests(guests: DataFrame, master: DataFrame) -> DataFrame:
     return r.select(*guests.columns, "member_id", "match_tier", "n_candidates")
 
 
-def duplicate_key_values(members: DataFrame, list_id: str) -> DataFrame:
-    """Key values held by more than one subscribed member of a list (see ``duplicate_keys``)."""
-    current = current_members(members.where(F.col("list_id") == list_id))
-    sub = current.where(F.col("status") == "subscribed")
+def duplicate_key_values(members: DataFrame, list_id: str | None = None) -> DataFrame:
+    """Key values held by more than one subscribed member of a list.
+
+    Without ``list_id``, every list is checked by itself and ``list_id`` is the first column.
+    """
+    sub = subscribed_members(members, list_id)
+    within = ["list_id"] if list_id is None else []
     mf = F.col("merge_fields")
     e = F.lower("email_address")
     e2 = F.lower(mf["EMAIL2"])
@@ -131,8 +147,8 @@ def duplicate_key_values(members: DataFrame, list_id: str) -> DataFrame:
         F.struct(F.lit("email_pair").alias("key_name"), pair.alias("key_value")),
         F.struct(F.lit("name").alias("key_name"), name.alias("key_value")),
     )
-    exploded = sub.select(F.inline(keys)).where(F.col("key_value").isNotNull())
-    return exploded.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    exploded = sub.select(*within, F.inline(keys)).where(F.col("key_value").isNotNull())
+    return exploded.groupBy(*within, "key_name", "key_value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def fanout_audit(candidates: DataFrame) -> DataFrame:
@@ -160,3 +176,63 @@ def match_rates(resolved: DataFrame) -> DataFrame:
         F.count(F.when(t.isNull(), 1)).alias("n_unmatched"),
         F.count(F.when(t.isNotNull() & (F.col("n_candidates") > 1), 1)).alias("n_ambiguous"),
     )
+
+
+# Single-character edits up to which two names count as similar.
+NAME_EDITS = 2
+
+
+def full_name(first: str, last: str) -> Column:
+    """Lowercased 'first last'; null when either part is null or ''."""
+    return F.concat(match_key(first), F.lit(" "), match_key(last))
+
+
+def similar_names(guests: DataFrame, master: DataFrame, max_distance: int = NAME_EDITS) -> DataFrame:
+    """For each guest, the member whose full name takes the fewest single-character edits, up to ``max_distance``.
+
+    ``guests`` has ``guest_row_id, first_name, last_name``. A name within d edits of
+    another holds at least one of the other's d + 1 even parts unchanged, moved by
+    at most d characters. So distinct names are joined on such parts, and only pairs sharing
+    one are compared; no pair within the distance is missed and no guest meets every member.
+    Returns the guest's columns with ``member_id`` (smallest at the smallest distance),
+    ``distance`` and ``n_candidates`` (members at that distance).
+    """
+    parts, edits = max_distance + 1, range(-max_distance, max_distance + 1)
+
+    def with_keys(names: DataFrame, name: str, lengths, shifts) -> DataFrame:
+        """``names`` once per part that a name of each length would have, looked for at each shift."""
+        spots = F.array(*[
+            F.struct(F.lit(d).alias("longer"), F.lit(i).alias("part"), F.lit(s).alias("shift"))
+            for d in lengths for i in range(parts) for s in shifts
+        ])
+        length = F.length(name) + F.col("spot.longer")
+        begin, end = (F.floor(length * (F.col("spot.part") + i) / parts).cast("int") for i in range(2))
+        at = begin + F.col("spot.shift")
+        text = F.col(name).substr(at + 1, end - begin)
+        key = F.struct(length.alias("length"), F.col("spot.part").alias("part"), text.alias("text"))
+        return names.withColumn("spot", F.explode(spots)).where(at >= 0).withColumn("key", key).drop("spot")
+
+    known = (
+        master.select(F.concat("k_first", F.lit(" "), "k_last").alias("member_name"), "member_id")
+        .where(F.col("member_name").isNotNull())
+        .groupBy("member_name")
+        .agg(F.min("member_id").alias("member_id"), F.count(F.lit(1)).alias("n"))
+    )
+    known = with_keys(known, "member_name", [0], [0])
+    named = guests.withColumn("guest_name", full_name("first_name", "last_name")).where(F.col("guest_name").isNotNull())
+    asked = with_keys(named.select("guest_name").distinct(), "guest_name", edits, edits)
+
+    distance = F.levenshtein("guest_name", "member_name", max_distance)
+    pairs = (
+        asked.join(known, "key")
+        .select("guest_name", "member_name", "member_id", "n", distance.alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+    at_distance = pairs.groupBy("guest_name", "distance").agg(
+        F.min("member_id").alias("member_id"), F.sum("n").alias("n_candidates")
+    )
+    best = at_distance.groupBy("guest_name").agg(
+        F.min_by(F.struct("member_id", "distance", "n_candidates"), "distance").alias("best")
+    )
+    return named.join(best, "guest_name").select(*guests.columns, "best.*")

@@ -18,6 +18,11 @@ def store_of(list_id: str) -> str:
     return f"tix-{list_id}"
 
 
+def list_of(store_id: Column) -> Column:
+    """The mailing list a ticket store belongs to; null for a store not named after one."""
+    return F.when(store_id.startswith(store_of("")), store_id.substr(F.lit(len(store_of("")) + 1), F.length(store_id)))
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """Each order's latest delivered version (latest ``updated_at``); exact repeats count once."""
     return latest_per_key(orders, ["order_id"], [F.col("updated_at").desc()]).select(*ORDER_COLUMNS)

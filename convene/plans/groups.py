@@ -6,13 +6,17 @@ plus the sum of five topic flags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convene.operators import clustering as C
 from convene.operators import groups as G
 from convene.operators.common import materialize
+from convene.operators.identity import master_keys
 from convene.plans._shared import table, written
+from convene.plans.identity import TOPIC_OPTIONS, guests_by_list, with_interests
 
 DEFAULT_SPLIT = (1, 3)
 
@@ -55,13 +59,16 @@ def attendee_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _with_features(_attendees(spark, root)).select("attendee_id", "event_id", "features")
 
 
+def _grouped(attendees: DataFrame, k: int, scaling: float = 0.1) -> DataFrame:
+    """Attendees with ``company_dissimilarity`` and the discussion group of their event they belong to."""
+    feats = materialize(_with_features(attendees, scaling))
+    groups = C.kmeans_per_event(feats, dim=len(G.topic_columns(attendees)) + 1, k=k)
+    return feats.drop("features").join(groups, ["attendee_id", "event_id"])
+
+
 def _learned_groups(spark: SparkSession, root: str, k: int, out: str | None = None) -> DataFrame:
     """Cluster each event's attendees and write the attendee table with each one's group."""
-    att = _attendees(spark, root)
-    feats = materialize(_with_features(att))
-    groups = C.kmeans_per_event(feats, dim=len(G.topic_columns(att)) + 1, k=k)
-    result = feats.drop("features").join(groups, ["attendee_id", "event_id"])
-    return written(spark, result, "discussion_groups", out)
+    return written(spark, _grouped(_attendees(spark, root), k), "discussion_groups", out)
 
 
 def discussion_groups(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
@@ -148,3 +155,69 @@ def discussion_group_mixing(spark: SparkSession, root: str, k: int = 5) -> DataF
     whether colleagues still cluster together before splitting groups by hand.
     """
     return G.company_mixing(_learned_groups(spark, root, k))
+
+
+def discussion_table_plan(
+    spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None
+) -> DataFrame:
+    """Seat attendees: the learned discussion groups, split until each fits a table of ``max_size``.
+
+    Writes the attendee table with its final groups and returns the seating columns.
+    """
+    seated = G.split_to_size(_learned_groups(spark, root, k), max_size)
+    return written(spark, seated, "table_plan", out).select(
+        "attendee_id", "event_id", "first_name", "last_name", "company_dissimilarity", "learned_group", "group_no"
+    )
+
+
+def event_discussion_plan(
+    spark: SparkSession, root: str, k: int = 5, scaling: float = 0.1, out: str | None = None
+) -> DataFrame:
+    """From raw guest lists to discussion groups, for every scheduled event.
+
+    Checked-in guests are resolved on their event's mailing list; each member found joins
+    once, with name and employer from the current record and interests from the latest
+    survey answer. Guests without a member drop out. Writes the attendee table with its groups.
+    """
+    guests = guests_by_list(spark, root).where(F.col("checked_in") & F.col("member_id").isNotNull())
+    present = guests.select("event_id", "list_id", "member_id").distinct()
+    members = master_keys(table(spark, root, "list_members")).select(
+        "list_id", "member_id", "first_name", "last_name", "company", F.col("email_address").alias("_key")
+    )
+    people = with_interests(present.join(members, ["list_id", "member_id"]), table(spark, root, "survey_responses"))
+    people = people.drop("_key", "list_id", "has_profile").withColumnRenamed("member_id", "attendee_id")
+    plan = _grouped(materialize(people), k, scaling).withColumnRenamed("attendee_id", "member_id")
+    return written(
+        spark,
+        plan.select(
+            "event_id", "member_id", "first_name", "last_name", "company", *TOPIC_OPTIONS, "company_dissimilarity",
+            "group_no",
+        ),
+        "event_discussion_plan", out,
+    )
+
+
+def group_settings_comparison(
+    spark: SparkSession, root: str, group_counts=(3, 5, 8), company_weights=(0.0, 0.1, 0.3)
+) -> DataFrame:
+    """Compare group counts and company weights per event, so organisers can choose both before grouping.
+
+    For each setting: group sizes, how much groups share interests, and how many pairs of
+    colleagues end up together. All weights of a group count are clustered in one run.
+    """
+    att = _attendees(spark, root)
+    cols = G.topic_columns(att)
+    weights = F.array(*[F.lit(float(w)) for w in company_weights])
+    labelled = G.company_spread(att, 1.0).withColumn("company_weight", F.explode(weights))
+    people = materialize(
+        labelled.withColumn("company_dissimilarity", F.col("company_dissimilarity") * F.col("company_weight"))
+        .withColumn("features", G.feature_vector(cols))
+        .withColumn("event_id", F.struct("event_id", "company_weight"))
+        .select("attendee_id", "event_id", "company", "features", *cols)
+    )
+    reports = []
+    for k in group_counts:
+        groups = C.kmeans_per_event(people, dim=len(cols) + 1, k=int(k))
+        report = G.grouping_quality(people.join(groups, ["attendee_id", "event_id"]), cols, ["event_id"])
+        reports.append(report.select("event_id.*", F.lit(int(k)).alias("group_count"), *report.columns[1:]))
+    return reduce(DataFrame.unionByName, reports)

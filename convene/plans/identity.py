@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convene.operators import identity as I
 from convene.operators import survey as S
+from convene.operators.common import left_join_unique
+from convene.operators.orders import list_of
 from convene.plans._shared import DEFAULT_LIST, table, written
 from convene.session import work_path
 from convene.sources.tables import write_table
@@ -26,16 +28,19 @@ TOPIC_OPTIONS = {
 }
 
 
+def _event_of_list() -> Column:
+    digits = F.regexp_extract("guest_list", r"^guests-([0-9]+)\z", 1)
+    return F.when(F.col("guest_list").rlike(r"^guests-[0-9]+\z"), digits.try_cast("bigint"))
+
+
 def load_guest_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Guest table: one row per guest row id, with the event each list belongs to.
 
     ``event_id`` is the number in a list named exactly 'guests-<digits>', else null.
     """
     guests = table(spark, root, "guest_rows").dropDuplicates(["guest_row_id"])
-    digits = F.regexp_extract("guest_list", r"^guests-([0-9]+)\z", 1)
-    event_id = F.when(F.col("guest_list").rlike(r"^guests-[0-9]+\z"), digits.try_cast("bigint"))
     out_df = guests.select(
-        "guest_row_id", "guest_list", event_id.alias("event_id"),
+        "guest_row_id", "guest_list", _event_of_list().alias("event_id"),
         "email_address", "first_name", "last_name", "company", "checked_in",
     )
     return written(spark, out_df, "guests", out)
@@ -92,6 +97,47 @@ def _resolved(spark: SparkSession, root: str, list_id: str) -> DataFrame:
     return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")
 
 
+def _guest_candidates_by_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every guest row with its event, that event's mailing list, and each tier's candidates on that list."""
+    stores = table(spark, root, "event_schedule").where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.min("store_id").alias("store_id")
+    )
+    lists = stores.select(F.col("event_id").alias("_event"), list_of(F.col("store_id")).alias("list_id"))
+    guests = table(spark, root, "guest_rows").select(*GUEST_COLUMNS, _event_of_list().alias("event_id"))
+    placed = left_join_unique(guests, lists, ["event_id"], ["_event"])
+    return I.tier_candidates(placed, I.master_keys(table(spark, root, "list_members")), within=("list_id",))
+
+
+def guests_by_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every guest row with its event, mailing list and member, without writing the audits."""
+    resolved = I.resolve(_guest_candidates_by_list(spark, root))
+    return resolved.select(*GUEST_COLUMNS, "event_id", "list_id", "member_id", "match_tier", "n_candidates")
+
+
+def guest_list_member_ids_by_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Resolve all uploaded guest lists at once, each against the mailing list of its own event.
+
+    A list's event names a ticket store, and the store its mailing list. Rows of unknown
+    events stay, unresolved. Also writes ``<out>/duplicate_keys`` (per mailing list) and
+    ``<out>/fanout`` (per tier), by default in a new folder in the shared checkpoint folder.
+    """
+    out = out or work_path(spark, "guest_list_member_ids_by_list")
+    write_table(I.duplicate_key_values(table(spark, root, "list_members")), f"{out}/duplicate_keys")
+    write_table(I.fanout_audit(_guest_candidates_by_list(spark, root)), f"{out}/fanout")
+    return guests_by_list(spark, root)
+
+
+def guest_name_suggestions(
+    spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, max_distance: int = I.NAME_EDITS
+) -> DataFrame:
+    """For guests whom no exact key resolves, the member with the most similar name, for a person to confirm."""
+    guests = unmatched_guests(spark, root, list_id).select("guest_row_id", "first_name", "last_name")
+    master = I.master_keys(table(spark, root, "list_members"), list_id)
+    return I.similar_names(guests, master, max_distance).select(
+        "guest_row_id", "first_name", "last_name", "member_id", "distance", "n_candidates"
+    )
+
+
 def master_duplicate_keys(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Key values more than one subscribed member holds, which make matching ambiguous."""
     return I.duplicate_key_values(table(spark, root, "list_members"), list_id)
@@ -117,6 +163,20 @@ def guest_list_match_rates(spark: SparkSession, root: str, list_id: str = DEFAUL
     return I.match_rates(_resolved(spark, root, list_id))
 
 
+def with_interests(people: DataFrame, responses: DataFrame) -> DataFrame:
+    """``people`` with ``has_profile`` and a 0/1 flag per topic, from the latest survey answer of address ``_key``."""
+    profiles = S.latest_profiles(S.typed_responses(responses)).select(
+        F.col("email_address").alias("_key"), "topics", F.lit(True).alias("_has")
+    )
+    flags = [
+        F.coalesce(F.array_contains("topics", option), F.lit(False)).cast("int").alias(col)
+        for col, option in TOPIC_OPTIONS.items()
+    ]
+    return people.join(profiles, "_key", "left").select(
+        *[people[c] for c in people.columns], F.coalesce(F.col("_has"), F.lit(False)).alias("has_profile"), *flags
+    )
+
+
 def event_attendee_profiles(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, event_id: int = 5040, out: str | None = None
 ) -> DataFrame:
@@ -134,16 +194,5 @@ def event_attendee_profiles(
     people = master.join(ids, "member_id", "left_semi").select(
         "member_id", "first_name", "last_name", "company", F.col("email_address").alias("_key")
     )
-    profiles = S.latest_profiles(S.typed_responses(table(spark, root, "survey_responses"))).select(
-        F.col("email_address").alias("_key"), "topics", F.lit(True).alias("_has")
-    )
-    joined = people.join(profiles, "_key", "left")
-    flags = [
-        F.coalesce(F.array_contains("topics", option), F.lit(False)).cast("int").alias(col)
-        for col, option in TOPIC_OPTIONS.items()
-    ]
-    result = joined.select(
-        "member_id", "first_name", "last_name", "company",
-        F.coalesce(F.col("_has"), F.lit(False)).alias("has_profile"), *flags,
-    )
+    result = with_interests(people, table(spark, root, "survey_responses")).drop("_key")
     return written(spark, result, f"attendees-{event_id}", out)

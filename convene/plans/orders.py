@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convene.functions import date_label, match_key
+from convene.operators import identity as I
 from convene.operators import members as M
 from convene.operators import orders as O
 from convene.plans._shared import (
     DEFAULT_EVENT_DATE, DEFAULT_EVENT_NAME, DEFAULT_LIST, check_event_date, table, written,
 )
+from convene.session import work_path
+from convene.sources.tables import write_table
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +147,36 @@ def buyers_not_members(spark: SparkSession, root: str, list_id: str = DEFAULT_LI
     return buyers.join(known, "email_address", "left_anti")
 
 
+def _buyer_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Every current order with its buyer's address and each address tier's candidates on the store's mailing list."""
+    buyers = _current(spark, root).select(
+        "order_id", "store_id", F.col("customer.email_address").alias("email_address"),
+        O.list_of(F.col("store_id")).alias("list_id"),
+    )
+    master = I.master_keys(table(spark, root, "list_members"))
+    return I.tier_candidates(buyers, master, match_on_name=False, within=("list_id",))
+
+
+def buyers_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every current order with its buyer's member id, without writing the audits."""
+    return I.resolve(_buyer_candidates(spark, root)).select(
+        "order_id", "store_id", "email_address", "member_id", "match_tier", "n_candidates"
+    )
+
+
+def order_member_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Resolve the buyer of every current order to a member by primary, then secondary address, in all stores.
+
+    Each store's buyers are looked up on the store's own mailing list. Also writes
+    ``<out>/duplicate_keys`` (per mailing list) and ``<out>/fanout`` (per tier), by default
+    in a new folder in the shared checkpoint folder.
+    """
+    out = out or work_path(spark, "order_member_ids")
+    write_table(I.duplicate_key_values(table(spark, root, "list_members")), f"{out}/duplicate_keys")
+    write_table(I.fanout_audit(_buyer_candidates(spark, root)), f"{out}/fanout")
+    return buyers_by_order(spark, root)
+
+
 def survey_coverage_by_event(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Per event, distinct buyers and how many of them ever answered the interest survey."""
     orders = _store_orders(spark, root, list_id).withColumn("buyer", F.lower("customer.email_address"))

@@ -59,4 +59,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "share_requests": _struct(
         ("request_id", L), ("file_id", S), ("email_address", S), ("role", S), ("requested_at", TS)
     ),
+    # files as downloaded from the mailing list, the ticket store and the survey
+    "delivered_files": _struct(("file_id", L), ("kind", S), ("source", S), ("received_at", TS), ("body", S)),
 }
