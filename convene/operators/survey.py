@@ -11,7 +11,12 @@ from convene.operators.common import latest_per_key
 
 def typed_responses(raw: DataFrame) -> DataFrame:
     """One row per distinct ``row_id`` with parsed time, topic list and import flag."""
-    return raw.dropDuplicates(["row_id"]).select(
+    return typed_rows(raw.dropDuplicates(["row_id"]))
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Responses with parsed time, topic list and import flag, repeated rows included."""
+    return raw.select(
         "row_id",
         "submitted_at",
         parse_sheet_time("submitted_at").alias("submitted_ts"),
@@ -35,17 +40,20 @@ def person_key(email) -> F.Column:
     return F.lower(email)
 
 
-def latest_profiles(typed: DataFrame) -> DataFrame:
+def latest_responses(typed: DataFrame) -> DataFrame:
     """Each person's latest response: readable times beat unreadable ones, ties to the highest row id.
 
-    Null addresses are dropped and '' forms one group. Topics are sorted by code point.
+    Null addresses are dropped and '' forms one group. Repeated rows do no harm.
     """
     keyed = typed.where(F.col("email_address").isNotNull()).withColumn("_key", person_key(F.col("email_address")))
-    latest = latest_per_key(
-        keyed, ["_key"], [F.col("submitted_ts").desc_nulls_last(), F.col("row_id").desc()]
-    )
-    return latest.select(
-        F.col("_key").alias("email_address"),
+    order = [F.col("submitted_ts").desc_nulls_last(), F.col("row_id").desc()]
+    return latest_per_key(keyed, ["_key"], order).drop("_key")
+
+
+def latest_profiles(typed: DataFrame) -> DataFrame:
+    """Each person's latest response as a profile, with topics sorted by code point."""
+    return latest_responses(typed).select(
+        person_key(F.col("email_address")).alias("email_address"),
         "first_name",
         "last_name",
         F.col("submitted_at").alias("survey_timestamp"),

@@ -165,7 +165,7 @@ def guest_list_match_rates(spark: SparkSession, root: str, list_id: str = DEFAUL
 
 def with_interests(people: DataFrame, responses: DataFrame) -> DataFrame:
     """``people`` with ``has_profile`` and a 0/1 flag per topic, from the latest survey answer of address ``_key``."""
-    profiles = S.latest_profiles(S.typed_responses(responses)).select(
+    profiles = S.latest_profiles(S.typed_rows(responses)).select(
         F.col("email_address").alias("_key"), "topics", F.lit(True).alias("_has")
     )
     flags = [

@@ -102,38 +102,37 @@ def approx_order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return O.order_size_quantiles(_current(spark, root))
 
 
-def _member_orders(spark: SparkSession, root: str, list_id: str) -> DataFrame:
-    """(member_id, member address, date_label, event_name, order_id) for subscribed members' store orders."""
-    members = M.current_members(table(spark, root, "list_members").where(F.col("list_id") == list_id))
-    sub = members.where(F.col("status") == "subscribed").select(
-        "member_id", F.lower("email_address").alias("_key")
+def _buyer_lines(spark: SparkSession, root: str, list_id: str) -> DataFrame:
+    """Well-formed lines of a store's current orders with the buyer's lowercased address."""
+    orders = _store_orders(spark, root, list_id).withColumn("email_address", F.lower("customer.email_address"))
+    return O.order_lines(orders, keep=("email_address",)).where(F.col("date_label").isNotNull())
+
+
+def _with_members(spark: SparkSession, root: str, list_id: str, buyers: DataFrame) -> DataFrame:
+    """``buyers`` who are subscribed members. Rows are summed up per address before, so the box office joins with few."""
+    members = I.subscribed_members(table(spark, root, "list_members"), list_id).select(
+        "member_id", F.lower("email_address").alias("email_address")
     )
-    orders = _store_orders(spark, root, list_id).withColumn("_key", F.lower("customer.email_address"))
-    lines = O.order_lines(orders, keep=("_key",)).where(F.col("date_label").isNotNull())
-    events = lines.select("_key", "order_id", "date_label", "event_name").distinct()
-    return events.join(sub, "_key", "inner").withColumnRenamed("_key", "email_address")
+    return buyers.join(members, "email_address")
 
 
 def member_event_history(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """For each subscribed member, the events they bought tickets for and how many orders."""
-    mo = _member_orders(spark, root, list_id)
-    return mo.groupBy("member_id", "date_label", "event_name").agg(F.count_distinct("order_id").alias("n_orders"))
+    lines = _buyer_lines(spark, root, list_id)
+    events = lines.groupBy("email_address", "date_label", "event_name").agg(F.count_distinct("order_id").alias("n_orders"))
+    return _with_members(spark, root, list_id, events).select("member_id", "date_label", "event_name", "n_orders")
 
 
 def repeat_attendees(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, min_events: int = 3
 ) -> DataFrame:
     """Subscribed members who bought tickets for at least ``min_events`` distinct events."""
-    mo = _member_orders(spark, root, list_id)
-    n_events = mo.select("member_id", "date_label", "event_name").distinct().groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("n_events")
-    )
-    n_orders = mo.select("member_id", "email_address", "order_id").distinct().groupBy(
-        "member_id", "email_address"
-    ).agg(F.count(F.lit(1)).alias("n_orders"))
-    return n_orders.join(n_events, "member_id").where(F.col("n_events") >= min_events).select(
-        "member_id", "email_address", "n_events", "n_orders"
+    buyers = _buyer_lines(spark, root, list_id).groupBy("email_address").agg(
+        F.count_distinct(F.struct("date_label", "event_name")).alias("n_events"),
+        F.count_distinct("order_id").alias("n_orders"),
     )
+    frequent = buyers.where(F.col("n_events") >= min_events)
+    return _with_members(spark, root, list_id, frequent).select("member_id", "email_address", "n_events", "n_orders")
 
 
 def buyers_not_members(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:

@@ -25,7 +25,7 @@ def survey_topic_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_survey_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The finished survey table: each person's latest response and its chosen topics."""
-    return S.latest_profiles(_typed(spark, root))
+    return S.latest_profiles(S.typed_rows(table(spark, root, "survey_responses")))
 
 
 def survey_resubmissions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,20 @@
-"""Streaming upserts: orders, member records, survey profiles, field updates and hourly ticket counts.
+"""Streams that keep current tables up to date: orders, members, survey profiles, field updates, hourly tickets.
 
-Every job reads an export as a file stream, merges each micro-batch into a
-versioned snapshot (``convene.streaming.snapshots``) and keeps its progress in
-a Structured Streaming checkpoint, so it can stop and resume at any point. The
-merge rule of each job makes the result independent of how rows are split
-into batches and of their arrival order.
+Each stream appends what a micro-batch brings, reduced and narrowed, to a change log; reading
+takes the newest row per key over the log. So a batch costs what the batch holds, however long
+the history is. Arrival order doesn't matter, and a batch replayed after a stop appends rows
+that reading collapses. ``compact`` writes the newest rows as a base from which later reads start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from convene.functions import parse_sheet_time, split_topics
+from convene.functions import title_parts
 from convene.operators import members as M
 from convene.operators import orders as O
 from convene.operators import survey as S
@@ -25,301 +24,142 @@ from convene.sources.tables import read_stream
 from convene.streaming import snapshots
 
 
-def _run(
-    spark: SparkSession, source: str, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None, once: bool = True,
-):
-    """Run ``handler`` on each micro-batch of the export at ``source``.
+@dataclass(frozen=True)
+class ChangeLog:
+    """What a stream keeps of the export ``source``: ``narrow`` its rows, then only the ``newest`` of them."""
 
-    With ``once`` the query processes what is available and stops; otherwise it
-    keeps running and the caller gets the query handle.
-    """
-    stream = read_stream(spark, snapshots.stream_path(spark, source), name, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return None
-    return writer.start()
+    source: str
+    narrow: Callable[[DataFrame], DataFrame]
+    newest: Callable[[DataFrame], DataFrame]
 
 
-def _upsert(keys: list[str], order: list[Column], schema: StructType, table_root: str) -> Callable:
-    """A batch handler keeping, per key, the first row by ``order`` among all rows ever received."""
+def hour_of(ts: Column) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = snapshots.read_version(spark, snapshots.latest_before(spark, table_root, batch_id), schema)
-        merged = latest_per_key(previous.unionByName(batch.select(*schema.names)), keys, order)
-        snapshots.commit(merged, table_root, batch_id)
 
-    return handle
+def order_tickets(orders: DataFrame) -> DataFrame:
+    """Each order version with its hour and the (label, event, tickets) of its well-formed lines."""
 
+    def ticket(line: Column) -> Column:
+        parts = title_parts(line["product_title"])
+        return F.struct(
+            parts["date_label"].alias("date_label"), parts["event_name"].alias("event_name"),
+            F.coalesce(line["quantity"], F.lit(0)).alias("tickets"),
+        )
 
-def _changelog_upsert(
-    spark: SparkSession, source: str, name: str, keys: list[str], version_col: str, table_root: str,
-    checkpoint: str, max_files_per_trigger: int | None,
-) -> DataFrame:
-    """Stream ``name`` into a merge-on-read table: newest ``version_col`` wins per key.
+    sold = F.filter(F.transform("lines", ticket), lambda t: t["date_label"].isNotNull())
+    return orders.select("order_id", "updated_at", hour_of(F.col("processed_at")).alias("window_start"), sold.alias("sold"))
 
-    The streaming state store keeps each key's newest row (a ``max_by``
-    aggregation in update mode); each micro-batch appends only the keys it
-    changed to ``<table_root>/changes`` as a folder named by its batch id. A
-    late older row never beats the state, and a replayed batch appends the
-    same rows again, which the read below collapses.
-    """
-    schema = SCHEMAS[name]
-    stream = read_stream(spark, snapshots.stream_path(spark, source), name, max_files_per_trigger)
-    value = F.struct(*[F.col(c) for c in schema.names])
-    latest = stream.groupBy(*keys).agg(F.max_by(value, F.col(version_col)).alias("v"))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        snapshots.commit(changed.select("v.*"), f"{table_root}/changes", batch_id)
-
-    query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+
+def hourly_counts(tickets: DataFrame) -> DataFrame:
+    """Per (event, hour of order time): orders with a line for the event and their tickets."""
+    keys = ["date_label", "event_name", "window_start"]
+    lines = tickets.select("order_id", "window_start", F.inline("sold"))
+    per_order = lines.groupBy(*keys, "order_id").agg(F.sum("tickets").alias("tickets"))
+    return per_order.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("tickets").cast("long").alias("tickets")
     )
-    query.awaitTermination()
-    return read_changelog(spark, table_root, name, keys, version_col)
 
 
-def read_changelog(spark: SparkSession, table_root: str, name: str, keys: list[str], version_col: str) -> DataFrame:
-    """The current table of a merge-on-read changelog: the newest row per key.
+def _survey_requests(updates: DataFrame) -> DataFrame:
+    return M.survey_update_requests(updates).select("update_id", *M.MEMBER_KEY, "tag", "value", "requested_at")
 
-    Reads the latest compacted base (if any) and the change batches after it.
-    """
-    schema = SCHEMAS[name]
-    bases = snapshots.versions(spark, f"{table_root}/base")
-    after = bases[-1][0] if bases else -1
-    paths = [path for bid, path in snapshots.versions(spark, f"{table_root}/changes") if bid > after]
-    if bases:
-        paths.append(bases[-1][1])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*paths)
-    return latest_per_key(rows, keys, [F.col(version_col).desc()])
-
-
-def compact_changelog(spark: SparkSession, table_root: str, name: str, keys: list[str], version_col: str) -> str | None:
-    """Write the current table as a new base covering every committed change batch; returns its folder.
-
-    Later reads start from this base. Earlier folders are left in place.
-    """
-    changes = snapshots.versions(spark, f"{table_root}/changes")
-    if not changes:
-        return None
-    current = read_changelog(spark, table_root, name, keys, version_col)
-    return snapshots.commit(current, f"{table_root}/base", changes[-1][0])
 
+ORDERS = ChangeLog("ticket_orders", lambda rows: rows, O.current_orders)
+MEMBERS = ChangeLog("list_members", lambda rows: rows, M.current_members)
+PROFILES = ChangeLog("survey_responses", S.typed_rows, S.latest_responses)
+FIELD_UPDATES = ChangeLog("field_updates", _survey_requests, lambda rows: rows.dropDuplicates(["update_id"]))
+TICKETS = ChangeLog(
+    "ticket_orders", order_tickets, lambda rows: latest_per_key(rows, ["order_id"], [F.col("updated_at").desc()])
+)
 
-def order_ingest_upsert(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Upsert order deliveries into the current order table; the latest ``updated_at`` wins per order."""
-    return _changelog_upsert(
-        spark, source, "ticket_orders", ["order_id"], "updated_at", table_root, checkpoint, max_files_per_trigger
-    ).select(*O.ORDER_COLUMNS)
 
+def follow(
+    spark: SparkSession, log: ChangeLog, source: str, root: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Append everything new at ``source`` to the change log at ``root``, then stop.
 
-def member_snapshot_merge(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Upsert member records into the current member table; the latest ``last_changed`` wins per member."""
-    return _changelog_upsert(
-        spark, source, "list_members", M.MEMBER_KEY, "last_changed", table_root, checkpoint, max_files_per_trigger
-    ).select(*M.MEMBER_COLUMNS)
+    ``checkpoint`` remembers what was read, so the next call goes on from there.
+    """
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        snapshots.commit(log.newest(log.narrow(batch)), f"{root}/changes", batch_id)
 
-PROFILE_STATE = "_key string, row_id bigint, submitted_at string, submitted_ts timestamp_ntz, first_name string, last_name string, topics array<string>"
+    stream = read_stream(spark, snapshots.stream_path(spark, source), log.source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def survey_stream_latest(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keep each person's latest survey profile as responses arrive, late imported rows included.
-
-    The latest response per address is kept in Structured Streaming's state
-    store: a streaming aggregation takes, per address, the response with the
-    greatest (readable time, row id), where an unreadable time ranks lowest.
-    In update mode each micro-batch hands over only the addresses it changed,
-    which replace their rows in the versioned profile table. An older
-    response arriving later never wins, and a replayed batch recomputes the
-    same state from the checkpoint.
-    """
-    state_schema = spark.createDataFrame([], PROFILE_STATE).schema
-    stream = read_stream(spark, snapshots.stream_path(spark, source), "survey_responses", max_files_per_trigger)
-    typed = stream.where(F.col("email_address").isNotNull()).select(
-        S.person_key(F.col("email_address")).alias("_key"),
-        "row_id",
-        "submitted_at",
-        parse_sheet_time("submitted_at").alias("submitted_ts"),
-        "first_name",
-        "last_name",
-        split_topics("topics_answer").alias("topics"),
-    )
-    value = F.struct(*[F.col(c) for c in state_schema.names[1:]])
-    latest = typed.groupBy("_key").agg(F.max_by(value, F.struct("submitted_ts", "row_id")).alias("v"))
-    order = [F.col("submitted_ts").desc_nulls_last(), F.col("row_id").desc()]
-    upsert = _upsert(["_key"], order, state_schema, table_root)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed.select("_key", "v.*"), batch_id)
-
-    query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    state = snapshots.read_current(spark, table_root, state_schema)
-    return state.select(
-        F.col("_key").alias("email_address"), "first_name", "last_name",
-        F.col("submitted_at").alias("survey_timestamp"), F.array_sort("topics").alias("topics"),
-    )
+def current(spark: SparkSession, log: ChangeLog, root: str) -> DataFrame:
+    """The newest rows of the change log at ``root``: its latest base and the batches after it."""
+    bases = snapshots.versions(spark, f"{root}/base")
+    covered = bases[-1][0] if bases else -1
+    paths = [path for batch_id, path in snapshots.versions(spark, f"{root}/changes") if batch_id > covered]
+    schema = log.newest(log.narrow(spark.createDataFrame([], SCHEMAS[log.source]))).schema
+    paths += [path for _, path in bases[-1:]]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return log.newest(rows)
 
 
-WINNER_STATE = "list_id string, member_id string, value string, requested_at timestamp, update_id bigint"
-REJECT_STATE = "update_id bigint, list_id string, member_id string, reason string"
+def compact(spark: SparkSession, log: ChangeLog, root: str) -> str | None:
+    """Write the newest rows as a base covering every batch so far; returns its folder.
 
-
-def _classified_stream(spark: SparkSession, source: str, current: DataFrame, max_files_per_trigger: int | None):
-    requests = read_stream(spark, snapshots.stream_path(spark, source), "field_updates", max_files_per_trigger)
-    return M.classify_updates(requests.where(F.upper("tag") == M.SURVEY_TAG), current)
+    Later reads start from it. Earlier folders are left in place.
+    """
+    changes = snapshots.versions(spark, f"{root}/changes")
+    return snapshots.commit(current(spark, log, root), f"{root}/base", changes[-1][0]) if changes else None
 
 
-def field_update_stream_apply(
-    spark: SparkSession, source: str, members: DataFrame, work_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None,
+def order_ingest_upsert(
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Apply survey-flag requests to the member table as they arrive.
-
-    ``members`` is the member export; its current records are the base table
-    and the check for unknown members (a stream-static join). Two streaming
-    queries read the requests: one appends each batch's invalid requests to the
-    quarantine under ``<work_root>/rejects``; the other keeps, per member, the
-    winning valid request in the streaming state store (latest
-    ``requested_at``, ties to the highest update id, so a late older request
-    never wins) and appends the members it changed to ``<work_root>/winners``.
-    The member table is the current records with the latest winners applied.
-    """
-    current = M.current_members(members)
-    wschema = spark.createDataFrame([], WINNER_STATE).schema
-    rschema = spark.createDataFrame([], REJECT_STATE).schema
-
-    bad = _classified_stream(spark, source, current, max_files_per_trigger).where(F.col("reason").isNotNull())
-    (
-        bad.select(*rschema.names).writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: snapshots.commit(df, f"{work_root}/rejects", bid))
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    good = _classified_stream(spark, source, current, max_files_per_trigger).where(F.col("reason").isNull())
-    value = F.struct(*[F.col(c) for c in wschema.names])
-    winners = good.groupBy(*M.MEMBER_KEY).agg(F.max_by(value, F.struct("requested_at", "update_id")).alias("v"))
-    (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: snapshots.commit(df.select("v.*"), f"{work_root}/winners", bid))
-        .option("checkpointLocation", f"{checkpoint}/winners")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return M.apply_field_updates(current, read_field_update_winners(spark, work_root))
-
+    """Stream order deliveries into the current order table; the latest ``updated_at`` wins per order."""
+    follow(spark, ORDERS, source, root, checkpoint, max_files_per_trigger)
+    return current(spark, ORDERS, root)
 
-def read_field_update_winners(spark: SparkSession, work_root: str) -> DataFrame:
-    """Per member, the winning valid survey-flag request over every batch appended so far."""
-    schema = spark.createDataFrame([], WINNER_STATE).schema
-    paths = [p for _, p in snapshots.versions(spark, f"{work_root}/winners")]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*paths)
-    return latest_per_key(rows, M.MEMBER_KEY, [F.col("requested_at").desc(), F.col("update_id").desc()])
 
+def member_snapshot_merge(
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream member records into the current member table; the latest ``last_changed`` wins per member."""
+    follow(spark, MEMBERS, source, root, checkpoint, max_files_per_trigger)
+    return current(spark, MEMBERS, root)
 
-def read_field_update_rejects(spark: SparkSession, work_root: str) -> DataFrame:
-    """The quarantined requests, one row per update id, over every batch appended so far."""
-    schema = spark.createDataFrame([], REJECT_STATE).schema
-    paths = [p for _, p in snapshots.versions(spark, f"{work_root}/rejects")]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).dropDuplicates(["update_id"])
 
+def survey_stream_latest(
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream survey responses into each person's latest profile, late imported rows included."""
+    follow(spark, PROFILES, source, root, checkpoint, max_files_per_trigger)
+    return S.latest_profiles(current(spark, PROFILES, root))
 
-COUNT_STATE = "date_label string, event_name string, window_start timestamp, n_orders bigint, tickets bigint"
 
+def field_update_stream_apply(
+    spark: SparkSession, source: str, members: DataFrame, root: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream survey-flag requests and return the member table with the winning ones applied.
 
-def hour_of(ts: Column) -> Column:
-    """The UTC hour a timestamp falls in, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
+    Whether a member exists is checked on reading. So a request that comes before its
+    member waits in the log and takes effect once ``members`` has the member.
+    """
+    follow(spark, FIELD_UPDATES, source, root, checkpoint, max_files_per_trigger)
+    known = M.current_members(members)
+    requests = M.classify_updates(current(spark, FIELD_UPDATES, root), known)
+    return M.apply_field_updates(known, M.winning_updates(requests.where(F.col("reason").isNull())))
 
 
-def hourly_contributions(orders: DataFrame) -> DataFrame:
-    """Per (event, hour of order time): orders with a line for the event and their tickets."""
-    lines = O.order_lines(orders.withColumn("window_start", hour_of(F.col("processed_at"))), keep=("window_start",))
-    ok = lines.where(F.col("date_label").isNotNull())
-    per_order = ok.groupBy("date_label", "event_name", "window_start", "order_id").agg(
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("long").alias("_t")
-    )
-    return per_order.groupBy("date_label", "event_name", "window_start").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("_t").cast("long").alias("tickets")
-    )
+def field_update_stream_rejects(spark: SparkSession, members: DataFrame, root: str) -> DataFrame:
+    """The streamed requests that can't be applied to ``members``, each with the first reason."""
+    requests = M.classify_updates(current(spark, FIELD_UPDATES, root), M.current_members(members))
+    return requests.where(F.col("reason").isNotNull()).select("update_id", *M.MEMBER_KEY, "reason")
 
 
 def order_stream_hourly_counts(
-    spark: SparkSession, source: str, work_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Tickets sold per event per hour of order time, revised as orders are re-delivered or arrive late.
-
-    Per batch only the changed orders are counted: each order's newest version
-    in the batch is compared with its counted version, looked up for the
-    batch's orders only in the order changelog under ``<work_root>/orders``. A
-    newer version adds its contributions and subtracts those of the version it
-    replaces; an older or repeated one changes nothing. Winning versions are
-    appended to the changelog and the deltas folded into the versioned counts
-    table under ``<work_root>/counts``; groups whose order count falls to zero
-    drop out. Everything runs as Spark joins and aggregates.
-    """
-    oschema = SCHEMAS["ticket_orders"]
-    cschema = spark.createDataFrame([], COUNT_STATE).schema
-    orders_root, counts_root = f"{work_root}/orders", f"{work_root}/counts"
-    keys = ["date_label", "event_name", "window_start"]
-
-    def counted_before(batch_id: int, touched: DataFrame) -> DataFrame:
-        paths = [p for bid, p in snapshots.versions(spark, f"{orders_root}/changes") if bid < batch_id]
-        if not paths:
-            return spark.createDataFrame([], oschema)
-        rows = spark.read.schema(oschema).parquet(*paths).join(touched, "order_id", "left_semi")
-        return latest_per_key(rows, ["order_id"], [F.col("updated_at").desc()])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_counts = snapshots.read_version(spark, snapshots.latest_before(spark, counts_root, batch_id), cschema)
-        fresh = O.current_orders(batch.select(*oschema.names))
-        prev = counted_before(batch_id, fresh.select("order_id"))
-        known = prev.select("order_id", F.col("updated_at").alias("_old"))
-        winners = fresh.join(known, "order_id", "left").where(
-            F.col("_old").isNull() | (F.col("updated_at") > F.col("_old"))
-        ).drop("_old")
-        replaced = prev.join(winners.select("order_id"), "order_id", "left_semi")
-        plus = hourly_contributions(winners)
-        minus = hourly_contributions(replaced).select(
-            *keys, (-F.col("n_orders")).alias("n_orders"), (-F.col("tickets")).alias("tickets")
-        )
-        counts = (
-            prev_counts.unionByName(plus).unionByName(minus)
-            .groupBy(*keys)
-            .agg(F.sum("n_orders").cast("long").alias("n_orders"), F.sum("tickets").cast("long").alias("tickets"))
-            .where(F.col("n_orders") > 0)
-        )
-        snapshots.commit(counts, counts_root, batch_id)
-        snapshots.commit(winners, f"{orders_root}/changes", batch_id)
-
-    _run(spark, source, "ticket_orders", checkpoint, handle, max_files_per_trigger)
-    return snapshots.read_current(spark, counts_root, cschema)
+    """Stream orders into tickets per event and hour of order time, revised as orders are re-delivered or late."""
+    follow(spark, TICKETS, source, root, checkpoint, max_files_per_trigger)
+    return hourly_counts(current(spark, TICKETS, root))

@@ -1,11 +1,8 @@
-"""Versioned snapshot tables written by streaming micro-batches.
+"""Folders written by streaming micro-batches, visible once complete.
 
-Each micro-batch writes a complete new version of the table into a new folder
-``v=<batch id>-<random>`` under the table root; Spark's ``_SUCCESS`` marker
-makes a version visible. The newest visible version is the table. A batch that
-is replayed after a restart rebuilds the same content from the same previous
-version, so a replay never loses or repeats input, and no earlier version is
-changed or removed.
+Each write goes to a new folder ``v=<batch id>-<random>``; Spark's ``_SUCCESS`` marker makes it
+visible. Nothing written earlier is changed or removed, so a batch that stopped half-way leaves
+no trace for readers, and a replayed batch adds a second folder with the same rows.
 """
 
 from __future__ import annotations
@@ -13,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,7 +28,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Visible versions of the table at ``root`` as (batch id, folder), oldest first."""
+    """Complete folders under ``root`` as (batch id, folder), oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -46,27 +42,8 @@ def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Folder of the newest visible version written by a batch before ``batch_id``."""
-    earlier = [path for bid, path in versions(spark, root) if bid < batch_id]
-    return earlier[-1] if earlier else None
-
-
-def read_version(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
-    """The version at ``path``, or an empty table of ``schema`` when there is none yet."""
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest visible version of the table at ``root``."""
-    found = versions(spark, root)
-    return read_version(spark, found[-1][1] if found else None, schema)
-
-
 def commit(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as the version of ``batch_id`` in a new folder and return that folder."""
+    """Write the rows of ``batch_id`` to a new folder under ``root`` and return that folder."""
     path = f"{root.rstrip('/')}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -1,14 +1,19 @@
 """Streaming jobs give the batch result whatever the batching, arrival order and restarts."""
 
+import datetime
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from convene.plans import orders as PO
 from convene.plans import survey as PS
-from convene.streaming import jobs
-from tests.oracle import assert_same_rows, spark_rows
+from convene.plans.sql import sql_for
+from convene.sources.schemas import SCHEMAS
+from convene.streaming import jobs, snapshots
+from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
 
 def _split(spark, src, folder, parts, order_col):
@@ -50,10 +55,7 @@ def test_hourly_counts_revise_on_redelivery(spark, sf001, scratch):
     jobs.order_stream_hourly_counts(spark, inbox, f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
     _stage(paths, inbox, 3)
     out = jobs.order_stream_hourly_counts(spark, inbox, f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
-    from convene.operators import orders as O
-
-    cur = O.current_orders(spark.read.parquet(f"{sf001}/ticket_orders.parquet"))
-    assert_same_rows(spark_rows(out), spark_rows(jobs.hourly_contributions(cur)))
+    assert_same_rows(spark_rows(out), duckdb_rows(sql_for("order_stream_hourly_counts"), sf001))
 
 
 def test_survey_latest_with_late_imports(spark, sf001, scratch):
@@ -78,41 +80,62 @@ def test_field_updates_stream_equals_bulk(spark, sf001, scratch):
     out = jobs.field_update_stream_apply(spark, inbox, members, f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
     assert_same_rows(spark_rows(out), spark_rows(PM.member_field_update(spark, sf001, out=f"{scratch}/bulk")))
     rejects = spark.read.parquet(f"{scratch}/bulk/rejects")
-    streamed = jobs.read_field_update_rejects(spark, f"{scratch}/w")
+    streamed = jobs.field_update_stream_rejects(spark, members, f"{scratch}/w")
     assert_same_rows(spark_rows(streamed), spark_rows(rejects))
 
 
-def test_replayed_batch_gives_the_same_table(spark, sf001, scratch):
-    from convene.operators.members import MEMBER_KEY
-    from convene.sources.schemas import SCHEMAS
-    from convene.streaming import snapshots
-
-    schema = SCHEMAS["list_members"]
-    raw = spark.read.schema(schema).parquet(f"{sf001}/list_members.parquet")
-    first, second = raw.where(F.col("last_changed") >= "2018-01-01"), raw.where(F.col("last_changed") < "2018-01-01")
-    handle = jobs._upsert(MEMBER_KEY, [F.col("last_changed").desc()], schema, f"{scratch}/t")
-    handle(first, 0)
-    handle(first, 0)
-    handle(second, 1)
-    handle(second, 1)
-    versions = snapshots.versions(spark, f"{scratch}/t")
-    assert [v for v, _ in versions] == [0, 0, 1, 1]
-    a, b = (spark.read.schema(schema).parquet(p) for _, p in versions[2:])
-    assert_same_rows(spark_rows(a), spark_rows(b))
-    from convene.operators.members import current_members
-
-    assert_same_rows(spark_rows(snapshots.read_current(spark, f"{scratch}/t", schema)), spark_rows(current_members(raw).select(*schema.names)))
-
-
-def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
-    paths = _split(spark, f"{sf001}/list_members.parquet", f"{scratch}/parts", 4, "last_changed")
-    inbox = f"{scratch}/inbox"
-    _stage(paths, inbox, 2)
-    jobs.member_snapshot_merge(spark, inbox, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=1)
-    base = jobs.compact_changelog(spark, f"{scratch}/t", "list_members", ["list_id", "member_id"], "last_changed")
-    assert base is not None
-    _stage(paths, inbox, 4)
-    out = jobs.member_snapshot_merge(spark, inbox, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=1)
-    from convene.operators.members import current_members
-
-    assert_same_rows(spark_rows(out), spark_rows(current_members(spark.read.parquet(f"{sf001}/list_members.parquet"))))
+def _run(spark, log, *paths):
+    jobs.follow(spark, log, *paths, max_files_per_trigger=1)
+
+
+LOGS = {
+    "orders": (jobs.ORDERS, "updated_at"),
+    "members": (jobs.MEMBERS, "last_changed"),
+    "profiles": (jobs.PROFILES, "row_id"),
+    "field updates": (jobs.FIELD_UPDATES, "requested_at"),
+    "tickets": (jobs.TICKETS, "updated_at"),
+}
+
+
+@pytest.mark.parametrize("name", LOGS)
+def test_stopped_in_a_batch_compacted_and_resumed(spark, sf0001, scratch, monkeypatch, name):
+    log, order = LOGS[name]
+    paths = _split(spark, f"{sf0001}/{log.source}.parquet", f"{scratch}/parts", 4, order)
+    where = f"{scratch}/inbox", f"{scratch}/log", f"{scratch}/ck"
+    _stage(paths, where[0], 2)
+    commit, calls = snapshots.commit, []
+
+    def stop_after_writing(df, root, batch_id):
+        calls.append(commit(df, root, batch_id))
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the batch was done")
+        return calls[-1]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "commit", stop_after_writing)
+        with pytest.raises(StreamingQueryException):
+            _run(spark, log, *where)
+    _run(spark, log, *where)
+    assert [batch_id for batch_id, _ in snapshots.versions(spark, f"{where[1]}/changes")] == [0, 1, 1]
+    assert jobs.compact(spark, log, where[1])
+    _stage(paths, where[0], 4)
+    _run(spark, log, *where)
+    whole = log.newest(log.narrow(spark.read.schema(SCHEMAS[log.source]).parquet(f"{sf0001}/{log.source}.parquet")))
+    assert_same_rows(spark_rows(jobs.current(spark, log, where[1])), spark_rows(whole))
+
+
+def test_update_waits_for_its_member(spark, scratch):
+    day = datetime.datetime(2020, 1, 1)
+    update = [(1, "L", "late", "TOPICSSURV", "yes", day)]
+    spark.createDataFrame(update, SCHEMAS["field_updates"]).write.parquet(f"{scratch}/inbox")
+    paths = f"{scratch}/log", f"{scratch}/ck"
+    early = [("known", "L", "k@x.test", "subscribed", {"TOPICSSURV": "no"}, day)]
+    late = [*early, ("late", "L", "l@x.test", "subscribed", {}, day)]
+    members = [spark.createDataFrame(rows, SCHEMAS["list_members"]) for rows in (early, late)]
+    jobs.field_update_stream_apply(spark, f"{scratch}/inbox", members[0], *paths)
+    assert [r.reason for r in jobs.field_update_stream_rejects(spark, members[0], paths[0]).collect()] == ["unknown_member"]
+    out = jobs.field_update_stream_apply(spark, f"{scratch}/inbox", members[1], *paths)
+    assert {r.member_id: r.merge_fields for r in out.collect()} == {
+        "known": {"TOPICSSURV": "no"}, "late": {"TOPICSSURV": "yes"}
+    }
+    assert jobs.field_update_stream_rejects(spark, members[1], paths[0]).count() == 0
