@@ -9,6 +9,19 @@ from convene.functions import parse_sheet_time, split_topics
 from convene.operators.common import latest_per_key
 
 
+# Topic flag columns of an attendee table and the survey option each one stands for.
+TOPIC_OPTIONS = {
+    "topic_fraud": "Fraud",
+    "topic_payments": "Payments",
+    "topic_identity": "Identity",
+    "topic_policy": "Policy",
+    "topic_machine_learning": "Machine learning",
+    "topic_chargebacks": "Chargebacks",
+    "topic_compliance": "Compliance",
+    "topic_online_risk": "Online risk",
+}
+
+
 def typed_responses(raw: DataFrame) -> DataFrame:
     """One row per distinct ``row_id`` with parsed time, topic list and import flag."""
     return typed_rows(raw.dropDuplicates(["row_id"]))
@@ -61,6 +74,20 @@ def latest_profiles(typed: DataFrame) -> DataFrame:
     )
 
 
+def with_interests(people: DataFrame, responses: DataFrame) -> DataFrame:
+    """``people`` with ``has_profile`` and a 0/1 flag per topic, from the latest survey answer of address ``_key``."""
+    profiles = latest_profiles(typed_rows(responses)).select(
+        F.col("email_address").alias("_key"), "topics", F.lit(True).alias("_has")
+    )
+    flags = [
+        F.coalesce(F.array_contains("topics", option), F.lit(False)).cast("int").alias(col)
+        for col, option in TOPIC_OPTIONS.items()
+    ]
+    return people.join(profiles, "_key", "left").select(
+        *[people[c] for c in people.columns], F.coalesce(F.col("_has"), F.lit(False)).alias("has_profile"), *flags
+    )
+
+
 def resubmissions(typed: DataFrame) -> DataFrame:
     """People with at least two responses, with their count and first and last readable times."""
     keyed = typed.withColumn("_key", F.nullif(person_key(F.col("email_address")), F.lit("")))

@@ -15,8 +15,9 @@ from convene.operators import clustering as C
 from convene.operators import groups as G
 from convene.operators.common import materialize
 from convene.operators.identity import master_keys
+from convene.operators.survey import TOPIC_OPTIONS, with_interests
 from convene.plans._shared import table, written
-from convene.plans.identity import TOPIC_OPTIONS, guests_by_list, with_interests
+from convene.plans.identity import guests_by_list
 
 DEFAULT_SPLIT = (1, 3)
 

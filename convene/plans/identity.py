@@ -15,18 +15,6 @@ from convene.sources.tables import write_table
 
 GUEST_COLUMNS = ["guest_row_id", "guest_list", "email_address", "first_name", "last_name", "company", "checked_in"]
 
-# Topic flag columns of an attendee table and the survey option each one stands for.
-TOPIC_OPTIONS = {
-    "topic_fraud": "Fraud",
-    "topic_payments": "Payments",
-    "topic_identity": "Identity",
-    "topic_policy": "Policy",
-    "topic_machine_learning": "Machine learning",
-    "topic_chargebacks": "Chargebacks",
-    "topic_compliance": "Compliance",
-    "topic_online_risk": "Online risk",
-}
-
 
 def _event_of_list() -> Column:
     digits = F.regexp_extract("guest_list", r"^guests-([0-9]+)\z", 1)
@@ -163,20 +151,6 @@ def guest_list_match_rates(spark: SparkSession, root: str, list_id: str = DEFAUL
     return I.match_rates(_resolved(spark, root, list_id))
 
 
-def with_interests(people: DataFrame, responses: DataFrame) -> DataFrame:
-    """``people`` with ``has_profile`` and a 0/1 flag per topic, from the latest survey answer of address ``_key``."""
-    profiles = S.latest_profiles(S.typed_rows(responses)).select(
-        F.col("email_address").alias("_key"), "topics", F.lit(True).alias("_has")
-    )
-    flags = [
-        F.coalesce(F.array_contains("topics", option), F.lit(False)).cast("int").alias(col)
-        for col, option in TOPIC_OPTIONS.items()
-    ]
-    return people.join(profiles, "_key", "left").select(
-        *[people[c] for c in people.columns], F.coalesce(F.col("_has"), F.lit(False)).alias("has_profile"), *flags
-    )
-
-
 def event_attendee_profiles(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, event_id: int = 5040, out: str | None = None
 ) -> DataFrame:
@@ -194,5 +168,5 @@ def event_attendee_profiles(
     people = master.join(ids, "member_id", "left_semi").select(
         "member_id", "first_name", "last_name", "company", F.col("email_address").alias("_key")
     )
-    result = with_interests(people, table(spark, root, "survey_responses")).drop("_key")
+    result = S.with_interests(people, table(spark, root, "survey_responses")).drop("_key")
     return written(spark, result, f"attendees-{event_id}", out)
