@@ -2,8 +2,9 @@
 
 Trust and distrust spread over the links between hosts. A host that trusted hosts link to gains
 trust, as in a personalised PageRank from the trusted hosts; a host that links to blocked hosts
-gains distrust, which is the same walk over reversed links. Both are tables of one row per host,
-spread by joins with the table of links, so the graph may be of any size.
+gains distrust, which is the same walk over reversed links. What is known of a host itself never fades
+because of its links. Both are tables of one row per host, spread by joins with the table of links, so the
+graph may be of any size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from convene.operators.common import materialize
 from convene.session import table_path
 
-#: Share of a host's score that comes over its links rather than from its own seed.
+#: Share of a host's score that comes over its links rather than from its own seed, if that makes it higher.
 DAMPING = 0.85
 #: A host is blocked if its distrust reaches this and exceeds its trust.
 BLOCK_FROM = 0.5
@@ -84,8 +85,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """``host, trust, distrust`` for every host of ``seeds(host, trust, distrust)`` and ``links(source, target, n)``.
 
-    Seeds are the shares, from 0 to 1, of a host's own pages that are known to be good or bad. A host without
-    links to take trust or distrust from keeps its seed. Repeats until all scores have settled.
+    Seeds are the shares, from 0 to 1, of a host's own pages that are known to be good or bad. No score
+    is below its seed, so links to or from neutral hosts take nothing away. Repeats until all scores have settled.
     """
     ends = links.select(F.col("source").alias("host")).union(links.select("target"))
     zero = F.lit(0.0)
@@ -118,9 +119,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, s
             scores = own.select(
                 "host",
                 *[
-                    F.when(F.col(flow).isNull(), F.col(name))
-                    .otherwise((1 - damping) * F.col(name) + damping * F.col(flow))
-                    .alias(name)
+                    F.greatest(F.col(name), (1 - damping) * F.col(name) + damping * F.col(flow)).alias(name)
                     for name, flow in (("trust", "up"), ("distrust", "down"))
                 ],
             )

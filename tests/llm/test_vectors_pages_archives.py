@@ -58,6 +58,25 @@ def test_url_verdicts(spark):
     }
 
 
+def test_links_to_neutral_hosts_do_not_clear_a_host(spark):
+    pages = [
+        (1, "http://bad.net/", '<a href="http://plain.com/">'),
+        (2, "http://x.com/", '<a href="http://bad.net/">'),
+        (3, "http://plain.com/", '<a href="http://good.org/fr/">'),
+        (4, "http://good.org/fr/", '<a href="http://y.com/">'),
+        (5, "http://y.com/", '<a href="http://bad.net/1"> <a href="http://bad.net/2"> <a href="http://plain.com/">'),
+    ]
+    got = {r["host"]: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {host: r["verdict"] for host, r in got.items()} == {
+        "bad.net": "block",
+        "x.com": "block",
+        "plain.com": "allow",
+        "good.org": "allow",
+        "y.com": "allow",
+    }
+    assert got["bad.net"]["distrust"] == 1 and got["good.org"]["trust"] >= 1 and got["y.com"]["distrust"] > 0.5
+
+
 def test_damage_is_located(spark):
     # Made-up records; those of replica b at 70000 and c at 0 are deliberately damaged.
     rows = [(r, f"f{f}", o, bytearray(f"{f} {o}".encode())) for r in "abc" for f in range(3) for o in range(0, 200_000, 10_000)]
