@@ -21,8 +21,6 @@ from convene.session import table_path
 
 #: Hash buckets of the n-gram models.
 BUCKETS = 1 << 16
-#: About how many good texts the target model is counted over.
-SAMPLE = 20_000
 #: Share of all texts to select.
 SELECT = 0.5
 #: Words that a text's mean log ratio counts for, so that long texts don't decide by length alone.
@@ -46,13 +44,6 @@ def hashed_ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return buckets[order].astype(np.int64), counts + np.maximum(counts - 1, 0)
 
 
-def _some_of(good: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the ids in ``good``, chosen by a hash."""
-    good = good.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return good.where(chance < most / max(1, good.count())).withColumn("good", F.lit(True))
-
-
 def ngram_counts(docs: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all texts of ``docs(text, good)``, and in the good ones: an array of two rows.
 
@@ -110,17 +101,16 @@ def top_share(scored: DataFrame, key: str, share: float) -> float | None:
     return low
 
 
-def resample(
-    docs: DataFrame, good: DataFrame, share: float = SELECT, sample: int = SAMPLE, seed: int = SEED
-) -> DataFrame:
+def resample(docs: DataFrame, good: DataFrame, share: float = SELECT, seed: int = SEED) -> DataFrame:
     """Select about ``share`` of ``docs(doc_id, text)`` so that they resemble the texts whose ids are in ``good(doc_id)``.
 
-    The model of good texts is counted over about ``sample`` of them, that of raw text over all documents.
+    The model of good texts is counted over all of them, that of raw text over all documents.
     Returns ``doc_id, log_weight, key, selected`` for every document. Texts without words, and null ones, have
     weight 1. The noise depends on ``seed`` and the id only; repeated documents share their fate.
     """
-    known = F.broadcast(_some_of(good, sample))
-    named = docs.select("doc_id", "text").join(known, "doc_id", "left").withColumn("good", F.col("good").isNotNull())
+    known = good.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("good", F.lit(True))
+    # Always a merge join: no task holds all good ids, and cost grows evenly with the input.
+    named = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left").withColumn("good", F.col("good").isNotNull())
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(ngram_counts(named)))
 
     def compute(block: Block) -> dict[str, pa.Array]:

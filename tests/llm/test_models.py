@@ -64,6 +64,13 @@ def test_resampling_prefers_texts_like_the_good_ones(spark):
     assert out.log_weight[400] == out.log_weight[401] == 0
 
 
+def test_every_good_text_counts(spark):
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("kan"), "id").alias("text"))
+    # If all texts are good, both models are the same and no text weighs more than another.
+    weights = quality.resample(docs, docs.select("doc_id")).agg(F.min("log_weight"), F.max("log_weight")).first()
+    assert tuple(weights) == (0, 0)
+
+
 def test_top_share_is_exact(spark):
     for values in ([1.0] * 9, [float(i * i) for i in range(101)], [0.0, 1e-300, 1e300, -5.0]):
         table = spark.createDataFrame([(v,) for v in values], "key double")
