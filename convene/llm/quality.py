@@ -23,8 +23,6 @@ from convene.session import table_path
 BUCKETS = 1 << 16
 #: Share of all texts to select.
 SELECT = 0.5
-#: Words that a text's mean log ratio counts for, so that long texts don't decide by length alone.
-EVIDENCE = 100
 SEED = 17
 
 _SMOOTHING = 0.5
@@ -116,8 +114,7 @@ def resample(docs: DataFrame, good: DataFrame, share: float = SELECT, seed: int
     def compute(block: Block) -> dict[str, pa.Array]:
         buckets, counts = hashed_ngrams(block)
         text = np.repeat(np.arange(len(block)), counts)
-        sums = np.bincount(text, ratios.value[buckets], len(block))
-        return {"log_weight": pa.array(EVIDENCE * sums / np.maximum(counts, 1))}
+        return {"log_weight": pa.array(np.bincount(text, ratios.value[buckets], len(block)))}
 
     weighed = with_results(docs, "found", "log_weight double", compute, keep=["doc_id"])
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)

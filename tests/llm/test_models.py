@@ -1,7 +1,9 @@
 """Models trained on made-up texts and tried on others."""
 
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from convene.llm import language, quality, toxicity
@@ -71,6 +73,15 @@ def test_every_good_text_counts(spark):
     assert tuple(weights) == (0, 0)
 
 
+def test_weight_is_the_ratio_of_probabilities(spark):
+    docs = spark.createDataFrame([(i, "lo" if i % 2 else "kan") for i in range(20)] + [(20, "kan, kan")], "doc_id int, text string")
+    got = {r["doc_id"]: r["log_weight"] for r in quality.resample(docs, docs.where("text = 'kan'").select("doc_id")).collect()}
+    # Among n-grams, "kan" is 10 of 10 good ones and 12 of 23 in all, "lo" 0 and 10, "kan kan" 0 and 1.
+    rest = quality.BUCKETS / 2
+    kan, lo, pair = (math.log((a + 0.5) / (10 + rest) / ((b + 0.5) / (23 + rest))) for a, b in ((10, 12), (0, 10), (0, 1)))
+    assert [got[0], got[1], got[20]] == pytest.approx([kan, lo, 2 * kan + pair])
+
+
 def test_top_share_is_exact(spark):
     for values in ([1.0] * 9, [float(i * i) for i in range(101)], [0.0, 1e-300, 1e300, -5.0]):
         table = spark.createDataFrame([(v,) for v in values], "key double")
