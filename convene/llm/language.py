@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convene.llm.text import LOWER, Block, text_blocks, with_results
+from convene.llm.text import LOWER, Block, byte_hashes, mixed, with_results
 from convene.session import table_path
 
 #: About how many texts of each language the network is trained on, and windows of each of them.
@@ -120,28 +120,37 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def _some_windows(block: Block) -> dict[str, pa.Array]:
+    """Up to ``SAMPLE_WINDOWS`` windows of each text, chosen by a hash from all of it."""
+    rows, first = windows(block.data, block.bounds)
+    counts = np.diff(np.r_[first, len(rows)])
+    text = np.repeat(np.arange(len(first)), counts)
+    number = np.arange(len(rows)) - first[text]
+    own = byte_hashes(block.data, block.bounds[:-1], block.bounds[1:])
+    order = np.lexsort((mixed(own[text] + number.astype(np.uint64)), text))
+    taken = pa.array([row.tobytes() for row in rows[order[number < SAMPLE_WINDOWS]]], pa.binary())
+    ends = np.cumsum(np.minimum(counts, SAMPLE_WINDOWS))
+    return {"windows": pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), taken)}
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
     """Train the network on about ``sample`` texts of each language, chosen by a hash of their ids.
 
-    Leaves out held-out documents and rows with a null id, language or text. None if nothing is left.
+    Learns from windows anywhere in these texts. Leaves out held-out documents and rows with a null id, language
+    or text. None if nothing is left.
     """
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     sizes = known.groupBy("lang").count().withColumn("share", sample / F.col("count"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = known.join(F.broadcast(sizes), "lang").where(chance < F.col("share"))
-    # Enough text for the windows taken from each; the texts to be judged are read whole.
-    start = F.substring("text", 1, 4 * SAMPLE_WINDOWS * WINDOW).alias("text")
-    found = sorted(chosen.select("lang", start).collect())
+    cut = with_results(chosen, "some", "windows array<binary>", _some_windows, keep=["lang"])
+    found = sorted(cut.select("lang", F.explode("some.windows").alias("window")).collect())
     if not found:
         return None
     languages = sorted({r["lang"] for r in found})
-    blocks = text_blocks(iter([pa.record_batch({"text": [r["text"] for r in found]})]), size=1 << 40)
-    block = next(blocks)
-    rows, first = windows(block.data, block.bounds)
-    text = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(rows)]))
-    taken = np.arange(len(rows)) - first[text] < SAMPLE_WINDOWS
+    rows = np.frombuffer(b"".join(r["window"] for r in found), np.uint8).reshape(len(found), -1)
     network = ByteNetwork(languages)
-    network.fit(rows[taken], np.array([languages.index(r["lang"]) for r in found])[text[taken]])
+    network.fit(rows, np.array([languages.index(r["lang"]) for r in found]))
     return network
 
 

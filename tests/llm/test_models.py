@@ -56,6 +56,19 @@ def test_languages(spark, tmp_path):
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (500, 501, 502))
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    # Made-up texts that differ only after a long heading.
+    heading = "kolo mano " * 150
+    rows = []
+    for i in range(400):
+        pick = random.Random(i)
+        words = ["".join(pick.choice("klmnrst") + pick.choice("iuy" if i % 2 else "aeo") for _ in range(3)) for _ in range(600)]
+        rows.append((i, heading + " ".join(words), "bb" if i % 2 else "aa"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_languages(docs, language.fit_languages(docs), "found", ["doc_id", "lang"]).where(language.held_out())
+    assert found.select(F.avg((F.col("found.lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     good = [(i, " ".join(random.Random(i).choices(WORDS[:12], k=30))) for i in range(200)]
     junk = [(i, " ".join(random.Random(i).choices(WORDS[12:], k=30))) for i in range(200, 400)]
