@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash, found with a Gray-order hierarchical index.
+"""Near-duplicate documents by SimHash, found in groups that share bits; large groups have a Gray-order hierarchical index.
 
 Equal fingerprints are merged first, so copies cost nothing further. Two fingerprints that
 differ in at most d bits agree on all but d of any equal pieces of their bits. So each
@@ -6,7 +6,7 @@ fingerprint joins one group for every choice of d pieces to leave out, under the
 other pieces, and all pairs to be found meet in some group. The bits left free bound how
 many fingerprints a group can hold, whatever the data.
 
-Each group is indexed by its own task: fingerprints sorted by Gray rank lie next to similar
+Small groups are compared directly. Each larger one is indexed by its own task: fingerprints sorted by Gray rank lie next to similar
 ones, runs of them form nodes that store the bits all members share, and runs of nodes form
 upper nodes in the same way. A search compares with the shared bits first, adds up the
 differences on the way down, and drops a whole node once they exceed the limit.
