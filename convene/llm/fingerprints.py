@@ -62,25 +62,27 @@ def merged_by(docs: DataFrame, keys: list[str], column: str, hashes: int = HASHE
     return kept.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(column))
 
 
-def _shared(one: Column, other: Column, hashes: int, of: Column | None = None) -> Column:
-    """Of an even sample of both texts' shingles, or of those in ``of``, the share that both have; 1 if there are none."""
+def _share(sample: Column, one: Column, other: Column) -> Column:
+    """The share of ``sample`` that both fingerprints have; 1 if there is none as both are empty, null if it is out of reach."""
 
-    def share(sample: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(sample, one), other))
-        return F.when(F.size(sample) == 0, 1.0).otherwise(both / F.size(sample))
+    def share(own: Column) -> Column:
+        both = F.size(F.array_intersect(F.array_intersect(own, one), other))
+        return F.when(F.size(own) > 0, both / F.size(own)).when(F.size(one) == 0, 1.0)
 
-    sample = merged(one, other, hashes=hashes)
-    return _let(sample if of is None else F.array_intersect(sample, of), share)
+    return _let(sample, share)
 
 
 def resemblance(one: Column, other: Column, hashes: int = HASHES) -> Column:
-    """Shingles that both texts have as a share of those that either has, estimated to about 0.04."""
-    return _shared(one, other, hashes)
+    """Shingles that both texts have as a share of those that either has, estimated to about 0.04; 1 for two empty texts."""
+    return _share(merged(one, other, hashes=hashes), one, other)
 
 
 def containment(one: Column, other: Column, hashes: int = HASHES) -> Column:
-    """The share of the first text's shingles that the other has, too."""
-    return _shared(one, other, hashes, one)
+    """The share of the first text's shingles that the other has, too; 1 if the first is empty.
+
+    The shorter the first text is beside the other, the fewer of its shingles are in the common sample. Null if none is.
+    """
+    return _share(F.array_intersect(merged(one, other, hashes=hashes), one), one, other)
 
 
 def shingle_count(print_: Column, hashes: int = HASHES) -> Column:

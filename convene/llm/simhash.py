@@ -1,12 +1,11 @@
-"""Near-duplicate documents by SimHash, found in groups that share bits; large groups have a Gray-order hierarchical index.
+"""Near-duplicate documents by SimHash, searched with a Gray-order hierarchical index.
 
 Equal fingerprints are merged first, so copies cost nothing further. Two fingerprints that
-differ in at most d bits agree on all but d of any equal pieces of their bits. So each
-fingerprint joins one group for every choice of d pieces to leave out, under the bits of the
-other pieces, and all pairs to be found meet in some group. The bits left free bound how
-many fingerprints a group can hold, whatever the data.
+differ in at most d bits agree on one of d + 1 pieces of their bits. So each fingerprint joins one group for
+every piece, and all pairs to be found meet in some group. A group shares only as many bits of its piece as
+leave a few thousand fingerprints in it; where more than that are alike, it shares the whole piece.
 
-Small groups are compared directly. Each larger one is indexed by its own task: fingerprints sorted by Gray rank lie next to similar
+Each group is indexed: fingerprints sorted by Gray rank lie next to similar
 ones, runs of them form nodes that store the bits all members share, and runs of nodes form
 upper nodes in the same way. A search compares with the shared bits first, adds up the
 differences on the way down, and drops a whole node once they exceed the limit.
@@ -15,8 +14,8 @@ Groups return links to one member each, not pairs, and the links' components are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -34,12 +33,10 @@ from convene.session import table_path
 SHINGLE = 3
 #: Most bits in which two fingerprints may differ to be linked.
 MAX_BITS = 2
-#: Pieces that a fingerprint is cut into to form groups.
-PIECES = 6
+#: Fingerprints in a group, about.
+GROUP = 2048
 #: Members of a node in the index.
 FANOUT = 16
-#: Groups below this size are compared directly.
-SMALL = 24
 
 _SEED = 42
 _EVERY_8TH = np.uint64(0x0101010101010101)
@@ -128,13 +125,7 @@ class GrayIndex:
 
 def group_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links (a, b) that connect the fingerprints of one group as all its near pairs would."""
-    if len(prints) < SMALL:
-        ordered = prints
-        a, b = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= max_bits, 1))
-        lots: Iterator[tuple[np.ndarray, np.ndarray]] = iter([(a, b)])
-    else:
-        index = GrayIndex(prints)
-        ordered, lots = index.prints, index.pairs(max_bits)
+    index = GrayIndex(prints)
     root = np.arange(len(prints))
 
     def find(x: int) -> int:
@@ -143,37 +134,46 @@ def group_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         return x
 
     links = []
-    for a, b in lots:
+    for a, b in index.pairs(max_bits):
         different = root[a] != root[b]
         for x, y in zip(a[different].tolist(), b[different].tolist(), strict=True):
             x, y = find(x), find(y)
             if x != y:
                 root[max(x, y)] = min(x, y)
                 links.append((x, y))
-    signed = ordered.view(np.int64)
+    signed = index.prints.view(np.int64)
     return [(int(signed[x]), int(signed[y])) for x, y in links]
 
 
-def _group_keys(max_bits: int, pieces: int):
-    """For every choice of ``max_bits`` pieces to leave out: the choice's number and the other pieces' bits."""
-    edges = np.linspace(0, 64, pieces + 1).round().astype(int).tolist()
-    keys = []
-    for number, out in enumerate(combinations(range(pieces), max_bits)):
-        mask = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in range(pieces) if i not in out)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.struct(F.lit(number).alias("choice"), F.col("bits").bitwiseAND(F.lit(signed)).alias("shared")))
-    return F.explode(F.array(*keys))
-
-
-def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, pieces: int = PIECES) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _groups(prints: DataFrame, max_bits: int, size: int) -> DataFrame:
+    """Fingerprints that may be near each other: ``members``, lists of about ``size`` that share bits of one piece."""
+    shared = math.ceil(math.log2(max(1.0, prints.count() / size)))
+    edges = np.linspace(0, 64, max_bits + 2).round().astype(int).tolist()
+    pieces = []
+    for number, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
+        some = min(high, low + shared)
+        pieces.append(
+            F.struct(
+                F.lit(number).alias("piece"),
+                F.col("bits").bitwiseAND(F.lit(_signed((1 << some) - (1 << low)))).alias("some"),
+                F.col("bits").bitwiseAND(F.lit(_signed((1 << high) - (1 << low)))).alias("whole"),
+            )
+        )
+    rows = prints.select("bits", F.inline(F.array(*pieces)))
+    crowded = rows.groupBy("piece", "some").count().where(F.col("count") > 4 * size)
+    rows = rows.join(crowded, ["piece", "some"], "left")
+    own = F.when(F.col("count").isNotNull(), F.col("whole")).alias("own")
+    groups = rows.groupBy("piece", "some", own).agg(F.collect_list("bits").alias("members"))
+    return groups.where(F.size("members") > 1).select("members")
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, size: int = GROUP) -> DataFrame:
     """Links (a, b) whose components are those of all pairs in ``prints(bits)`` up to ``max_bits`` bits apart."""
-    groups = (
-        prints.select("bits", _group_keys(max_bits, pieces).alias("key"))
-        .groupBy("key")
-        .agg(F.collect_list("bits").alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
-    )
+    groups = _groups(prints, max_bits, size)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -122,7 +122,7 @@ def near_words(words: DataFrame) -> DataFrame:
     Returns ``word, n, near, n_near``, each pair in both orders. Expects each word once; a letter is a code point.
     """
     ways = _both_ways(words)
-    edges = materialize(_edges(ways).repartition("level").sortWithinPartitions("level"))
+    edges = materialize(_edges(ways).sortWithinPartitions("level"))
     states, found, level = _first_states(ways), None, 0
     while True:
         reached = materialize(_next_states(states, edges.where(F.col("level") == level).drop("level")))

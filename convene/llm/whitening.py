@@ -108,7 +108,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
 
     Directions in which the vectors don't vary are no components, so there may be fewer than asked for.
     """
-    n, *sums = map(int, _added_up(vectors, lambda x: [len(x), *x.sum(axis=0).tolist()])) or [0]
+    n, *sums = map(int, _added_up(vectors, lambda x: [len(x), *x.sum(axis=0).tolist()]) or [0])
     if not n:
         return None
     totals = np.array(sums, np.int64)

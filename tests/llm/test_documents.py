@@ -1,5 +1,6 @@
 """Operators on repeated text, against brute-force versions."""
 
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from convene.llm.decontaminate import is_contaminated, passage_matches, without_contaminated
 from convene.llm.repeats import WINDOW, cut_repeats, without_repeats
-from convene.llm.simhash import GrayIndex, near_duplicates, one_per_group
+from convene.llm.simhash import GrayIndex, near_duplicates, near_fingerprints, one_per_group
 from tests.llm.conftest import prose
 
 
@@ -119,3 +120,29 @@ def test_empty_tables(spark, odd_documents):
     assert cut_repeats(none).count() == 0
     assert without_contaminated(none, benchmark).count() == 0
     assert without_contaminated(odd_documents, benchmark).count() == odd_documents.count()
+
+
+@pytest.mark.parametrize("size", [4, 64, 4096])
+def test_linked_fingerprints_equal_comparing_all(spark, size):
+    pick = random.Random(size)
+    prints = [pick.getrandbits(64) for _ in range(400)]
+    # Crowds that share a piece of their bits, and near copies of some fingerprints.
+    prints += [prints[0] & ~0xFFFFF | pick.getrandbits(20) for _ in range(200)]
+    prints += [prints[i] ^ 1 << pick.randrange(64) ^ 1 << pick.randrange(64) for i in range(100)]
+    prints = sorted(set(prints))
+    rows = [(p - (1 << 64) if p >> 63 else p,) for p in prints]
+    links = near_fingerprints(spark.createDataFrame(rows, "bits long"), size=size).collect()
+
+    def groups(pairs):
+        root = {p: p for p in prints}
+        for a, b in pairs:
+            old, new = root[a], root[b]
+            root = {p: new if r == old else r for p, r in root.items()}
+        found = {}
+        for p, r in root.items():
+            found.setdefault(r, set()).add(p)
+        return {frozenset(g) for g in found.values()}
+
+    near = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if (a ^ b).bit_count() <= 2]
+    assert all(((r["a"] ^ r["b"]) & (1 << 64) - 1).bit_count() <= 2 for r in links)
+    assert groups((r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in links) == groups(near)
