@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convene.operators.common import materialize
 
+#: Squared distances are compared to this many decimals, so that rounding in sums never decides a tie.
+DECIMALS = 10
+#: Rounds of one job. Their plan grows with them.
+ROUNDS = 5
+
+
 def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
@@ -23,20 +29,12 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _distances(centres_col: str = "centres"):
-    return F.transform(
-        centres_col, lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"), c["cid"].alias("cid"))
+def nearest():
+    """``d`` and ``cid`` of the vector's nearest centre; ties go to the smallest ``cid``."""
+    near = F.transform(
+        "centres", lambda c: F.struct(F.round(_sq_dist(F.col("features"), c["centre"]), DECIMALS).alias("d"), c["cid"].alias("cid"))
     )
-
-
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each vector's nearest centre; a vector keeps its current centre unless another is strictly nearer."""
-    joined = points.join(centres, "event_id")
-    dists = _distances()
-    best = F.array_min(dists)
-    own_d = F.element_at(F.filter(dists, lambda s: s["cid"] == F.col("cid")), 1)["d"]
-    new_cid = F.when(F.col("cid").isNotNull() & (own_d <= best["d"]), F.col("cid")).otherwise(best["cid"])
-    return joined.select("event_id", "features", "w", F.col("cid").alias("_old"), new_cid.alias("cid"))
+    return F.array_min(near)
 
 
 def _race_key(seed: int, step: int, weight):
@@ -46,11 +44,6 @@ def _race_key(seed: int, step: int, weight):
     return weight / (-F.log(u))
 
 
-def _listed(centres: DataFrame) -> DataFrame:
-    """``centres(event_id, cid, centre)`` as one row per event with the list of its centres, k at most."""
-    return centres.groupBy("event_id").agg(F.collect_list(F.struct("cid", "centre")).alias("centres"))
-
-
 def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
     """k-means++ seeding per event, made repeatable by seeded hashing instead of random draws.
 
@@ -60,23 +53,52 @@ def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
     distinct vectors get one centre per vector. Returns ``event_id, centres``.
     """
     weight = F.col("w").cast("double")
-    chosen = None
-    for step in range(k):
-        scored = vecs if chosen is None else vecs.join(_listed(chosen), "event_id")
-        distance = F.lit(1.0) if chosen is None else F.array_min(_distances())["d"]
-        pick = scored.where(distance > 0).groupBy("event_id").agg(
-            F.max_by("features", _race_key(seed, step, weight * distance)).alias("centre")
+    centres = vecs.groupBy("event_id").agg(F.max_by("features", _race_key(seed, 0, weight)).alias("next"))
+    centres = centres.select("event_id", F.array(F.struct(F.lit(0).alias("cid"), F.col("next").alias("centre"))).alias("centres"))
+    for step in range(1, k):
+        distance = nearest()["d"]
+        key = F.when(distance > 0, _race_key(seed, step, weight * distance))
+        picked = vecs.join(centres, "event_id").groupBy("event_id").agg(
+            F.any_value("centres").alias("centres"), F.max_by("features", key).alias("next")
         )
-        pick = materialize(pick.select("event_id", F.lit(step).alias("cid"), "centre"))
-        chosen = pick if chosen is None else chosen.union(pick)
-    return _listed(chosen)
+        grown = F.array_append("centres", F.struct(F.lit(step).alias("cid"), F.col("next").alias("centre")))
+        centres = picked.select("event_id", F.when(F.col("next").isNull(), F.col("centres")).otherwise(grown).alias("centres"))
+    return centres
+
+
+def _means(dim: int, k: int):
+    """The weighted mean of the vectors of each ``cid``, as an aggregate: ``cid, centre`` of all that have any."""
+    own = [f"CASE WHEN cid = {c} THEN w END" for c in range(k)]
+    means = [", ".join(f"sum(features[{i}] * {own[c]}) / sum({own[c]})" for i in range(dim)) for c in range(k)]
+    found = ", ".join(f"struct({c} AS cid, array({means[c]}) AS centre)" for c in range(k))
+    return F.expr(f"filter(array({found}), c -> c.centre[0] IS NOT NULL)")
 
 
-def _means(assigned: DataFrame, dim: int) -> DataFrame:
-    """Each event's centres: the weighted mean vector of each of its clusters."""
-    w = F.col("w").cast("double")
-    mean = F.array(*[F.sum(F.col("features")[i] * w) / F.sum(w) for i in range(dim)])
-    return _listed(assigned.groupBy("event_id", "cid").agg(mean.alias("centre")))
+def _settled():
+    """Whether a round left all centres where they were, but for rounding."""
+    close = F.zip_with("before", "centres", lambda a, b: (a["cid"] == b["cid"]) & (_sq_dist(a["centre"], b["centre"]) < 1e-20))
+    return (F.size("before") == F.size("centres")) & F.forall(close, lambda same: same)
+
+
+def kmeans_centres(vecs: DataFrame, dim: int, k: int, seed: int) -> DataFrame:
+    """Each event's settled centres (``event_id, centres``) of the weighted vectors ``vecs(event_id, features, w)``.
+
+    A job runs several rounds and writes the centres only, one row an event. Events whose centres
+    stay where they are take no part in later rounds.
+    """
+    centres, done = _seed_centres(vecs, k, seed), None
+    placed, before, means = nearest()["cid"].alias("cid"), F.any_value("centres").alias("before"), _means(dim, k).alias("centres")
+    while True:
+        for _ in range(ROUNDS):
+            own = vecs.join(centres.select("event_id", "centres"), "event_id").select("*", placed)
+            centres = own.groupBy("event_id").agg(before, means)
+        centres = materialize(centres.select("event_id", "centres", _settled().alias("settled")))
+        settled = centres.where("settled")
+        done = settled if done is None else done.unionByName(settled)
+        centres = centres.where("not settled")
+        if centres.isEmpty():
+            return done.select("event_id", "centres")
+        vecs = vecs.join(centres.select("event_id"), "event_id", "left_semi")
 
 
 def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -> DataFrame:
@@ -85,25 +107,20 @@ def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -
     ``points`` holds ``attendee_id, event_id, features`` (array<double> of ``dim``
     values). Attendees with the same vector always share a group, so the rounds
     run on each event's distinct vectors weighted by how many attendees share
-    them; their number is bounded by the feature values, not by attendance.
-    Seeding is k-means++ with seeded hashing. Each round is one job: it joins the
-    means of the round before, assigns vectors to the nearest, counts those that
-    moved and writes the result. Centres stay in Spark, which broadcasts them only while they are
-    small. Rounds repeat until no vector moves, so the result is a fixed
+    them. Seeding is k-means++ with seeded hashing. Centres stay in Spark, which broadcasts them only while they are
+    small. Rounds repeat until no centre moves, so the result is a fixed
     point: every attendee is at least as near its own group's mean as any
     other's. Groups are numbered by their smallest attendee id.
     """
     base = points.select("attendee_id", "event_id", "features")
     vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
-    state, centres = vecs.withColumn("cid", F.lit(None).cast("int")), _seed_centres(vecs, k, seed)
-    moved = F.count(F.when(~F.col("_old").eqNullSafe(F.col("cid")), 1)).alias("moved")
-    while True:
-        counted = Observation()
-        state = materialize(_assign(state, centres).observe(counted, moved)).drop("_old")
-        if not counted.get["moved"]:
-            break
-        centres = _means(state, dim)
-    labelled = base.join(state.select("event_id", "features", "cid"), ["event_id", "features"])
+    centres = kmeans_centres(vecs, dim, k, seed)
+    labelled = base.join(centres, "event_id").select("attendee_id", "event_id", nearest()["cid"].alias("cid"))
+    return numbered_groups(labelled)
+
+
+def numbered_groups(labelled: DataFrame) -> DataFrame:
+    """``attendee_id, event_id, group_no`` from ``cid``, numbering each event's groups by their smallest attendee id."""
     first_ids = labelled.groupBy("event_id", "cid").agg(F.min("attendee_id").alias("_first"))
     numbered = first_ids.withColumn(
         "group_no", F.row_number().over(Window.partitionBy("event_id").orderBy("_first")).cast("int")

@@ -237,6 +237,27 @@ def company_mixing(grouped: DataFrame) -> DataFrame:
     )
 
 
+def table_briefings(seated: DataFrame, cols: list[str]) -> DataFrame:
+    """Who sits at each table and what interests them, from ``split_to_size`` output.
+
+    A table holds a few people, whose ids are listed. ``top_topics`` compares whole counts, so all ties are kept.
+    """
+    tables = seated.groupBy("event_id", "group_no").agg(
+        F.min("learned_group").alias("learned_group"),
+        F.sort_array(F.collect_list("attendee_id")).alias("attendee_ids"),
+        F.count(F.lit(1)).alias("n"),
+        (F.count_distinct("company") + F.max(F.col("company").isNull().cast("int"))).cast("long").alias("n_companies"),
+        F.array(*[F.struct(F.lit(c).alias("topic"), F.sum(c).alias("s")) for c in sorted(cols)]).alias("_topics"),
+    )
+    most = F.array_max(F.transform("_topics", lambda t: t["s"]))
+    shares = F.transform("_topics", lambda t: F.struct(t["topic"], F.lit(100.0) * t["s"] / F.col("n")))
+    top = F.transform(F.filter("_topics", lambda t: t["s"] == F.col("_most")), lambda t: t["topic"])
+    return tables.withColumn("_most", most).select(
+        "event_id", "group_no", "learned_group", "attendee_ids", "n", "n_companies",
+        F.map_from_entries(shares).alias("topic_pct"), top.alias("top_topics"),
+    )
+
+
 def attendee_label(first: str = "first_name", last: str = "last_name") -> Column:
     """'First Last', null when either part is null."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))

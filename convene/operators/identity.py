@@ -151,16 +151,13 @@ def duplicate_key_values(members: DataFrame, list_id: str | None = None) -> Data
     return exploded.groupBy(*within, "key_name", "key_value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def fanout_audit(candidates: DataFrame) -> DataFrame:
-    """Per tier: guest rows against rows of the unreduced left join (k matches count k, none counts 1)."""
+def fanout_audit(candidates: DataFrame, tiers: tuple[str, ...] = TIERS) -> DataFrame:
+    """Per tier that ran: guest rows against rows of the unreduced left join (k matches count k, none counts 1)."""
     one = F.lit(1).cast("long")
     agg = candidates.agg(
-        F.count(F.lit(1)).alias("n_input"),
-        F.sum(F.greatest("n_email", one)).alias("email"),
-        F.sum(F.greatest("n_email2", one)).alias("email2"),
-        F.sum(F.greatest("n_name", one)).alias("name"),
+        F.count(F.lit(1)).alias("n_input"), *[F.sum(F.greatest(f"n_{tier}", one)).alias(tier) for tier in tiers]
     )
-    long = agg.unpivot("n_input", ["email", "email2", "name"], "tier", "n_joined")
+    long = agg.unpivot("n_input", list(tiers), "tier", "n_joined")
     n_joined = F.coalesce(F.col("n_joined"), F.lit(0)).cast("long")
     return long.select("tier", "n_input", n_joined.alias("n_joined"), (n_joined > F.col("n_input")).alias("exploded"))
 

@@ -9,7 +9,7 @@ from convene.operators import events as E
 from convene.operators import orders as O
 from convene.plans._shared import table, written
 from convene.plans.identity import guests_by_list
-from convene.plans.orders import buyers_by_order
+from convene.plans.orders import member_order_lines
 from convene.session import work_path
 from convene.sources.tables import write_table
 
@@ -43,10 +43,6 @@ def event_capacity_use(spark: SparkSession, root: str) -> DataFrame:
 def event_turnout(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduled event, how many members held tickets, came, stayed away or came without one."""
     labelled = E.event_labels(table(spark, root, "event_schedule"))
-    lines = O.order_lines(O.current_orders(table(spark, root, "ticket_orders")), keep=("store_id",))
-    tickets = lines.where(F.col("date_label").isNotNull()).select(
-        "order_id", "store_id", "date_label", "event_name"
-    )
-    buyers = buyers_by_order(spark, root).where(F.col("member_id").isNotNull()).select("order_id", "member_id")
+    tickets = member_order_lines(spark, root).where(F.col("date_label").isNotNull())
     guests = guests_by_list(spark, root).where(F.col("checked_in") & F.col("member_id").isNotNull())
-    return E.turnout(labelled, tickets.join(buyers, "order_id"), guests.select("event_id", "member_id"))
+    return E.turnout(labelled, tickets, guests.select("event_id", "member_id"))

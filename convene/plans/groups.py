@@ -1,7 +1,8 @@
 """Jobs over event attendees: features, discussion groups and group reports.
 
-Reports that need groups before clustering has run use stand-in groups: one
-plus the sum of five topic flags.
+``discussion_groups`` clusters once and writes its groups; reports given that folder as ``groups``
+read them. Without it, reports on learned groups cluster first, and the others use
+stand-in groups: one plus the sum of five topic flags.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from convene.operators.identity import master_keys
 from convene.operators.survey import TOPIC_OPTIONS, with_interests
 from convene.plans._shared import table, written
 from convene.plans.identity import guests_by_list
+from convene.session import work_path
+from convene.sources.tables import write_table
 
 DEFAULT_SPLIT = (1, 3)
 
@@ -26,6 +29,11 @@ def _attendees(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "attendees")
 
 
+def _groups(spark: SparkSession, root: str, groups: str | None) -> DataFrame:
+    """The attendee table that ``discussion_groups`` wrote to ``groups``, or else attendees in stand-in groups."""
+    return spark.read.parquet(groups) if groups else G.stand_in_groups(_attendees(spark, root))
+
+
 def _with_features(att: DataFrame, scaling: float = 0.1, seed: int = G.SPLIT_SEED) -> DataFrame:
     cols = G.topic_columns(att)
     spread = G.company_spread(att, scaling, seed)
@@ -67,8 +75,12 @@ def _grouped(attendees: DataFrame, k: int, scaling: float = 0.1) -> DataFrame:
     return feats.drop("features").join(groups, ["attendee_id", "event_id"])
 
 
-def _learned_groups(spark: SparkSession, root: str, k: int, out: str | None = None) -> DataFrame:
-    """Cluster each event's attendees and write the attendee table with each one's group."""
+def _learned_groups(
+    spark: SparkSession, root: str, k: int, out: str | None = None, groups: str | None = None
+) -> DataFrame:
+    """The attendee table with each one's discussion group: the one at ``groups``, or else a new one, which is written."""
+    if groups:
+        return spark.read.parquet(groups)
     return written(spark, _grouped(_attendees(spark, root), k), "discussion_groups", out)
 
 
@@ -78,65 +90,69 @@ def discussion_groups(spark: SparkSession, root: str, k: int = 5, out: str | Non
     return learned.select("attendee_id", "event_id", "company_dissimilarity", "group_no")
 
 
-def discussion_group_topics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def discussion_group_topics(spark: SparkSession, root: str, k: int = 5, groups: str | None = None) -> DataFrame:
     """Topic popularity and top topics of the learned discussion groups, to name each group and brief its host."""
-    learned = _learned_groups(spark, root, k)
+    learned = _learned_groups(spark, root, k, groups=groups)
     popularity = G.topic_popularity(learned, G.topic_columns(_attendees(spark, root)))
     counts = popularity.select("event_id", "group_no", "topic", F.col("_n").alias("n"), F.col("_s").alias("n_interested"))
     return counts.join(G.top_topics(popularity), ["event_id", "group_no", "topic"])
 
 
-def group_sizes(spark: SparkSession, root: str) -> DataFrame:
+def group_sizes(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """Size of each non-empty group per event."""
-    return G.group_sizes(G.stand_in_groups(_attendees(spark, root)))
+    return G.group_sizes(_groups(spark, root, groups))
 
 
-def group_topic_popularity(spark: SparkSession, root: str) -> DataFrame:
+def group_topic_popularity(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """Percentage of each group interested in each selected topic."""
     att = _attendees(spark, root)
-    return G.topic_popularity(G.stand_in_groups(att), G.topic_columns(att)).select(
+    return G.topic_popularity(_groups(spark, root, groups), G.topic_columns(att)).select(
         "event_id", "group_no", "topic", "pct"
     )
 
 
-def group_top_topics(spark: SparkSession, root: str) -> DataFrame:
+def group_top_topics(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """Each group's most popular topics and each topic's most interested groups, ties included."""
     att = _attendees(spark, root)
-    return G.top_topics(G.topic_popularity(G.stand_in_groups(att), G.topic_columns(att)))
+    return G.top_topics(G.topic_popularity(_groups(spark, root, groups), G.topic_columns(att)))
 
 
-def split_one_group(spark: SparkSession, root: str, g: int = 3, seed: int = G.SPLIT_SEED) -> DataFrame:
+def split_one_group(
+    spark: SparkSession, root: str, g: int = 3, seed: int = G.SPLIT_SEED, groups: str | None = None
+) -> DataFrame:
     """Split group ``g`` of each event into random halves."""
-    grouped = G.stand_in_groups(_attendees(spark, root)).select("attendee_id", "event_id", "group_no")
+    grouped = _groups(spark, root, groups).select("attendee_id", "event_id", "group_no")
     return G.split_group(grouped, g, seed)
 
 
 def split_discussion_groups(
-    spark: SparkSession, root: str, labels=DEFAULT_SPLIT, seed: int = G.SPLIT_SEED
+    spark: SparkSession, root: str, labels=DEFAULT_SPLIT, seed: int = G.SPLIT_SEED, groups: str | None = None
 ) -> DataFrame:
     """Split several groups at once, named by their original labels."""
-    grouped = G.stand_in_groups(_attendees(spark, root)).select("attendee_id", "event_id", "group_no")
+    grouped = _groups(spark, root, groups).select("attendee_id", "event_id", "group_no")
     return G.split_groups(grouped, labels, seed)
 
 
-def balanced_group_splitting(spark: SparkSession, root: str, max_size: int = 12) -> DataFrame:
+def balanced_group_splitting(
+    spark: SparkSession, root: str, max_size: int = 12, groups: str | None = None
+) -> DataFrame:
     """Final group sizes after splitting each event's largest group until none exceeds ``max_size``."""
-    sizes = G.group_sizes(G.stand_in_groups(_attendees(spark, root)))
+    sizes = G.group_sizes(_groups(spark, root, groups))
     return G.balanced_sizes(sizes, max_size)
 
 
-def group_map_2d(spark: SparkSession, root: str) -> DataFrame:
+def group_map_2d(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """Two-dimensional map of each event's attendees by the first two principal components."""
-    att = G.stand_in_groups(_attendees(spark, root))
-    feats = _with_features(att).select(
+    att = _groups(spark, root, groups)
+    feats = _with_features(att.drop("company_dissimilarity")).select(
         "attendee_id", "event_id", G.attendee_label().alias("label"), "group_no", "company_dissimilarity", "features"
     )
     return C.pca_2d(feats, dim=len(G.topic_columns(att)) + 1).select("attendee_id", "event_id", "label", "group_no", "company_dissimilarity", "x", "y")
 
 
-def group_company_mixing(spark: SparkSession, root: str) -> DataFrame:
+def group_company_mixing(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """How well each group mixes employers."""
-    return G.company_mixing(G.stand_in_groups(_attendees(spark, root)))
+    return G.company_mixing(_groups(spark, root, groups))
 
 
 def company_distance_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -144,33 +160,52 @@ def company_distance_summary(spark: SparkSession, root: str) -> DataFrame:
     return G.company_distance_summary(_attendees(spark, root))
 
 
-def group_colleague_counts(spark: SparkSession, root: str) -> DataFrame:
+def group_colleague_counts(spark: SparkSession, root: str, groups: str | None = None) -> DataFrame:
     """Companies with two or more attendees in one group, with the number of colleague pairs to separate."""
-    return G.colleague_counts(G.stand_in_groups(_attendees(spark, root)))
+    return G.colleague_counts(_groups(spark, root, groups))
 
 
-def discussion_group_mixing(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def discussion_group_mixing(spark: SparkSession, root: str, k: int = 5, groups: str | None = None) -> DataFrame:
     """How well the learned discussion groups mix employers: size, distinct companies, largest company share.
 
     Runs the grouping job and reports on its groups, so organisers can see
     whether colleagues still cluster together before splitting groups by hand.
     """
-    return G.company_mixing(_learned_groups(spark, root, k))
+    return G.company_mixing(_learned_groups(spark, root, k, groups=groups))
 
 
 def discussion_table_plan(
-    spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None
+    spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None, groups: str | None = None
 ) -> DataFrame:
     """Seat attendees: the learned discussion groups, split until each fits a table of ``max_size``.
 
     Writes the attendee table with its final groups and returns the seating columns.
     """
-    seated = G.split_to_size(_learned_groups(spark, root, k), max_size)
+    seated = G.split_to_size(_learned_groups(spark, root, k, groups=groups), max_size)
     return written(spark, seated, "table_plan", out).select(
         "attendee_id", "event_id", "first_name", "last_name", "company_dissimilarity", "learned_group", "group_no"
     )
 
 
+def discussion_table_briefings(
+    spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None, groups: str | None = None
+) -> DataFrame:
+    """Everything organisers need from one grouping run, and a briefing for each table's host.
+
+    Groups are learned once, or read from ``groups``, and written in four tables under ``out``: ``attendees`` with
+    learned group and table, ``group_sizes``, the two-dimensional ``map`` of attendees, and the ``briefings``, which are returned.
+    """
+    out = out or work_path(spark, "table_briefings")
+    learned = _learned_groups(spark, root, k, f"{out}/groups", groups)
+    cols = G.topic_columns(learned)
+    seated = written(spark, G.split_to_size(learned, max_size), "attendees", f"{out}/attendees")
+    write_table(G.group_sizes(learned), f"{out}/group_sizes")
+    places = C.pca_2d(seated.withColumn("features", G.feature_vector(cols)), dim=len(cols) + 1)
+    labelled = places.select("attendee_id", "event_id", G.attendee_label().alias("label"), "learned_group", "group_no", "x", "y")
+    write_table(labelled, f"{out}/map")
+    return written(spark, G.table_briefings(seated, cols), "briefings", f"{out}/briefings")
+
+
 def event_discussion_plan(
     spark: SparkSession, root: str, k: int = 5, scaling: float = 0.1, out: str | None = None
 ) -> DataFrame:

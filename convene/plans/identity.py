@@ -11,7 +11,7 @@ from convene.operators.common import left_join_unique
 from convene.operators.orders import list_of
 from convene.plans._shared import DEFAULT_LIST, table, written
 from convene.session import work_path
-from convene.sources.tables import write_table
+from convene.sources.tables import write_and_read, write_table
 
 GUEST_COLUMNS = ["guest_row_id", "guest_list", "email_address", "first_name", "last_name", "company", "checked_in"]
 
@@ -73,15 +73,26 @@ def guest_list_member_ids(
     ``guest_list_member_ids-...`` in the shared checkpoint folder. Returns the resolved rows.
     """
     out = out or work_path(spark, "guest_list_member_ids")
+    candidates = audited(spark, root, _candidates(spark, root, list_id), out, list_id)
+    return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")
+
+
+def audited(
+    spark: SparkSession, root: str, candidates: DataFrame, out: str, list_id: str | None = None,
+    tiers: tuple[str, ...] = I.TIERS,
+) -> DataFrame:
+    """Write the candidates of a run and its audits, and return the written candidates.
+
+    Members are joined once; the fan-out audit and the result both read ``<out>/candidates``.
+    """
+    found = write_and_read(spark, candidates, f"{out}/candidates")
     write_table(I.duplicate_key_values(table(spark, root, "list_members"), list_id), f"{out}/duplicate_keys")
-    write_table(I.fanout_audit(_candidates(spark, root, list_id)), f"{out}/fanout")
-    return _resolved(spark, root, list_id)
+    write_table(I.fanout_audit(found, tiers), f"{out}/fanout")
+    return found
 
 
 def _resolved(spark: SparkSession, root: str, list_id: str) -> DataFrame:
-    members = table(spark, root, "list_members")
-    master = I.master_keys(members, list_id)
-    candidates = I.tier_candidates(table(spark, root, "guest_rows").select(*GUEST_COLUMNS), master)
+    candidates = _candidates(spark, root, list_id)
     return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")
 
 
@@ -96,9 +107,9 @@ def _guest_candidates_by_list(spark: SparkSession, root: str) -> DataFrame:
     return I.tier_candidates(placed, I.master_keys(table(spark, root, "list_members")), within=("list_id",))
 
 
-def guests_by_list(spark: SparkSession, root: str) -> DataFrame:
-    """Every guest row with its event, mailing list and member, without writing the audits."""
-    resolved = I.resolve(_guest_candidates_by_list(spark, root))
+def guests_by_list(spark: SparkSession, root: str, candidates: DataFrame | None = None) -> DataFrame:
+    """Every guest row with its event, mailing list and member; ``candidates`` are those of a run that wrote them."""
+    resolved = I.resolve(_guest_candidates_by_list(spark, root) if candidates is None else candidates)
     return resolved.select(*GUEST_COLUMNS, "event_id", "list_id", "member_id", "match_tier", "n_candidates")
 
 
@@ -110,9 +121,7 @@ def guest_list_member_ids_by_list(spark: SparkSession, root: str, out: str | Non
     ``<out>/fanout`` (per tier), by default in a new folder in the shared checkpoint folder.
     """
     out = out or work_path(spark, "guest_list_member_ids_by_list")
-    write_table(I.duplicate_key_values(table(spark, root, "list_members")), f"{out}/duplicate_keys")
-    write_table(I.fanout_audit(_guest_candidates_by_list(spark, root)), f"{out}/fanout")
-    return guests_by_list(spark, root)
+    return guests_by_list(spark, root, audited(spark, root, _guest_candidates_by_list(spark, root), out))
 
 
 def guest_name_suggestions(

@@ -33,6 +33,17 @@ def active_member_roster(spark: SparkSession, root: str, list_id: str = DEFAULT_
     return M.active_roster(table(spark, root, "list_members"), table(spark, root, "field_catalog"), list_id)
 
 
+def roster_by_display_name(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
+    """The master list under the names that people see: one column per field of the list's catalog, such as ``First Name``.
+
+    Two fields of the list with one display name are an error, as one would hide the other.
+    """
+    members = table(spark, root, "list_members").where(F.col("list_id") == list_id)
+    subscribed = M.current_members(members).where(F.col("status") == "subscribed")
+    named = M.flatten_by_display_name(subscribed, table(spark, root, "field_catalog"), list_id)
+    return M.conform_names(named.drop("list_id", "last_changed").withColumn("email_address", F.lower("email_address")))
+
+
 def members_without_survey(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Subscribed members whose survey flag is not exactly 'yes'."""
     roster = active_member_roster(spark, root, list_id)

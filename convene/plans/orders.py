@@ -12,8 +12,8 @@ from convene.operators import orders as O
 from convene.plans._shared import (
     DEFAULT_EVENT_DATE, DEFAULT_EVENT_NAME, DEFAULT_LIST, check_event_date, table, written,
 )
+from convene.plans.identity import audited
 from convene.session import work_path
-from convene.sources.tables import write_table
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -146,21 +146,23 @@ def buyers_not_members(spark: SparkSession, root: str, list_id: str = DEFAULT_LI
     return buyers.join(known, "email_address", "left_anti")
 
 
-def _buyer_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Every current order with its buyer's address and each address tier's candidates on the store's mailing list."""
+def _buyer_candidates(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every current order with its buyer's address and each address tier's candidates on the store's mailing list.
+
+    ``keep`` names more columns of the orders.
+    """
     buyers = _current(spark, root).select(
         "order_id", "store_id", F.col("customer.email_address").alias("email_address"),
-        O.list_of(F.col("store_id")).alias("list_id"),
+        O.list_of(F.col("store_id")).alias("list_id"), *keep,
     )
     master = I.master_keys(table(spark, root, "list_members"))
     return I.tier_candidates(buyers, master, match_on_name=False, within=("list_id",))
 
 
-def buyers_by_order(spark: SparkSession, root: str) -> DataFrame:
-    """Every current order with its buyer's member id, without writing the audits."""
-    return I.resolve(_buyer_candidates(spark, root)).select(
-        "order_id", "store_id", "email_address", "member_id", "match_tier", "n_candidates"
-    )
+def member_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed lines of all current orders whose buyer is a member, with ``store_id`` and ``member_id``."""
+    orders = I.resolve(_buyer_candidates(spark, root, ("lines",))).where(F.col("member_id").isNotNull())
+    return O.order_lines(orders, keep=("store_id", "member_id"))
 
 
 def order_member_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -171,9 +173,10 @@ def order_member_ids(spark: SparkSession, root: str, out: str | None = None) ->
     in a new folder in the shared checkpoint folder.
     """
     out = out or work_path(spark, "order_member_ids")
-    write_table(I.duplicate_key_values(table(spark, root, "list_members")), f"{out}/duplicate_keys")
-    write_table(I.fanout_audit(_buyer_candidates(spark, root)), f"{out}/fanout")
-    return buyers_by_order(spark, root)
+    candidates = audited(spark, root, _buyer_candidates(spark, root), out, tiers=("email", "email2"))
+    return I.resolve(candidates).select(
+        "order_id", "store_id", "email_address", "member_id", "match_tier", "n_candidates"
+    )
 
 
 def survey_coverage_by_event(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:

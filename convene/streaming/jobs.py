@@ -115,16 +115,24 @@ def compact(spark: SparkSession, log: ChangeLog, root: str) -> str | None:
 def order_ingest_upsert(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream order deliveries into the current order table; the latest ``updated_at`` wins per order."""
+    """Stream order deliveries into the current order table; the latest ``updated_at`` wins per order.
+
+    Writes the table under ``<root>/base`` at the end of the run and returns it.
+    """
     follow(spark, ORDERS, source, root, checkpoint, max_files_per_trigger)
+    compact(spark, ORDERS, root)
     return current(spark, ORDERS, root)
 
 
 def member_snapshot_merge(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream member records into the current member table; the latest ``last_changed`` wins per member."""
+    """Stream member records into the current member table; the latest ``last_changed`` wins per member.
+
+    Writes the table under ``<root>/base`` at the end of the run and returns it.
+    """
     follow(spark, MEMBERS, source, root, checkpoint, max_files_per_trigger)
+    compact(spark, MEMBERS, root)
     return current(spark, MEMBERS, root)
 
 
@@ -143,12 +151,17 @@ def field_update_stream_apply(
     """Stream survey-flag requests and return the member table with the winning ones applied.
 
     Whether a member exists is checked on reading. So a request that comes before its
-    member waits in the log and takes effect once ``members`` has the member.
+    member waits in the log and takes effect once ``members`` has the member. Every run writes the
+    member table to a new folder under ``<root>/members`` and the requests that can't be applied under ``<root>/rejects``.
     """
     follow(spark, FIELD_UPDATES, source, root, checkpoint, max_files_per_trigger)
+    compact(spark, FIELD_UPDATES, root)
     known = M.current_members(members)
     requests = M.classify_updates(current(spark, FIELD_UPDATES, root), known)
-    return M.apply_field_updates(known, M.winning_updates(requests.where(F.col("reason").isNull())))
+    updated = M.apply_field_updates(known, M.winning_updates(requests.where(F.col("reason").isNull())))
+    run = max((number for number, _ in snapshots.versions(spark, f"{root}/members")), default=-1) + 1
+    snapshots.commit(field_update_stream_rejects(spark, members, root), f"{root}/rejects", run)
+    return spark.read.schema(updated.schema).parquet(snapshots.commit(updated, f"{root}/members", run))
 
 
 def field_update_stream_rejects(spark: SparkSession, members: DataFrame, root: str) -> DataFrame:
