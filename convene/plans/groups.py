@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convene.operators import balance as B
 from convene.operators import clustering as C
 from convene.operators import groups as G
 from convene.operators.common import materialize
@@ -90,6 +91,16 @@ def discussion_groups(spark: SparkSession, root: str, k: int = 5, out: str | Non
     return learned.select("attendee_id", "event_id", "company_dissimilarity", "group_no")
 
 
+def equal_discussion_groups(
+    spark: SparkSession, root: str, k: int = 5, scaling: float = 0.1, out: str | None = None
+) -> DataFrame:
+    """Cluster each event's attendees into discussion groups of equal size; writes the attendee table with its group."""
+    feats = materialize(_with_features(_attendees(spark, root), scaling))
+    grouped = feats.drop("features").join(B.equal_groups(feats, k), ["attendee_id", "event_id"])
+    learned = written(spark, grouped, "equal_groups", out)
+    return learned.select("attendee_id", "event_id", "company_dissimilarity", "group_no")
+
+
 def discussion_group_topics(spark: SparkSession, root: str, k: int = 5, groups: str | None = None) -> DataFrame:
     """Topic popularity and top topics of the learned discussion groups, to name each group and brief its host."""
     learned = _learned_groups(spark, root, k, groups=groups)
