@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convene.functions import match_key
 from convene.operators import identity as I
+from convene.operators import match_model as MM
 from convene.operators import survey as S
-from convene.operators.common import left_join_unique
+from convene.operators.common import left_join_unique, materialize
 from convene.operators.orders import list_of
 from convene.plans._shared import DEFAULT_LIST, table, written
 from convene.session import work_path
@@ -135,6 +138,33 @@ def guest_name_suggestions(
     )
 
 
+def guest_match_probabilities(
+    spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, least: float = 0.5, out: str | None = None
+) -> DataFrame:
+    """How likely each guest is a given member, so that people check only doubtful matches.
+
+    What an equal address, name or company is worth is learnt from how often they are equal. Writes the share of matches
+    and each comparison's chances to ``<out>/model`` and returns the pairs that match with probability ``least`` or more.
+    """
+    out = out or work_path(spark, "guest_match_probabilities")
+    guests = table(spark, root, "guest_rows").dropDuplicates(["guest_row_id"])
+    names = [match_key("first_name").alias("first"), match_key("last_name").alias("last"), match_key("company").alias("company")]
+    left = guests.select("guest_row_id", F.array_compact(F.array(match_key("email_address"))).alias("addresses"), *names)
+    held = F.when(F.col("k_email").isNotNull(), F.array_distinct(F.array_compact(F.array("k_email", "k_email2"))))
+    right = I.master_keys(table(spark, root, "list_members"), list_id).select(
+        "member_id", F.coalesce(held, F.array().cast("array<string>")).alias("addresses"), *names
+    )
+    left, right = materialize(left), materialize(right)
+    counts = MM.pattern_counts(left, right)
+    if not counts:
+        return MM.likely_matches(left, right, MM.MatchModel(0.0, *[np.zeros(len(MM.COMPARISONS))] * 2), [], least)
+    model = MM.fit_matches(counts)
+    chances = zip(MM.COMPARISONS, model.matches.tolist(), model.others.tolist(), strict=True)
+    rows = [("share_of_pairs", model.share, 1 - model.share), *chances]
+    write_table(spark.createDataFrame(rows, "measure string, matches double, others double"), f"{out}/model")
+    return MM.likely_matches(left, right, model, list(counts), least)
+
+
 def master_duplicate_keys(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Key values more than one subscribed member holds, which make matching ambiguous."""
     return I.duplicate_key_values(table(spark, root, "list_members"), list_id)
