@@ -31,6 +31,24 @@ def label_collisions(labelled: DataFrame) -> DataFrame:
     )
 
 
+def suggestions(goes: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Upcoming events for each member, with a score: ``member_id, date_label, event_name, score``.
+
+    ``goes(member_id, date_label, event_name)`` has one row per member and event, ``upcoming`` the events to suggest. A member's
+    events are paired up only with upcoming ones, and every pair of events is counted before it meets members.
+    """
+    event = ["date_label", "event_name"]
+    sizes = goes.groupBy(*event).agg(F.count(F.lit(1)).alias("n"))
+    next_one = [F.col(c).alias(f"next_{c}") for c in event]
+    joining = goes.join(upcoming, event).select("member_id", *next_one)
+    both = goes.join(joining, "member_id").groupBy(*event, *[f"next_{c}" for c in event]).agg(F.count(F.lit(1)).alias("both"))
+    alike = both.join(sizes, event).join(sizes.select(*next_one, F.col("n").alias("next_n")), [f"next_{c}" for c in event])
+    alike = alike.withColumn("alike", F.col("both") / F.sqrt(F.col("n") * F.col("next_n").cast("double")))
+    scores = goes.join(alike, event).groupBy("member_id", *[f"next_{c}" for c in event]).agg(F.sum("alike").alias("score"))
+    scores = scores.withColumnsRenamed({f"next_{c}": c for c in event})
+    return scores.join(goes, ["member_id", *event], "left_anti")
+
+
 def capacity_use(labelled: DataFrame, lines: DataFrame) -> DataFrame:
     """Tickets sold against capacity per valid event, lines matched on (store, date label, event name).
 

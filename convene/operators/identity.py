@@ -8,11 +8,14 @@ duplicate master keys and every guest row comes out exactly once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convene.functions import match_key
 from convene.operators.common import left_join_unique
+from convene.operators.graph import connected_components
 from convene.operators.members import current_members
 
 TIERS = ("email", "email2", "name")
@@ -128,6 +131,41 @@ def resolve_guests(guests: DataFrame, master: DataFrame) -> DataFrame:
     return r.select(*guests.columns, "member_id", "match_tier", "n_candidates")
 
 
+def directory(members: DataFrame, orders: DataFrame, answers: DataFrame, guests: DataFrame) -> DataFrame:
+    """One row per set of linked addresses, with the records that hold one of them.
+
+    Only the two addresses of a member record link. Everything else is counted per address before sets are put together.
+    """
+    first, second = match_key("email_address"), match_key(F.col("merge_fields")["EMAIL2"])
+    pairs = members.select(first.alias("a"), second.alias("b"), "member_id", (F.col("status") == "subscribed").alias("subscribed"))
+    held = pairs.select(F.explode(F.array_compact(F.array("a", "b"))).alias("k"), "member_id", "subscribed")
+    known = held.groupBy("k").agg(F.collect_set("member_id").alias("member_ids"), F.max("subscribed").alias("subscribed"))
+
+    def counted(rows: DataFrame, key: Column, **counts: Column) -> DataFrame:
+        rows = rows.withColumn("k", key).where(F.col("k").isNotNull())
+        return rows.groupBy("k").agg(*[count.alias(name) for name, count in counts.items()])
+
+    present = F.max(F.col("checked_in").cast("int")).alias("checked_in")
+    sources = [
+        known,
+        counted(orders, match_key("customer.email_address"), n_orders=F.count(F.lit(1))),
+        counted(answers.dropDuplicates(["row_id"]), match_key("email_address"), n_responses=F.count(F.lit(1))),
+        counted(
+            guests.groupBy("guest_row_id", "email_address").agg(present), match_key("email_address"),
+            n_guest_rows=F.count(F.lit(1)), n_check_ins=F.sum("checked_in"),
+        ),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    every = every.join(connected_components(pairs.select("a", "b")), F.col("k") == F.col("node"), "left")
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n_orders", "n_responses", "n_guest_rows", "n_check_ins")]
+    people = every.groupBy(F.coalesce("component", "k").alias("person_id")).agg(
+        F.sort_array(F.collect_set("k")).alias("addresses"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("member_ids")))).alias("member_ids"),
+        F.coalesce(F.max("subscribed"), F.lit(False)).alias("subscribed"), *total,
+    )
+    return people
+
+
 def duplicate_key_values(members: DataFrame, list_id: str | None = None) -> DataFrame:
     """Key values held by more than one subscribed member of a list.
 

@@ -40,6 +40,18 @@ def current_members(members: DataFrame, valid_only: bool = False) -> DataFrame:
     return latest_per_key(members, MEMBER_KEY, [F.col("last_changed").desc()]).select(*MEMBER_COLUMNS)
 
 
+def address_histories(members: DataFrame) -> DataFrame:
+    """All versions of the records that hold an address as primary: ``list_id, k, versions``, oldest first.
+
+    Of records changed at the same time, the one with the smallest member id counts.
+    """
+    record = F.struct("member_id", "status", F.col("merge_fields")["COMPANY"].alias("company")).alias("record")
+    rows = members.select("list_id", match_key("email_address").alias("k"), F.col("last_changed").alias("valid_from"), record)
+    single = rows.where(F.col("k").isNotNull()).groupBy("list_id", "k", "valid_from").agg(F.min("record").alias("record"))
+    versions = F.sort_array(F.collect_list(F.struct("valid_from", "record")))
+    return single.groupBy("list_id", "k").agg(versions.alias("versions"))
+
+
 def invalid_status_rows(members: DataFrame) -> DataFrame:
     """Rows whose status is not one the mailing list knows (null included), for quarantine."""
     return members.where(~F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False)))

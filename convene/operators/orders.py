@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convene.functions import title_parts
+from convene.functions import match_key, title_parts
 from convene.operators.common import latest_per_key
 
 ORDER_COLUMNS = [
@@ -82,6 +82,27 @@ def orders_for_event(current: DataFrame, date_label, event_name: str) -> DataFra
     return current.where(F.coalesce(F.exists("lines", matches), F.lit(False)))
 
 
+def owing_by_event(members: DataFrame, orders: DataFrame, answers: DataFrame) -> DataFrame:
+    """Subscribed members who hold tickets and neither are marked as surveyed nor have answered, per list and event.
+
+    Tickets are summed up per store, address and event first, so a box office joins with one row an event.
+    """
+    fields = F.col("merge_fields")
+    owing = members.where((F.col("status") == "subscribed") & ~fields["TOPICSSURV"].eqNullSafe("yes")).select(
+        "list_id", "member_id", match_key("email_address").alias("email_address"), fields["FNAME"].alias("first_name"),
+        fields["LNAME"].alias("last_name"), fields["COMPANY"].alias("company"),
+    )
+    owing = owing.join(answers.select(match_key("email_address").alias("email_address")), "email_address", "left_anti")
+    bought = orders.select("*", list_of(F.col("store_id")).alias("list_id"), match_key("customer.email_address").alias("email_address"))
+    lines = order_lines(bought.where(F.col("email_address").isNotNull()), keep=("list_id", "email_address"))
+    tickets = lines.where(F.col("date_label").isNotNull()).groupBy("list_id", "email_address", "date_label", "event_name").agg(
+        F.sum(F.coalesce("quantity", F.lit(0))).cast("long").alias("tickets")
+    )
+    return owing.join(tickets, ["list_id", "email_address"]).select(
+        "list_id", "member_id", "date_label", "event_name", "email_address", "first_name", "last_name", "company", "tickets"
+    )
+
+
 def ticket_type_counts(lines: DataFrame) -> DataFrame:
     """Lines, orders, tickets and revenue per (date label, event, ticket type) over well-formed lines.
 

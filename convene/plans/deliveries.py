@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convene.operators import orders as O
 from convene.plans._shared import table, written
 from convene.session import work_path
 from convene.sources import deliveries as D
@@ -40,6 +41,19 @@ def load_order_files(spark: SparkSession, root: str, out: str | None = None) ->
     return written(spark, orders, "orders", f"{out}/orders")
 
 
+def survey_list_from_downloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From downloaded files to the members who hold a ticket and still owe the interest survey, for every event.
+
+    Writes the current tables and their unreadable files under ``<out>/members``, ``<out>/orders`` and ``<out>/survey``, and
+    the list of members to remind to ``<out>/reminders``, which is returned.
+    """
+    out = out or work_path(spark, "survey_list")
+    members = load_member_files(spark, root, f"{out}/members")
+    orders = load_order_files(spark, root, f"{out}/orders")
+    answers = load_survey_files(spark, root, f"{out}/survey")
+    return written(spark, O.owing_by_event(members, orders, answers), "reminders", f"{out}/reminders")
+
+
 def load_survey_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Response table from delivered CSV sheets: every record of each sheet's latest readable download."""
     out = out or work_path(spark, "survey_files")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from convene.functions import match_key
 from convene.operators import identity as I
 from convene.operators import match_model as MM
+from convene.operators import orders as O
 from convene.operators import survey as S
 from convene.operators.common import left_join_unique, materialize
+from convene.operators.members import current_members
 from convene.operators.orders import list_of
 from convene.plans._shared import DEFAULT_LIST, table, written
 from convene.session import work_path
@@ -165,6 +167,18 @@ def guest_match_probabilities(
     return MM.likely_matches(left, right, model, list(counts), least)
 
 
+def person_directory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One directory of everybody known by an address: members of all lists, ticket buyers, survey answers and guests.
+
+    The two addresses of a member record belong to one person, and so do addresses linked through others. Writes the directory.
+    """
+    people = I.directory(
+        current_members(table(spark, root, "list_members")), O.current_orders(table(spark, root, "ticket_orders")),
+        table(spark, root, "survey_responses"), table(spark, root, "guest_rows"),
+    )
+    return written(spark, people, "person_directory", out)
+
+
 def master_duplicate_keys(spark: SparkSession, root: str, list_id: str = DEFAULT_LIST) -> DataFrame:
     """Key values more than one subscribed member holds, which make matching ambiguous."""
     return I.duplicate_key_values(table(spark, root, "list_members"), list_id)

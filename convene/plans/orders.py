@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convene.functions import date_label, match_key
+from convene.operators import events as E
 from convene.operators import identity as I
 from convene.operators import members as M
 from convene.operators import orders as O
+from convene.operators.common import left_join_unique, materialize
 from convene.plans._shared import (
     DEFAULT_EVENT_DATE, DEFAULT_EVENT_NAME, DEFAULT_LIST, check_event_date, table, written,
 )
@@ -102,9 +106,12 @@ def approx_order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return O.order_size_quantiles(_current(spark, root))
 
 
-def _buyer_lines(spark: SparkSession, root: str, list_id: str) -> DataFrame:
-    """Well-formed lines of a store's current orders with the buyer's lowercased address."""
+def _buyer_lines(spark: SparkSession, root: str, list_id: str, before: str | None = None) -> DataFrame:
+    """Well-formed lines of a store's current orders (those before a UTC day, if given) with the buyer's lowercased address."""
     orders = _store_orders(spark, root, list_id).withColumn("email_address", F.lower("customer.email_address"))
+    if before:
+        midnight = datetime.datetime.fromisoformat(check_event_date(before)).replace(tzinfo=datetime.timezone.utc)
+        orders = orders.where(F.col("processed_at") < F.timestamp_seconds(F.lit(int(midnight.timestamp()))))
     return O.order_lines(orders, keep=("email_address",)).where(F.col("date_label").isNotNull())
 
 
@@ -123,6 +130,39 @@ def member_event_history(spark: SparkSession, root: str, list_id: str = DEFAULT_
     return _with_members(spark, root, list_id, events).select("member_id", "date_label", "event_name", "n_orders")
 
 
+def event_suggestions(
+    spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, as_of: str = "2017-12-01"
+) -> DataFrame:
+    """Upcoming events to suggest to each member, judged by which events the same people go to.
+
+    Two events are alike by the members who hold tickets for both, over the geometric mean of those who hold one for each.
+    An event's score for a member adds up its likeness to all events they go to, by orders before ``as_of``.
+    """
+    buyers = _buyer_lines(spark, root, list_id, as_of).select("email_address", "date_label", "event_name").distinct()
+    goes = materialize(_with_members(spark, root, list_id, buyers).select("member_id", "date_label", "event_name").distinct())
+    schedule = table(spark, root, "event_schedule").where(F.col("store_id") == O.store_of(list_id))
+    upcoming = E.event_labels(schedule).where(F.col("valid") & (F.col("_date") >= F.lit(as_of).cast("date")))
+    return E.suggestions(goes, upcoming.select("date_label", "event_name").distinct())
+
+
+def membership_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """The buyer's member record as it stood when each ticket was ordered, and whether they joined only later."""
+    orders = _current(spark, root).select(
+        "order_id", "store_id", F.col("customer.email_address").alias("email_address"), "processed_at"
+    )
+    keyed = orders.withColumn("_list", O.list_of(F.col("store_id"))).withColumn("_k", match_key("email_address"))
+    histories = M.address_histories(table(spark, root, "list_members"))
+    placed = left_join_unique(keyed, histories, ["_list", "_k"], ["list_id", "k"])
+    then = F.try_element_at(F.filter("versions", lambda v: v["valid_from"] <= F.col("processed_at")), F.lit(-1))
+    placed = placed.withColumn("_then", then)
+    return placed.select(
+        "order_id", "store_id", "email_address", "processed_at", "_then.record.member_id",
+        F.col("_then.record.status").alias("status_then"), F.col("_then.record.company").alias("company_then"),
+        "_then.valid_from", F.element_at("versions", -1)["record"]["status"].alias("status_now"),
+        (F.col("versions").isNotNull() & F.col("_then").isNull()).alias("joined_later"),
+    )
+
+
 def repeat_attendees(
     spark: SparkSession, root: str, list_id: str = DEFAULT_LIST, min_events: int = 3
 ) -> DataFrame:
