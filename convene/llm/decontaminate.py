@@ -30,8 +30,8 @@ from convene.session import table_path
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is part of a match.
 SHARE = 20
-#: Characters of benchmark items that one pass over the documents searches for.
-PASS_CHARS = 64_000_000
+#: Characters of benchmark items that one pass over the documents searches for; they take about 200 MB.
+PASS_CHARS = 3_000_000
 
 _KIND = (
     "n_words long, n_hit long, items array<string>, hits array<int>, "
@@ -50,22 +50,29 @@ class Passages:
         numbers = np.r_[numbers + 1, np.zeros(window, np.int64)]
         sizes = np.minimum(words.per_text, window)
         per_item = np.where(sizes > 0, words.per_text - sizes + 1, 0)
-        item = np.repeat(np.arange(len(items)), per_item)
+        item = np.repeat(np.arange(len(items), dtype=np.int32), per_item)
         step = np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
-        rows = numbers[(words.first[item] + step)[:, None] + np.arange(window)]
+        rows = numbers.astype(np.uint32)[(words.first[item] + step)[:, None] + np.arange(window)]
         rows[np.arange(window) >= sizes[item][:, None]] = 0
-        self.rows, which = np.unique(rows, axis=0, return_inverse=True)
-        self.sizes = (self.rows > 0).sum(axis=1)
+        self.low, one, which = np.unique(_sort_keys(rows), return_index=True, return_inverse=True)
+        rows = rows[one]
+        self.sizes = (rows > 0).sum(axis=1)
         self.shortest = int(self.sizes.min(initial=window))
-        self.places: list[list[tuple[str, int]]] = [[] for _ in self.rows]
-        for row, i, j in zip(which.ravel().tolist(), item.tolist(), step.tolist(), strict=True):
-            self.places[row].append((items[i][0], j))
-        self.low = _sort_keys(self.rows)
-        self.high = _sort_keys(np.where(np.arange(window) < self.sizes[:, None], self.rows, len(self.vocabulary) + 1))
+        self.high = _sort_keys(np.where(np.arange(window) < self.sizes[:, None], rows, np.uint32(len(self.vocabulary) + 1)))
+        # Where each row occurs: items and steps in the order of rows, and where each row's part begins.
+        order = np.argsort(which.ravel(), kind="stable")
+        self.ids = [i for i, _ in items]
+        self.item, self.step = item[order], step[order].astype(np.int32)
+        self.first = np.r_[0, np.cumsum(np.bincount(which.ravel(), minlength=len(self.low)))]
+
+    def places(self, row: int) -> Iterator[tuple[str, int]]:
+        """The items that contain the passage ``row``, and the word of each at which it begins."""
+        for at in range(self.first[row], self.first[row + 1]):
+            yield self.ids[self.item[at]], int(self.step[at])
 
     def find(self, data: np.ndarray, words, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
         """(place, row) for all places among the shard's words at which the passage ``row`` begins."""
-        if not len(self.rows):
+        if not len(self.low):
             return
         hashes = word_hashes(data, words)
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -107,7 +114,7 @@ def _search(passages: Passages, block: Block, before: str) -> dict[str, pa.Array
         for place, row in sorted(found.get(text, ())):
             at, size = place - int(words.first[text]), int(passages.sizes[row])
             hit.update(range(at, at + size))
-            for item, j in passages.places[row]:
+            for item, j in passages.places(row):
                 items.add(item)
                 begun, last = running.get((item, at - j), (at, at - 1))
                 begun = begun if last >= at - 1 else at

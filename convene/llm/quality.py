@@ -3,7 +3,7 @@
 Two generative models of hashed word unigrams and bigrams are counted: one over texts known to be
 good, one over all texts. A text's weight is the ratio of its probabilities under the two. Gumbel noise added to
 the log of the weights makes the texts with the highest sums a sample without replacement in which every text has its
-weight's chance, so good texts prevail without the others vanishing.
+weight's chance. Long texts have weights far apart, so the noise decides between texts of about equal weight only.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 A word is seen as the hashed n-grams of its bytes, edges included. A misspelt word that was
 never seen still shares most of them, and so most of its vector, with the word it stands for.
-The vectors of a passage of a few dozen words are averaged and a linear softmax scores
+The vectors of a passage of a few words are averaged and a linear softmax scores
 the average. A text is as toxic as its worst passage, so one insult counts as much in a long text as in a
 short one.
 """

@@ -3,7 +3,7 @@
 Trust and distrust spread over the links between hosts. A host that trusted hosts link to gains
 trust, as in a personalised PageRank from the trusted hosts; a host that links to blocked hosts
 gains distrust, which is the same walk over reversed links. What is known of a host itself never fades
-because of its links. Both are tables of one row per host, spread by joins with the table of links, so the
+because of its links, and both scores lie between 0 and 1, so they can be compared. Both are tables of one row per host, spread by joins with the table of links, so the
 graph may be of any size.
 """
 
@@ -19,7 +19,7 @@ from convene.session import table_path
 
 #: Share of a host's score that comes over its links rather than from its own seed, if that makes it higher.
 DAMPING = 0.85
-#: A host is blocked if its distrust reaches this and exceeds its trust.
+#: A host is blocked if its distrust reaches this and is not below its trust.
 BLOCK_FROM = 0.5
 #: Rounds end when no host's score changes by more than this.
 SETTLED = 1e-4
@@ -119,7 +119,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, s
             scores = own.select(
                 "host",
                 *[
-                    F.greatest(F.col(name), (1 - damping) * F.col(name) + damping * F.col(flow)).alias(name)
+                    F.greatest(F.col(name), (1 - damping) * F.col(name) + damping * F.when(F.col(flow) > 1, 1.0).otherwise(F.col(flow))).alias(name)
                     for name, flow in (("trust", "up"), ("distrust", "down"))
                 ],
             )
@@ -135,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, block_from: fl
 
     Returns ``page_id, host, path, rule, verdict`` and the host's ``trust`` and ``distrust``. The longest
     rule that fits a page decides. Other pages follow their host: blocked if its distrust is at least
-    ``block_from`` and above its trust, else allowed. A host's seeds are the shares of its pages that
+    ``block_from`` and not below its trust, else allowed. A host's seeds are the shares of its pages that
     rules allow and block. A url without ``://``, or null, has an empty host and path and is allowed.
     """
     read = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
@@ -148,7 +148,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, block_from: fl
     linked = links.select(F.col("target").alias("host")).distinct().join(seeds, "host", "left_anti")
     linked = linked.select("host", *[(verdict == v).cast("double") for v in ("allow", "block")])
     scores = spread_trust(seeds.union(linked), links)
-    bad = (F.col("distrust") >= block_from) & (F.col("distrust") > F.col("trust"))
+    # Scores are settled to four decimals.
+    bad = (F.col("distrust") >= block_from) & (F.round("distrust", 3) >= F.round("trust", 3))
     return (
         ruled.drop("html")
         .join(scores, "host", "left")

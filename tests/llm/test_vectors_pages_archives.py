@@ -77,6 +77,14 @@ def test_links_to_neutral_hosts_do_not_clear_a_host(spark):
     assert got["bad.net"]["distrust"] == 1 and got["good.org"]["trust"] >= 1 and got["y.com"]["distrust"] > 0.5
 
 
+def test_trusted_links_do_not_clear_a_host_that_links_to_blocked_ones(spark):
+    pages = [(1, "http://x.com/", '<a href="http://bad.net/">'), (2, "http://bad.net/", "")]
+    pages += [(3 + i, f"http://good{i}.org/fr/", '<a href="http://x.com/">') for i in range(3)]
+    got = {r["host"]: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got["x.com"]["verdict"] == "block" and 0.8 < got["x.com"]["trust"] <= 1
+    assert got["good0.org"]["verdict"] == "allow"
+
+
 def test_damage_is_located(spark):
     # Made-up records; those of replica b at 70000 and c at 0 are deliberately damaged.
     rows = [(r, f"f{f}", o, bytearray(f"{f} {o}".encode())) for r in "abc" for f in range(3) for o in range(0, 200_000, 10_000)]
