@@ -48,4 +48,4 @@ def test_resolving_guests_always_writes_its_audits(spark, sf0001):
     before = set(glob.glob(f"{root}/guest_list_member_ids-*/*"))
     guest_list_member_ids(spark, sf0001)
     new = {p.rsplit("/", 1)[1] for p in set(glob.glob(f"{root}/guest_list_member_ids-*/*")) - before}
-    assert new == {"duplicate_keys", "fanout"}
+    assert new == {"candidates", "duplicate_keys", "fanout"}
