@@ -7,8 +7,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convene.operators import identity as I
 from convene.session import work_path
-from convene.sources.tables import read_table, write_and_read
+from convene.sources.tables import read_table, write_and_read, write_table
 
 # Default mailing list, event and document of the jobs' parameters.
 DEFAULT_LIST = "c41f0a9e27"
@@ -39,3 +40,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def written(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
     """Write ``df`` to ``out`` (or a new folder in the checkpoint folder) and return the written table."""
     return write_and_read(spark, df, out or work_path(spark, name))
+
+
+def audited(
+    spark: SparkSession, root: str, candidates: DataFrame, out: str, list_id: str | None = None,
+    tiers: tuple[str, ...] = I.TIERS,
+) -> DataFrame:
+    """Write the candidates of a run and its audits, and return the written candidates.
+
+    Members are joined once; the fan-out audit and the result both read ``<out>/candidates``.
+    """
+    found = write_and_read(spark, candidates, f"{out}/candidates")
+    write_table(I.duplicate_key_values(table(spark, root, "list_members"), list_id), f"{out}/duplicate_keys")
+    write_table(I.fanout_audit(found, tiers), f"{out}/fanout")
+    return found

@@ -14,9 +14,9 @@ from convene.operators import survey as S
 from convene.operators.common import left_join_unique, materialize
 from convene.operators.members import current_members
 from convene.operators.orders import list_of
-from convene.plans._shared import DEFAULT_LIST, table, written
+from convene.plans._shared import DEFAULT_LIST, audited, table, written
 from convene.session import work_path
-from convene.sources.tables import write_and_read, write_table
+from convene.sources.tables import write_table
 
 GUEST_COLUMNS = ["guest_row_id", "guest_list", "email_address", "first_name", "last_name", "company", "checked_in"]
 
@@ -82,20 +82,6 @@ def guest_list_member_ids(
     return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")
 
 
-def audited(
-    spark: SparkSession, root: str, candidates: DataFrame, out: str, list_id: str | None = None,
-    tiers: tuple[str, ...] = I.TIERS,
-) -> DataFrame:
-    """Write the candidates of a run and its audits, and return the written candidates.
-
-    Members are joined once; the fan-out audit and the result both read ``<out>/candidates``.
-    """
-    found = write_and_read(spark, candidates, f"{out}/candidates")
-    write_table(I.duplicate_key_values(table(spark, root, "list_members"), list_id), f"{out}/duplicate_keys")
-    write_table(I.fanout_audit(found, tiers), f"{out}/fanout")
-    return found
-
-
 def _resolved(spark: SparkSession, root: str, list_id: str) -> DataFrame:
     candidates = _candidates(spark, root, list_id)
     return I.resolve(candidates).select(*GUEST_COLUMNS, "member_id", "match_tier", "n_candidates")

@@ -14,9 +14,8 @@ from convene.operators import members as M
 from convene.operators import orders as O
 from convene.operators.common import left_join_unique, materialize
 from convene.plans._shared import (
-    DEFAULT_EVENT_DATE, DEFAULT_EVENT_NAME, DEFAULT_LIST, check_event_date, table, written,
+    DEFAULT_EVENT_DATE, DEFAULT_EVENT_NAME, DEFAULT_LIST, audited, check_event_date, table, written,
 )
-from convene.plans.identity import audited
 from convene.session import work_path
 
 
