@@ -48,3 +48,12 @@ def order_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream orders into hourly ticket counts per event, revised on re-delivery."""
     w = _work(spark, "hourly_counts")
     return jobs.order_stream_hourly_counts(spark, table_path(root, "ticket_orders"), w, f"{w}/checkpoint")
+
+
+def survey_reminder_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream orders and survey answers into the outbox of survey reminders."""
+    w = _work(spark, "survey_reminders")
+    return jobs.survey_reminder_stream(
+        spark, table_path(root, "ticket_orders"), table_path(root, "survey_responses"), table(spark, root, "list_members"),
+        w, f"{w}/checkpoint",
+    )

@@ -8,6 +8,7 @@ that reading collapses. ``compact`` writes the newest rows as a base from which
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from convene.functions import title_parts
 from convene.operators import members as M
 from convene.operators import orders as O
+from convene.operators import reminders as R
 from convene.operators import survey as S
 from convene.operators.common import latest_per_key
 from convene.sources.schemas import SCHEMAS
@@ -73,6 +75,8 @@ FIELD_UPDATES = ChangeLog("field_updates", _survey_requests, lambda rows: rows.d
 TICKETS = ChangeLog(
     "ticket_orders", order_tickets, lambda rows: latest_per_key(rows, ["order_id"], [F.col("updated_at").desc()])
 )
+FIRST_PURCHASES = ChangeLog("ticket_orders", R.purchases, R.first_purchases)
+FIRST_ANSWERS = ChangeLog("survey_responses", R.answers, R.first_answers)
 
 
 def follow(
@@ -176,3 +180,21 @@ def order_stream_hourly_counts(
     """Stream orders into tickets per event and hour of order time, revised as orders are re-delivered or late."""
     follow(spark, TICKETS, source, root, checkpoint, max_files_per_trigger)
     return hourly_counts(current(spark, TICKETS, root))
+
+
+def survey_reminder_stream(
+    spark: SparkSession, orders: str, responses: str, members: DataFrame, root: str, checkpoint: str,
+    until: datetime.datetime | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream orders and survey answers into reminders for members who bought a ticket but did not answer in time.
+
+    Every run writes all reminders due by ``until`` (default: all) to a new folder under ``<root>/outbox`` and returns
+    them. An earlier order or answer that arrives late revises them. Senders skip the members they have already reminded.
+    """
+    for log, source, name in ((FIRST_PURCHASES, orders, "purchases"), (FIRST_ANSWERS, responses, "answers")):
+        follow(spark, log, source, f"{root}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
+        compact(spark, log, f"{root}/{name}")
+    bought, answered = current(spark, FIRST_PURCHASES, f"{root}/purchases"), current(spark, FIRST_ANSWERS, f"{root}/answers")
+    due = R.reminders(members, bought, answered, until)
+    run = max((number for number, _ in snapshots.versions(spark, f"{root}/outbox")), default=-1) + 1
+    return spark.read.schema(due.schema).parquet(snapshots.commit(due, f"{root}/outbox", run))

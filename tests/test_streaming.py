@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from convene.operators.reminders import reminders
 from convene.plans import orders as PO
 from convene.plans import survey as PS
 from convene.plans.sql import sql_for
@@ -94,6 +95,8 @@ LOGS = {
     "profiles": (jobs.PROFILES, "row_id"),
     "field updates": (jobs.FIELD_UPDATES, "requested_at"),
     "tickets": (jobs.TICKETS, "updated_at"),
+    "first purchases": (jobs.FIRST_PURCHASES, "processed_at"),
+    "first answers": (jobs.FIRST_ANSWERS, "row_id"),
 }
 
 
@@ -139,3 +142,42 @@ def test_update_waits_for_its_member(spark, scratch):
         "known": {"TOPICSSURV": "no"}, "late": {"TOPICSSURV": "yes"}
     }
     assert jobs.field_update_stream_rejects(spark, members[1], paths[0]).count() == 0
+
+
+def test_reminders_are_revised_by_late_rows(spark, sf001, scratch):
+    orders = _split(spark, f"{sf001}/ticket_orders.parquet", f"{scratch}/orders", 3, "processed_at")
+    given = _split(spark, f"{sf001}/survey_responses.parquet", f"{scratch}/responses", 3, "row_id")
+    members = spark.read.parquet(f"{sf001}/list_members.parquet")
+
+    def run(upto):
+        _stage(orders, f"{scratch}/in/orders", upto)
+        _stage(given, f"{scratch}/in/responses", upto)
+        return jobs.survey_reminder_stream(
+            spark, f"{scratch}/in/orders", f"{scratch}/in/responses", members, f"{scratch}/w", f"{scratch}/ck"
+        )
+
+    early = spark_rows(run(1))
+    whole = run(3)
+    want = duckdb_rows(sql_for("survey_reminder_stream"), sf001)
+    assert_same_rows(spark_rows(whole), want)
+    assert early != spark_rows(whole)
+    assert [number for number, _ in snapshots.versions(spark, f"{scratch}/w/outbox")] == [0, 1]
+
+
+def test_who_is_reminded_and_when(spark):
+    first = datetime.datetime(2020, 1, 1, 12)
+    due = first + datetime.timedelta(hours=72)
+    late = due + datetime.timedelta(seconds=1)
+    # Made up for the test: one member for each case.
+    cases = {"none": None, "in_time": (due, False), "late": (late, False), "undated": (None, True), "both": (late, True)}
+    members = [(name, "L", f"{name}@X.test", "subscribed", {}, first) for name in cases]
+    members += [("flagged", "L", "none@x.test", "subscribed", {"TOPICSSURV": "yes"}, first), ("other", "M", "none@x.test", "subscribed", {}, first)]
+    bought = [("L", f"{name}@x.test", first) for name in cases]
+    answered = [(f"{name}@x.test", *answer) for name, answer in cases.items() if answer]
+    tables = (
+        spark.createDataFrame(members, SCHEMAS["list_members"]),
+        spark.createDataFrame(bought, "list_id string, email_address string, ordered_at timestamp"),
+        spark.createDataFrame(answered, "email_address string, answered_at timestamp, undated boolean"),
+    )
+    assert {(r.member_id, r.due_at) for r in reminders(*tables).collect()} == {("none", due), ("late", due)}
+    assert reminders(*tables, until=first).count() == 0
