@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from convene.operators import balance as B
 from convene.operators import clustering as C
 from convene.operators import groups as G
+from convene.operators import seating as T
 from convene.operators.common import materialize
 from convene.operators.identity import master_keys
 from convene.operators.survey import TOPIC_OPTIONS, with_interests
@@ -198,6 +199,17 @@ def discussion_table_plan(
     )
 
 
+def discussion_rounds_seating(
+    spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None, groups: str | None = None
+) -> DataFrame:
+    """Seat attendees for three rounds, the first as in ``discussion_table_plan``, so that few people meet twice.
+
+    Writes the seating plan of all rounds.
+    """
+    seated = materialize(G.split_to_size(_learned_groups(spark, root, k, groups=groups), max_size))
+    return written(spark, T.seating_rounds(seated, max_size), "seating_rounds", out)
+
+
 def discussion_table_briefings(
     spark: SparkSession, root: str, k: int = 5, max_size: int = 12, out: str | None = None, groups: str | None = None
 ) -> DataFrame:
