@@ -1,7 +1,7 @@
 """Exact nearest vectors by inner product, from an index that is read in order of impact.
 
-Vectors and queries are dealt into blocks, and each pair of blocks is one group of bounded
-size. A group indexes its vectors by postings: for every dimension and every quantised value, its
+Vectors are dealt into blocks of bounded size and stay there; every block gets all queries, a few at a time.
+A block indexes its vectors by postings: for every dimension and every quantised value, its
 impact, the vectors that have it there. Postings are added to all queries' scores from the highest impact
 down. What is still to come for a vector is at most the length of its unread part times the
 query's length, so after each round there is a proven range for every score. A query stops once
@@ -11,9 +11,10 @@ few vectors can still be among its best; only those are scored exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from convene.session import table_path
 
 #: Neighbours to return for each query.
 NEIGHBOURS = 5
-#: Vectors and queries in a group.
+#: Vectors in a block, about, and queries to answer at a time.
 VECTOR_BLOCK = 4096
 QUERY_BLOCK = 1024
 
@@ -88,24 +89,35 @@ class ImpactIndex:
         return found
 
 
-def _matrix(column: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(column), width), np.int64)
-    for i, values in enumerate(column):
-        out[i, : len(values)] = values
-    return out
+def _matrix(column: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """Lists as rows, filled up with zeros, or cut, to ``width`` (default: the longest)."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    longest = int(lengths.max(initial=0))
+    out = np.zeros((len(column), max(longest, width or 0)), np.int64)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out if width is None else out[:, :width]
 
 
-def _search(vectors: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
+def _answer(index: ImpactIndex, ids: np.ndarray, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The best of a block's vectors for each query."""
+    asked, wanted = queries.column("id").to_numpy(), _matrix(queries.column("ints"), index.vectors.shape[1])
     out: list[tuple[int, int, int]] = []
-    if len(vectors) and len(queries):
-        width = int(max(vectors["ints"].map(len).max(), queries["ints"].map(len).max()))
-        ids, asked = vectors["id"].to_numpy(), queries["id"].to_numpy()
-        index, wanted = ImpactIndex(_matrix(vectors["ints"], width)), _matrix(queries["ints"], width)
-        for query, values, few in zip(asked, wanted, index.best(wanted, ids[:, None] == asked, count), strict=True):
-            scores = index.vectors[few] @ values
-            order = np.lexsort((ids[few], -scores))[:count]
-            out += [(int(query), int(ids[few[i]]), int(scores[i])) for i in order]
-    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
+    for query, values, few in zip(asked, wanted, index.best(wanted, ids[:, None] == asked, count), strict=True):
+        scores = index.vectors[few] @ values
+        order = np.lexsort((ids[few], -scores))[:count]
+        out += [(query, ids[few[i]], scores[i]) for i in order]
+    columns = np.array(out, np.int64).reshape(-1, 3).T
+    return pa.record_batch([pa.array(column) for column in columns], names=["query_id", "vec_id", "score"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Neighbouring rows of the same block and kind, at most ``QUERY_BLOCK`` at a time."""
+    for batch in batches:
+        block, asked = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("block", "asked"))
+        cuts = np.flatnonzero((np.diff(block) != 0) | (asked[1:] != asked[:-1])) + 1
+        for first, end in zip([0, *cuts], [*cuts, len(block)], strict=True):
+            for at in range(first, end, QUERY_BLOCK):
+                yield int(block[at]), bool(asked[at]), batch.slice(at, min(QUERY_BLOCK, end - at))
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -114,18 +126,30 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, count: int = NEIG
     Returns ``query_id, rank, vec_id, score``: all rows but the query's own, ties by smaller id. Scores are
     64-bit integers. A shorter vector counts as filled up with zeros. Queries with no other vector return no row.
     """
-    vector_blocks = max(1, math.ceil(vectors.count() / VECTOR_BLOCK))
-    query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return rows.select("id", "ints", F.pmod(F.hash("id"), F.lit(blocks)).alias(own), every.alias(other))
-
-    left = dealt(vectors, "v", vector_blocks, "q", query_blocks).groupBy("v", "q")
-    right = dealt(queries, "q", query_blocks, "v", vector_blocks).groupBy("v", "q")
-    found = left.cogroup(right).applyInPandas(
-        lambda v, q: _search(v, q, count), "query_id long, vec_id long, score long"
-    )
+    blocks = max(1, math.ceil(vectors.count() / VECTOR_BLOCK))
+    own = F.pmod(F.hash("id"), F.lit(blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    stay = vectors.select("id", "ints", own.alias("block"), F.lit(False).alias("asked"))
+    travel = queries.select("id", "ints", every.alias("block"), F.lit(True).alias("asked"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, kept, index, ids = None, [], None, None
+        for block, asked, rows in _runs(batches):
+            if block != current:
+                current, kept, index = block, [], None
+            if not asked:
+                kept.append(rows)
+                continue
+            if kept:
+                index = ImpactIndex(_matrix(pa.concat_arrays([part.column("ints") for part in kept])))
+                ids = np.concatenate([part.column("id").to_numpy() for part in kept])
+                kept = []
+            if index:
+                yield _answer(index, ids, rows, count)
+
+    # A block's vectors come before the queries, so only they are held in memory.
+    dealt = stay.unionByName(travel).repartition("block").sortWithinPartitions("block", "asked")
+    found = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -2,13 +2,16 @@ import random
 
 import pytest
 
+from convene.llm import search
 from convene.llm.fixity import damaged_records
 from convene.llm.search import nearest_by_product, whole_vectors
 from convene.llm.urls import judge_urls
 
 
 @pytest.mark.parametrize("scale", [1, 300])
-def test_nearest_vectors(spark, scale):
+@pytest.mark.parametrize("block", [search.VECTOR_BLOCK, 50])
+def test_nearest_vectors(spark, monkeypatch, scale, block):
+    monkeypatch.setattr(search, "VECTOR_BLOCK", block)
     pick = random.Random(scale)
     rows = [(i, [pick.gauss(0, scale) for _ in range(12)]) for i in range(600)]
     rows += [(700 + i, rows[i][1]) for i in range(20)]
