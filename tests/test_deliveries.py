@@ -76,6 +76,29 @@ def test_sheets_with_differing_columns(spark, scratch):
     assert {r.file_id for r in spark.read.parquet(f"{scratch}/out/unreadable").collect()} == {3, 4}
 
 
-@pytest.mark.parametrize("job", [P.load_member_files, P.load_order_files, P.load_survey_files])
+def test_members_to_remind_from_downloads(spark, scratch):
+    # Made-up members, orders and answers for the test.
+    day = "2018-01-01T00:00:00+00:00"
+    members = [
+        _member("a", "Ann@x.test", day, FNAME="Ann", COMPANY="Co"), _member("b", "b@x.test", day, TOPICSSURV="yes"),
+        _member("c", "c@x.test", day), _member("d", "d@x.test", day),
+    ]
+    lines = [{"id": "1", "product_title": "SUN, DEC 17TH - Night - Late", "quantity": 2, "price": 3.5},
+             {"id": "2", "product_title": "SUN, DEC 17TH - Night - Early", "quantity": None, "price": 1},
+             {"id": "3", "product_title": "Donation", "quantity": 1, "price": 1}]
+    orders = [{"id": str(i), "customer": {"email_address": who}, "lines": lines, "updated_at": day}
+              for i, who in enumerate(["ann@X.test", "ANN@x.test", "b@x.test", "c@x.test", "nobody@x.test"])]
+    root = _folder(spark, scratch, [
+        (1, "members", "L", 1, json.dumps({"members": members})), (2, "orders", "tix-L", 1, json.dumps({"orders": orders})),
+        (3, "survey", "s", 1, "Timestamp,Email Address\nt1,C@x.test\n"), (4, "orders", "tix-L", 2, "503 try later"),
+    ])
+    got = P.survey_list_from_downloads(spark, root, f"{scratch}/out")
+    want = [("L", "a", "SUN, DEC 17TH", "Night", "ann@x.test", "Ann", None, "Co", 4)]
+    assert [tuple(r) for r in got.collect()] == want
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/reminders").collect()] == want
+    assert [r.file_id for r in spark.read.parquet(f"{scratch}/out/orders/unreadable").collect()] == [4]
+
+
+@pytest.mark.parametrize("job", [P.load_member_files, P.load_order_files, P.load_survey_files, P.survey_list_from_downloads])
 def test_nothing_delivered(spark, scratch, job):
     assert job(spark, _folder(spark, scratch, [])).count() == 0
