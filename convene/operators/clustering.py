@@ -8,6 +8,8 @@ aggregate with map-side combining. Neither rows nor that state go to the driver.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,8 +19,12 @@ from convene.operators.common import materialize
 
 #: Squared distances are compared to this many decimals, so that rounding in sums never decides a tie.
 DECIMALS = 10
-#: Rounds of one job. Their plan grows with them.
+#: Rounds of one job over events of several blocks. Their plan grows with them.
 ROUNDS = 5
+#: Vectors that a task handles at a time, a few MB.
+BLOCK = 1 << 16
+#: Up to so many events, their centres are sent to all tasks (a few MB); for more, Spark chooses the join.
+FEW_EVENTS = 10_000
 
 
 def _sq_dist(a, b):
@@ -30,21 +36,50 @@ def _dot(a, b):
 
 
 def nearest():
-    """``d`` and ``cid`` of the vector's nearest centre; ties go to the smallest ``cid``."""
+    """``cid`` of the vector's nearest centre; ties go to the smallest."""
     near = F.transform(
-        "centres", lambda c: F.struct(F.round(_sq_dist(F.col("features"), c["centre"]), DECIMALS).alias("d"), c["cid"].alias("cid"))
+        "centres", lambda c: F.struct(F.rint(_sq_dist(F.col("features"), c["centre"]) * 10.0**DECIMALS).alias("d"), c["cid"].alias("cid"))
     )
-    return F.array_min(near)
+    return F.array_min(near)["cid"]
 
 
-def _race_key(seed: int, step: int, weight):
-    """Key of a weighted draw without replacement: the largest weight / -ln(u) wins, u seeded per vector."""
+def _race_draw(seed: int, step: int):
+    """Divisor of a weighted draw without replacement: the largest weight / -ln(u) wins, u seeded per vector."""
     h = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), F.col("features")), F.lit(1 << 52))
     u = (h.cast("double") + 1.0) / float((1 << 52) + 1)
-    return weight / (-F.log(u))
+    return -F.log(u)
+
+
+def _blocks(vecs: DataFrame, k: int, seed: int) -> DataFrame:
+    """The vectors in rows of about ``BLOCK`` of one event: values ``x``, weights ``w`` and ``k`` ``draws`` for each, end to end.
+
+    A pass over the vectors then handles a block at a time and hands on one short row for each. ``whole`` blocks hold all of an event.
+    """
+    pieces = vecs.groupBy("event_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_pieces"))
+    draws = F.array(*[_race_draw(seed, step) for step in range(k)])
+    vector = F.struct("features", F.col("w").cast("double").alias("w"), draws.alias("draws"))
+    piece = F.pmod(F.xxhash64("features"), F.col("_pieces")).alias("_piece")
+    packed = vecs.join(pieces, "event_id").select("event_id", "_pieces", piece, vector.alias("_v"))
+    packed = packed.groupBy("event_id", "_pieces", "_piece").agg(F.collect_list("_v").alias("_v"))
+    return packed.select("event_id", (F.col("_pieces") == 1).alias("whole"), F.flatten("_v.features").alias("x"), F.col("_v.w").alias("w"), F.flatten("_v.draws").alias("draws"))
+
+
+def _distances():
+    """A function of vectors and centres: the squared distance of each vector to each centre, one column a centre."""
+    decimals = DECIMALS
+
+    # Defined here so that it ships to the Python workers by value.
+    def distances(x, centres):
+        return np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1).round(decimals)
+
+    return distances
 
 
-def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
+def _with_centres(blocks: DataFrame, centres: DataFrame, few: bool) -> DataFrame:
+    return blocks.join(F.broadcast(centres) if few else centres, "event_id")
+
+
+def _seed_centres(blocks: DataFrame, dim: int, k: int, few: bool) -> DataFrame:
     """k-means++ seeding per event, made repeatable by seeded hashing instead of random draws.
 
     The first centre is drawn with probability proportional to the number of
@@ -52,24 +87,68 @@ def _seed_centres(vecs: DataFrame, k: int, seed: int) -> DataFrame:
     the squared distance to the nearest centre so far. Events with fewer than k
     distinct vectors get one centre per vector. Returns ``event_id, centres``.
     """
-    weight = F.col("w").cast("double")
-    centres = vecs.groupBy("event_id").agg(F.max_by("features", _race_key(seed, 0, weight)).alias("next"))
+    distances = _distances()
+
+    def _winner(x, w, draws, step, distance=1.0):
+        """A block's winning key and vector; nothing if all its vectors are centres already."""
+        keys = w * distance / draws.reshape(-1, k)[:, step]
+        best = keys.argmax()
+        return [keys[best], *x.reshape(-1, dim)[best]] if keys[best] > 0 else None
+
+    @F.pandas_udf("array<double>")
+    def first(x: pd.Series, w: pd.Series, draws: pd.Series) -> pd.Series:
+        return pd.Series([_winner(*block, 0) for block in zip(x, w, draws)], dtype=object)
+
+    @F.pandas_udf("array<double>")
+    def further(x: pd.Series, w: pd.Series, draws: pd.Series, centres: pd.Series) -> pd.Series:
+        found = []
+        for *block, flat in zip(x, w, draws, centres):
+            near = distances(block[0].reshape(-1, dim), flat.reshape(-1, dim)).min(axis=1)
+            found.append(_winner(*block, len(flat) // dim, near))
+        return pd.Series(found, dtype=object)
+
+    following = F.slice(F.max_by("won", F.col("won")[0]), 2, dim)
+    centres = blocks.select("event_id", first("x", "w", "draws").alias("won")).groupBy("event_id").agg(following.alias("next"))
     centres = centres.select("event_id", F.array(F.struct(F.lit(0).alias("cid"), F.col("next").alias("centre"))).alias("centres"))
     for step in range(1, k):
-        distance = nearest()["d"]
-        key = F.when(distance > 0, _race_key(seed, step, weight * distance))
-        picked = vecs.join(centres, "event_id").groupBy("event_id").agg(
-            F.any_value("centres").alias("centres"), F.max_by("features", key).alias("next")
+        won = further("x", "w", "draws", F.flatten("centres.centre")).alias("won")
+        picked = _with_centres(blocks, centres, few).select("event_id", "centres", won).groupBy("event_id").agg(
+            F.any_value("centres").alias("centres"), following.alias("next")
         )
         grown = F.array_append("centres", F.struct(F.lit(step).alias("cid"), F.col("next").alias("centre")))
         centres = picked.select("event_id", F.when(F.col("next").isNull(), F.col("centres")).otherwise(grown).alias("centres"))
     return centres
 
 
+def _sums(dim: int, k: int):
+    """For a block and its event's centres: for each of ``k`` centres, the weighted sum of its nearest vectors, then their weight.
+
+    A block that holds the whole event needs no others to move its centres, so it does all its rounds at once.
+    """
+    distances = _distances()
+
+    def _settle(x, w, centres, cids, whole):
+        while True:
+            own = cids[distances(x, centres).argmin(axis=1)]
+            totals = np.stack([np.bincount(own, w * column, k) for column in x.T] + [np.bincount(own, w, k)], axis=1)
+            found = np.flatnonzero(totals[:, dim])
+            means = totals[found, :dim] / totals[found, dim:]
+            if not whole or np.array_equal(found, cids) and (((means - centres) ** 2).sum(axis=1) < 1e-20).all():
+                return totals.ravel()
+            centres, cids = means, found
+
+    @F.pandas_udf("array<double>")
+    def sums(x: pd.Series, w: pd.Series, centres: pd.Series, cids: pd.Series, whole: pd.Series) -> pd.Series:
+        blocks = zip(x, w, centres, cids, whole)
+        return pd.Series([_settle(x.reshape(-1, dim), w, at.reshape(-1, dim), cids, all_) for x, w, at, cids, all_ in blocks], dtype=object)
+
+    return sums("x", "w", F.flatten("centres.centre"), F.col("centres.cid"), F.col("whole"))
+
+
 def _means(dim: int, k: int):
-    """The weighted mean of the vectors of each ``cid``, as an aggregate: ``cid, centre`` of all that have any."""
-    own = [f"CASE WHEN cid = {c} THEN w END" for c in range(k)]
-    means = [", ".join(f"sum(features[{i}] * {own[c]}) / sum({own[c]})" for i in range(dim)) for c in range(k)]
+    """The mean of each centre's vectors from the ``sums`` of blocks, as an aggregate: ``cid, centre`` of all that have any."""
+    total = [[f"sum(sums[{c * (dim + 1) + i}])" for i in range(dim + 1)] for c in range(k)]
+    means = [", ".join(f"{part} / nullif({parts[dim]}, 0)" for part in parts[:dim]) for parts in total]
     found = ", ".join(f"struct({c} AS cid, array({means[c]}) AS centre)" for c in range(k))
     return F.expr(f"filter(array({found}), c -> c.centre[0] IS NOT NULL)")
 
@@ -86,11 +165,14 @@ def kmeans_centres(vecs: DataFrame, dim: int, k: int, seed: int) -> DataFrame:
     A job runs several rounds and writes the centres only, one row an event. Events whose centres
     stay where they are take no part in later rounds.
     """
-    centres, done = _seed_centres(vecs, k, seed), None
-    placed, before, means = nearest()["cid"].alias("cid"), F.any_value("centres").alias("before"), _means(dim, k).alias("centres")
-    while True:
-        for _ in range(ROUNDS):
-            own = vecs.join(centres.select("event_id", "centres"), "event_id").select("*", placed)
+    blocks = materialize(_blocks(vecs, k, seed))
+    few = vecs.select("event_id").distinct().count() <= FEW_EVENTS
+    centres, done = materialize(_seed_centres(blocks, dim, k, few)), None
+    before, sums, means = F.any_value("centres").alias("before"), _sums(dim, k).alias("sums"), _means(dim, k).alias("centres")
+    # Two rounds settle events of one block.
+    for rounds in chain([2], repeat(ROUNDS)):
+        for _ in range(rounds):
+            own = _with_centres(blocks, centres.select("event_id", "centres"), few).select("event_id", "centres", sums)
             centres = own.groupBy("event_id").agg(before, means)
         centres = materialize(centres.select("event_id", "centres", _settled().alias("settled")))
         settled = centres.where("settled")
@@ -98,7 +180,6 @@ def kmeans_centres(vecs: DataFrame, dim: int, k: int, seed: int) -> DataFrame:
         centres = centres.where("not settled")
         if centres.isEmpty():
             return done.select("event_id", "centres")
-        vecs = vecs.join(centres.select("event_id"), "event_id", "left_semi")
 
 
 def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -> DataFrame:
@@ -108,15 +189,15 @@ def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -
     values). Attendees with the same vector always share a group, so the rounds
     run on each event's distinct vectors weighted by how many attendees share
     them. Seeding is k-means++ with seeded hashing. Centres stay in Spark, which broadcasts them only while they are
-    small. Rounds repeat until no centre moves, so the result is a fixed
+    few. Rounds repeat until no centre moves, so the result is a fixed
     point: every attendee is at least as near its own group's mean as any
     other's. Groups are numbered by their smallest attendee id.
     """
     base = points.select("attendee_id", "event_id", "features")
     vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
     centres = kmeans_centres(vecs, dim, k, seed)
-    labelled = base.join(centres, "event_id").select("attendee_id", "event_id", nearest()["cid"].alias("cid"))
-    return numbered_groups(labelled)
+    labelled = base.join(centres, "event_id").select("attendee_id", "event_id", nearest().alias("cid"))
+    return numbered_groups(materialize(labelled))
 
 
 def numbered_groups(labelled: DataFrame) -> DataFrame:

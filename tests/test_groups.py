@@ -238,3 +238,12 @@ def test_discussion_group_mixing_counts(spark, sf001):
         non_null = [n for c, n in counts.items() if c is not None]
         want[key] = (len(companies), len(counts), max(non_null) if non_null else 0)
     assert out == want
+
+
+def test_events_of_many_blocks_are_grouped_like_whole_ones(spark, sf0001, monkeypatch):
+    def groups():
+        return sorted(tuple(r) for r in PG.discussion_groups(spark, sf0001).collect())
+
+    whole = groups()
+    monkeypatch.setattr(C, "BLOCK", 8)
+    assert groups() == whole
