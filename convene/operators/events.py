@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convene.functions import date_label, parse_event_date
+from convene.operators.common import materialize
 
 
 def event_labels(schedule: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def suggestions(goes: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Upcoming events for each member, with a score: ``member_id, date_label, event_name, score``.
 
     ``goes(member_id, date_label, event_name)`` has one row per member and event, ``upcoming`` the events to suggest. A member's
-    events are paired up only with upcoming ones, and every pair of events is counted before it meets members.
+    events are paired up only with upcoming ones, and every pair of events is counted before it meets members. The table of
+    pairs is written first, so that Spark knows when it is small. A member's rows then stay in one place until they are added up.
     """
     event = ["date_label", "event_name"]
     sizes = goes.groupBy(*event).agg(F.count(F.lit(1)).alias("n"))
@@ -44,9 +48,13 @@ def suggestions(goes: DataFrame, upcoming: DataFrame) -> DataFrame:
     both = goes.join(joining, "member_id").groupBy(*event, *[f"next_{c}" for c in event]).agg(F.count(F.lit(1)).alias("both"))
     alike = both.join(sizes, event).join(sizes.select(*next_one, F.col("n").alias("next_n")), [f"next_{c}" for c in event])
     alike = alike.withColumn("alike", F.col("both") / F.sqrt(F.col("n") * F.col("next_n").cast("double")))
-    scores = goes.join(alike, event).groupBy("member_id", *[f"next_{c}" for c in event]).agg(F.sum("alike").alias("score"))
-    scores = scores.withColumnsRenamed({f"next_{c}": c for c in event})
-    return scores.join(goes, ["member_id", *event], "left_anti")
+    # Each event is also paired with itself, which tells the events that a member goes to already.
+    known = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"next_{c}") for c in event])
+    alike = materialize(alike.select(*event, *[f"next_{c}" for c in event], "alike", known.alias("known")))
+    scores = goes.repartition("member_id").join(alike, event).groupBy("member_id", *[f"next_{c}" for c in event]).agg(
+        F.sum("alike").alias("score"), F.bool_or("known").alias("known")
+    )
+    return scores.where(~F.col("known")).drop("known").withColumnsRenamed({f"next_{c}": c for c in event})
 
 
 def capacity_use(labelled: DataFrame, lines: DataFrame) -> DataFrame:

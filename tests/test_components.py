@@ -2,6 +2,7 @@ import random
 
 
 from convene.functions.dates import parse_sheet_time
+from convene.operators import events as E
 from convene.operators.graph import address_clusters, connected_components
 from convene.operators.orders import approx_event_buyers
 from convene.plans.identity import guest_list_member_ids
@@ -49,3 +50,14 @@ def test_resolving_guests_always_writes_its_audits(spark, sf0001):
     guest_list_member_ids(spark, sf0001)
     new = {p.rsplit("/", 1)[1] for p in set(glob.glob(f"{root}/guest_list_member_ids-*/*")) - before}
     assert new == {"candidates", "duplicate_keys", "fanout"}
+
+
+def test_suggestions_move_each_membership_once(spark):
+    # Made-up members and events.
+    goes = [("a", "D1", "Old"), ("a", "D2", "Next"), ("b", "D1", "Old"), ("c", "D2", "Next"), ("d", "D3", "Other")]
+    goes = spark.createDataFrame(goes, "member_id string, date_label string, event_name string")
+    upcoming = spark.createDataFrame([("D2", "Next"), ("D4", "Empty")], "date_label string, event_name string")
+    found = E.suggestions(goes, upcoming)
+    assert [tuple(r) for r in found.select("member_id", "date_label", "event_name", "score").collect()] == [("b", "D2", "Next", 0.5)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(member_id") == 1
