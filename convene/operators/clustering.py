@@ -35,12 +35,22 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def nearest():
-    """``cid`` of the vector's nearest centre; ties go to the smallest."""
-    near = F.transform(
-        "centres", lambda c: F.struct(F.rint(_sq_dist(F.col("features"), c["centre"]) * 10.0**DECIMALS).alias("d"), c["cid"].alias("cid"))
-    )
-    return F.array_min(near)["cid"]
+def _nearest(points: DataFrame, centres: DataFrame, dim: int, k: int) -> DataFrame:
+    """``points`` with the ``cid`` of their event's nearest centre; ties go to the smallest."""
+    decimals = DECIMALS
+
+    @F.pandas_udf("int")
+    def nearest(features: pd.Series, places: pd.Series) -> pd.Series:
+        x = np.concatenate(features.to_numpy()).reshape(-1, 1, dim)
+        at = np.concatenate(places.to_numpy()).reshape(-1, k, dim)
+        away = ((x - at) ** 2).sum(axis=2).round(decimals)
+        return pd.Series(np.where(np.isinf(at[:, :, 0]), np.inf, away).argmin(axis=1))
+
+    # A place for each cid, infinitely far away if the event has no such centre.
+    nowhere = F.array_repeat(F.lit(float("inf")), dim)
+    place = [F.coalesce(F.get(F.filter("centres", lambda c: c["cid"] == i), F.lit(0))["centre"], nowhere) for i in range(k)]
+    places = centres.select("event_id", F.flatten(F.array(*place)).alias("_places"))
+    return points.join(places, "event_id").select(*points.columns, nearest("features", "_places").alias("cid"))
 
 
 def _race_draw(seed: int, step: int):
@@ -196,7 +206,7 @@ def kmeans_per_event(points: DataFrame, dim: int, k: int = 5, seed: int = 888) -
     base = points.select("attendee_id", "event_id", "features")
     vecs = materialize(base.groupBy("event_id", "features").agg(F.count(F.lit(1)).alias("w")))
     centres = kmeans_centres(vecs, dim, k, seed)
-    labelled = base.join(centres, "event_id").select("attendee_id", "event_id", nearest().alias("cid"))
+    labelled = _nearest(base, centres, dim, k).select("attendee_id", "event_id", "cid")
     return numbered_groups(materialize(labelled))
 
 
