@@ -38,6 +38,21 @@ def test_every_table_fits_and_follows_from_the_group_sizes(spark, most):
         assert [min(g) for g in order] == sorted(min(g) for g in order)
 
 
+def test_a_large_group_is_split_in_no_more_tasks(spark):
+    sc = spark.sparkContext
+
+    def most_tasks(size):
+        sc.setJobGroup(f"split {size}", "")
+        sizes = spark.createDataFrame([(1, 1, size)], "event_id long, group_no int, n long")
+        assert sorted(r.n for r in G.balanced_sizes(sizes, 12).collect()) == sorted(_final_sizes(size, 12))
+        tracker = sc.statusTracker()
+        stages = [i for job in tracker.getJobIdsForGroup(f"split {size}") for i in tracker.getJobInfo(job).stageIds]
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    assert most_tasks(3000) <= most_tasks(30)
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
